@@ -1,0 +1,52 @@
+"""The few file operations that Spark has no API for, on whatever file system a path names."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on any file system that the session can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self.file_system.exists(self.hadoop_path)
+
+    def size_in_bytes(self) -> int:
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
+    def folders_holding(self, file_name: str) -> list[str]:
+        """The names of the direct subfolders that contain this file, sorted."""
+        found = self.file_system.globStatus((self / f"*/{file_name}").hadoop_path) or []
+        return sorted(status.getPath().getParent().getName() for status in found)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that must not exist yet."""
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
+    def read_text(self) -> str:
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Write a small file that must not exist yet. It appears whole or not at all."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        stream = self.file_system.create(draft.hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)

@@ -1,0 +1,75 @@
+"""Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+A written table survives the loss of any executor, cuts the lineage of iterative jobs, and tells the planner its
+true size, so that Spark broadcasts it only if it really is small.
+"""
+
+import logging
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from worktally.sources.files import Location
+
+logger = logging.getLogger(__name__)
+
+_staged_in_scope: ContextVar[list[Location] | None] = ContextVar("staged_in_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that names none gets a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="worktally-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder that a job writes to: the one asked for, or for a trial run a new one in the shared folder."""
+    if output is None:
+        output = _new_path(spark, "output")
+        logger.info("No output folder was given; writing to %s", output)
+    elif not str(output).strip():
+        raise ValueError("The output folder must not be blank")
+    return str(output).rstrip("/")
+
+
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new scratch table, and return that table as read by ``spark``.
+
+    The table lasts until the enclosing :func:`staging_scope` ends, or else until the application does.
+    """
+    spark = spark or rows.sparkSession
+    table = Location(spark, _new_path(spark, "staged"))
+    rows.write.parquet(table.path)
+    scope = _staged_in_scope.get()
+    if scope is None:
+        table.file_system.deleteOnExit(table.hadoop_path)
+    else:
+        scope.append(table)
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the tables that were staged inside the block, and nothing else, when it ends."""
+    tables: list[Location] = []
+    token = _staged_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for table in tables:
+            table.file_system.delete(table.hadoop_path, True)
+
+
+def _new_path(spark: SparkSession, kind: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/worktally-{kind}-{uuid.uuid4().hex}"
