@@ -22,22 +22,19 @@ def parse_document(text: Column, members: str) -> Column:
     """Parse a JSON object into ``struct<body: struct<members>, seal: long, misfit: string>``.
 
     Spark stops reading at the end of the first value and so overlooks whatever trails it. The text is wrapped
-    in an envelope that ends with the text's checksum, which the parser reaches only if the text is exactly one
-    well-formed value; :func:`is_well_formed` checks that. ``misfit`` is set if a value did not fit its type.
+    in an envelope that ends with the text's checksum, which a strict parser reaches only if the text is exactly one
+    well-formed value; :func:`is_well_formed` checks that. ``misfit`` is set if anything could not be read as typed.
     """
-    envelope = F.concat(
-        F.lit('{"body":'),
-        F.regexp_replace(text, _NEXT_NUMBER_TO_BOX, _BOX),
-        F.lit(',"seal":'),
-        F.crc32(text).cast("string"),
-        F.lit("}"),
-    )
+    envelope = _sealed(F.regexp_replace(text, _NEXT_NUMBER_TO_BOX, _BOX), F.crc32(text))
     return F.from_json(envelope, f"body struct<{members}>, seal long, misfit string", STRICT_JSON)
 
 
 def is_well_formed(text: Column, parsed: Column) -> Column:
     """Whether all of ``text`` was well-formed JSON, given what :func:`parse_document` made of it."""
-    return F.coalesce(parsed["seal"] == F.crc32(text), F.lit(False))
+    # After a misfit the typed parser reads on, even past a syntax error. The variant parser never does.
+    strict_seal = F.try_variant_get(F.try_parse_json(_sealed(text, F.crc32(text))), "$.seal", "long")
+    seal = F.when(parsed["misfit"].isNull(), parsed["seal"]).otherwise(strict_seal)
+    return F.coalesce(seal == F.crc32(text), F.lit(False))
 
 
 def json_text(value: Column) -> Column:
@@ -84,6 +81,10 @@ def normalize_value(value: Column) -> Column:
     return empty_to_null(F.when(is_scalar, label.cast("string")).otherwise(F.array_join(leaves, LIST_SEPARATOR)))
 
 
+def _sealed(body: Column, seal: Column) -> Column:
+    return F.concat(F.lit('{"body":'), body, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+
+
 def _label_member(value: Column) -> Column:
     return F.coalesce(*(F.try_variant_get(value, f"$.{name}", "variant") for name in LABEL_MEMBERS))
 

@@ -90,6 +90,7 @@ def cyclic_groups(edges: DataFrame) -> DataFrame:
         settled = F.col("downstream") == F.col("upstream")
         groups = groups.unionByName(firsts.where(settled).select("node", F.col("upstream").alias("group")))
         remaining = _trim(_edges_within(remaining, firsts.where(~settled), F.struct("downstream", "upstream")))
+        remaining = _toward_cycles(remaining)
 
     # A group of one is a cycle only if its node has an edge to itself.
     followers = groups.where(F.col("node") != F.col("group"))
@@ -162,6 +163,16 @@ def _trim(edges: DataFrame) -> DataFrame:
     return edges
 
 
+def _toward_cycles(edges: DataFrame) -> DataFrame:
+    """Drop all edges from which no cycle can be reached. Trimming would take a pass for each link of a long chain."""
+    if edges.isEmpty():
+        return edges
+    waits = edges.select(F.col("src").alias("node"), F.col("dst").alias("blocker"), F.lit(1).alias("steps"))
+    ends = edges.select(F.col("dst").alias("node"), F.lit(0).alias("steps"))
+    acyclic = longest_chains(waits.unionByName(ends.distinct(), allowMissingColumns=True), ["steps"])
+    return stage(lookup(edges, acyclic.select(F.col("node").alias("dst")), "dst", "left_anti"))
+
+
 def _first_in_both_directions(edges: DataFrame) -> DataFrame:
     """For each ``node``, the first node ``downstream`` and the first ``upstream`` of it, itself included."""
     forward = edges.select(F.lit(True).alias("forward"), F.col("src").alias("node"), F.col("dst").alias("next"))
@@ -171,20 +182,26 @@ def _first_in_both_directions(edges: DataFrame) -> DataFrame:
     def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("node"))
 
-    ends = arcs.select("forward", "node", F.least(ranked("node"), ranked("next")).alias("first")).unionByName(
-        arcs.select("forward", F.col("next").alias("node"), ranked("next").alias("first"))
+    ends = arcs.unionByName(arcs.select("forward", F.col("next").alias("node")), allowMissingColumns=True)
+    start = F.least(ranked("node"), F.min(F.when(F.col("next").isNotNull(), ranked("next"))))
+    labels = stage(
+        ends.groupBy("forward", "node").agg(start.alias("first"), F.min("next").alias("far"), F.lit(True).alias("moved"))
     )
-    labels = stage(ends.groupBy("forward", "node").agg(F.min("first").alias("first"), F.lit(True).alias("moved")))
     while not labels.where("moved").isEmpty():
-        # Asking the first node found so far, as well as the neighbours, is what lets news travel far in one pass.
-        asked = arcs.unionByName(labels.select("forward", "node", F.col("first.node").alias("next")))
-        answers = labels.select("forward", F.col("node").alias("next"), "first")
-        heard = lookup(asked, answers, ["forward", "next"]).select("forward", "node", "first")
+        # Besides its neighbours a node asks its first node so far, and a ``far`` one whose distance doubles each pass.
+        shortcuts = labels.select("forward", "node", F.posexplode(F.array("first.node", "far")).alias("is_far", "next"))
+        asked = arcs.unionByName(shortcuts, allowMissingColumns=True)
+        answers = labels.select("forward", F.col("node").alias("next"), "first", "far")
+        heard = lookup(asked, answers, ["forward", "next"])
         own = labels.select("forward", "node", "first", F.col("first").alias("before"))
         labels = stage(
             own.unionByName(heard, allowMissingColumns=True)
             .groupBy("forward", "node")
-            .agg(F.min("first").alias("first"), (F.min("first") < F.min("before")).alias("moved"))
+            .agg(
+                F.min("first").alias("first"),
+                F.min(F.when(F.col("is_far") == 1, F.col("far"))).alias("far"),
+                (F.min("first") < F.min("before")).alias("moved"),
+            )
         )
     return labels.groupBy("node").agg(
         F.max(F.when(F.col("forward"), F.col("first.node"))).alias("downstream"),
