@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from worktally.catalog import defining_sql
-from worktally.sources.schemas import TABLES
+from worktally.schemas import TABLES
 
 # Text columns that hold a number, which Spark and DuckDB may spell differently.
 NUMBERS_AS_TEXT = {"write_report": ("HBS_ESTIMADAS", "HBS_RESTANTES"), "format_for_export": ("remaining_ratio",)}

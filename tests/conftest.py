@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, settings
 from tests.exports import write_export
 from tests.messy import messy_tables
 from worktally import build_session
-from worktally.sources.scratch import staging_scope
+from worktally.scratch import staging_scope
 
 # Every example is a Spark job, so properties are tried on a few examples of many rows each.
 settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))

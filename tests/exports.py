@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from worktally.sources.schemas import FIELD_COLUMNS
+from worktally.schemas import FIELD_COLUMNS
 
 OPEN, ACTIVE, BLOCKED, CLOSED = "Abierta", "En progreso", "Pdte. Información", "Cerrada"
 TASK, MILESTONE, DEPENDS_ON = "Tarea general", "Hito", "Depende de"

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from worktally.sources.files import Location
+from worktally.files import Location
 
 
 class SimulatedStop(Exception):

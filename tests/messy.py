@@ -9,7 +9,7 @@ from datetime import timedelta
 
 from tests import exports
 from tests.exports import ACTIVE, BLOCKED, CLOSED, DEPENDS_ON, MILESTONE, OPEN, TASK, at
-from worktally.sources.schemas import FIELD_COLUMNS
+from worktally.schemas import FIELD_COLUMNS
 
 KEYS = [f"{project}-{n}" for project, size in {"A": 90, "AB": 40, "B": 15, "Z": 5}.items() for n in range(size)]
 KEYS += ["A", "a-1", "A-1-x", "AB-Ñ"]

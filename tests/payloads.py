@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests import exports
-from worktally.sources.schemas import FIELD_COLUMNS
+from worktally.schemas import FIELD_COLUMNS
 
 
 def table(folder: str, name: str) -> list[dict]:

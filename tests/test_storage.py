@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.checks import rows
-from worktally.sources.files import Location
-from worktally.sources.scratch import shared_folder, stage, staging_scope
+from worktally.files import Location
+from worktally.scratch import shared_folder, stage, staging_scope
 from worktally.sources.stored import StoredTable, pin_parameters
 
 SCHEMA = "key string, version int"
@@ -26,9 +26,10 @@ def open_table(spark, output):
     return lambda **options: StoredTable(Location(spark, output), T.StructType.fromDDL(SCHEMA), **options)
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 32])
-def test_batches_replace_and_clear_keys(open_table, batch, snapshot_every):
-    table = open_table(key=["key"], snapshot_every=snapshot_every)
+@pytest.mark.parametrize(("max_folders", "share", "kinds"), [(32, 0, "sbbb"), (2, 0, "sbbsb"), (2, 100, "sbbrbr")])
+def test_batches_replace_and_clear_keys(open_table, batch, output, monkeypatch, max_folders, share, kinds):
+    monkeypatch.setattr("worktally.sources.stored.SNAPSHOT_AT_SHARE", share)
+    table = open_table(key=["key"], max_folders=max_folders)
     assert (table.last_batch, rows(table.read())) == (-1, [])
 
     table.load(batch(("a", 1), ("a", 2), ("b", 1), ("c", 1)))
@@ -36,13 +37,15 @@ def test_batches_replace_and_clear_keys(open_table, batch, snapshot_every):
     table.commit(2, batch(("d", 1), ("d", 1)))
     table.commit(3, batch(("b", 2)), cleared=batch(("a", 0)))
 
+    table = open_table(key=["key"])
+    assert "".join(folder.name.split("-")[1][0] for folder in sorted(Path(output).iterdir())) == kinds
     assert rows(table.read()) == [("b", 2), ("c", 1), ("d", 1), ("d", 1)]
     assert rows(table.read(through=1)) == [("a", 3), ("c", 1)]
     assert rows(table.changes_since(1)) == [("a", 3, -1), ("b", 2, 1), ("d", 1, 1), ("d", 1, 1)]
 
 
 def test_a_log_takes_each_batch_once_and_reads_only_since_its_snapshot(open_table, batch):
-    log = open_table(snapshot_every=2)
+    log = open_table(max_folders=2)
     for number in (1, 1, 2, 3, 2, 4):
         log.commit(number, batch(("a", number)))
     log.load(batch(("late", 0)))
@@ -51,6 +54,15 @@ def test_a_log_takes_each_batch_once_and_reads_only_since_its_snapshot(open_tabl
     assert len({Path(file).parent for file in log.read().inputFiles()}) == 2
 
 
+def test_a_log_appends_each_identity_once(open_table, batch):
+    log = open_table()
+    assert rows(log.append_new(1, batch(("a", 1), ("a", 1), ("b", 5)), "version")) == [("a", 1), ("b", 5)]
+    assert rows(log.append_new(2, batch(), "version")) == []
+    for _ in range(2):
+        assert rows(log.append_new(3, batch(("b", 5), ("c", 3)), "version")) == [("c", 3)]
+    assert rows(log.read(), "key") == [("a",), ("b",), ("c",)]
+
+
 def test_merging_keeps_the_greatest_version(open_table, batch):
     table = open_table(key=["key"])
     table.load(batch(("a", None), ("b", 5)))

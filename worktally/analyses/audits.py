@@ -14,8 +14,8 @@ from worktally.operators.issues import clean, current_issues
 from worktally.operators.keyed import lookup
 from worktally.operators.ordered import over_earlier_rows
 from worktally.operators.relations import extract_relations
+from worktally.scratch import stage
 from worktally.sources.responses import current_pages
-from worktally.sources.scratch import stage
 
 logger = logging.getLogger(__name__)
 

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worktally.config import BLOCKED
-from worktally.functions.issue import in_state, project_key
+from worktally.functions.issue import in_state
 from worktally.functions.measures import calendar_days, or_zero, seconds_to_hours, total_hours
 from worktally.operators import graph
 from worktally.operators.blockers import dependencies
 from worktally.operators.issues import issues_in_projects, issues_in_state, unclosed
 from worktally.operators.keyed import distinct_keys, lookup, top_per_key
-from worktally.sources.scratch import stage
+from worktally.scratch import stage
 
 
 def dependency_graph(issues: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
@@ -43,15 +43,33 @@ def transitive_blockers(issues: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def blocker_impact(issues: DataFrame) -> DataFrame:
-    """For each issue that others wait on, directly or not: how many, of how many projects, with how many hours."""
-    nodes, edges = dependency_graph(unclosed(issues), "remaining_seconds")
-    waiting = lookup(graph.shortest_paths(edges), nodes.withColumnRenamed("CLAVE", "src"), "src")
-    return waiting.groupBy(F.col("dst").alias("CLAVE")).agg(
-        F.count_if(F.col("hops") == 1).alias("direct_issues"),
-        F.count("*").alias("waiting_issues"),
-        F.count_distinct(project_key(F.col("src"))).alias("waiting_projects"),
-        total_hours("remaining_seconds").alias("waiting_hours"),
-        F.max("hops").alias("max_hops"),
+    """For each issue that others wait on, directly or not: how many, of how many projects, with how many hours.
+
+    Exact counts need the paths themselves. The crowd around a hot blocker is kept out of them: issues that nothing
+    waits on and that have the same blockers reach the same issues, so one stand-in is followed for all of them.
+    """
+    nodes, edges = dependency_graph(unclosed(issues), "SOLUCION", "remaining_seconds")
+    # An issue's blockers came from its own row, so they fit in one again.
+    waiting = edges.groupBy(F.col("src").alias("CLAVE")).agg(F.sort_array(F.collect_list("dst")).alias("blockers"))
+    awaited = distinct_keys(edges, "dst").withColumn("own_key", F.col("CLAVE"))
+    stand_in = F.coalesce("own_key", F.sha2(F.to_json("blockers"), 256)).alias("src")
+    crowds = stage(
+        waiting.join(awaited, "CLAVE", "left")
+        .join(nodes, "CLAVE")
+        .groupBy(stand_in, "blockers", "SOLUCION")
+        .agg(F.count("*").alias("issues"), F.sum("remaining_seconds").alias("seconds"))
+    )
+    paths = graph.shortest_paths(crowds.select("src", F.explode("blockers").alias("dst")).distinct())
+    return (
+        lookup(paths, crowds, "src")
+        .groupBy(F.col("dst").alias("CLAVE"))
+        .agg(
+            F.sum(F.when(F.col("hops") == 1, F.col("issues"))).alias("direct_issues"),
+            F.sum("issues").alias("waiting_issues"),
+            F.count_distinct("SOLUCION").alias("waiting_projects"),
+            total_hours("seconds").alias("waiting_hours"),
+            F.max("hops").alias("max_hops"),
+        )
     )
 
 

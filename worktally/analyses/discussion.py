@@ -9,7 +9,7 @@ from worktally.config import BLOCKED
 from worktally.functions.measures import elapsed_hours, floor_quotient, whole_quotient
 from worktally.operators.comments import readable
 from worktally.operators.issues import issues_in_state
-from worktally.operators.keyed import lookup, lookup_null_safe
+from worktally.operators.keyed import lookup
 from worktally.operators.ordered import over_earlier_rows
 
 ANY_WORD = r"[A-Za-z0-9_-]+"
@@ -45,30 +45,27 @@ def first_response_times(issues: DataFrame, comments: DataFrame) -> DataFrame:
     group = ["SOLUCION", "PRIORIDAD"]
     created = issues.dropna(subset="CREACION").select("CLAVE", *group, "CREACION")
     answers = (
-        lookup(comments.select("CLAVE", "FECHA_COMENTARIO"), created.select("CLAVE", "CREACION"), "CLAVE")
+        lookup(readable(comments).select("CLAVE", "FECHA_COMENTARIO"), created.select("CLAVE", "CREACION"), "CLAVE")
         .where(F.col("FECHA_COMENTARIO") >= F.col("CREACION"))
         .groupBy("CLAVE")
         .agg(F.min(elapsed_hours(F.col("CREACION"), F.col("FECHA_COMENTARIO"))).alias("wait"))
     )
     waits = created.join(answers, "CLAVE", "left").select(*group, "wait", "CLAVE")
     answered = F.col("wait").isNotNull().cast("int")
-    ranked = over_earlier_rows(waits, group, ["wait", "CLAVE"], sums={"shorter_waits": answered})
-    sizes = ranked.groupBy(*group).agg(F.count("wait").alias("all_waits"))
+    ranked = over_earlier_rows(
+        waits, group, ["wait", "CLAVE"], sums={"shorter_waits": answered}, totals={"all_waits": answered}
+    )
 
     def percentile(percent: int) -> Column:
         position = whole_quotient(F.col("all_waits") * percent + 99, 100)
         return F.max(F.when(F.col("shorter_waits") + 1 == position, F.col("wait")))
 
-    return (
-        lookup_null_safe(ranked, sizes, group)
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("issue_count"),
-            F.count("wait").alias("answered_issues"),
-            F.avg("wait").alias("mean_hours"),
-            percentile(50).alias("median_hours"),
-            percentile(90).alias("p90_hours"),
-        )
+    return ranked.groupBy(*group).agg(
+        F.count("*").alias("issue_count"),
+        F.count("wait").alias("answered_issues"),
+        F.avg("wait").alias("mean_hours"),
+        percentile(50).alias("median_hours"),
+        percentile(90).alias("p90_hours"),
     )
 
 
@@ -126,11 +123,6 @@ def slot_spans(comments: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def slot_authors(comments: DataFrame, gap: timedelta) -> DataFrame:
-    """Who commented on each issue in each slot."""
-    return comments.select("CLAVE", time_slot(F.col("FECHA_COMENTARIO"), gap).alias("slot"), "login").dropna().distinct()
-
-
 def link_new_spans(new: DataFrame, known: DataFrame, gap: timedelta) -> DataFrame:
     """The ``new`` spans and the ``known`` ones that they connect with, told apart by ``is_new``.
 
@@ -150,16 +142,16 @@ def link_new_spans(new: DataFrame, known: DataFrame, gap: timedelta) -> DataFram
     )
 
 
-def sessions(linked_spans: DataFrame, authors: DataFrame, gap: timedelta) -> DataFrame:
-    """One row per session of the linked spans, with its comments and its distinct :func:`slot_authors`."""
+def sessions(linked_spans: DataFrame, comments: DataFrame, gap: timedelta) -> DataFrame:
+    """One row per session of the linked spans, with its size and the distinct authors of its ``comments``."""
     merged = linked_spans.groupBy("CLAVE", "session_start").agg(
         F.max("last_at").alias("last_at"), F.sum("comment_count").alias("comment_count")
     )
     merged = merged.withColumnRenamed("session_start", "first_at")
     slots = F.sequence(time_slot(F.col("first_at"), gap), time_slot(F.col("last_at"), gap))
+    authors = comments.select("CLAVE", time_slot(F.col("FECHA_COMENTARIO"), gap).alias("slot"), "login")
     return (
         lookup(authors, merged.withColumn("slot", F.explode(slots)), ["CLAVE", "slot"])
-        .unionByName(merged, allowMissingColumns=True)
         .groupBy(*merged.columns)
         .agg(F.count_distinct("login").alias("author_count"))
     )

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from worktally.catalog import jobs
 from worktally.config import Settings
+from worktally.scratch import output_folder, staging_scope
 from worktally.session import build_session
 from worktally.sources.publish import publish_table
-from worktally.sources.scratch import output_folder, staging_scope
 from worktally.sources.workbook import Tab, Workbook
 from worktally.streaming.runner import Pace
 

@@ -1,5 +1,7 @@
 """Strict parsing of JSON documents, and reducing JSON values of any shape and depth to text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,10 +77,22 @@ def normalize_value(value: Column) -> Column:
     among ``name``, ``value`` and ``id``, even a null one; with none of them it is its compact JSON. A list is its
     non-null items joined by commas. The rules apply at any depth.
     """
-    label = F.coalesce(_label_member(value), value)
-    is_scalar = ~F.schema_of_variant(label).rlike("^(?:OBJECT|ARRAY)")
-    leaves = F.transform(_leaves(value), lambda leaf: text_at(leaf))
-    return empty_to_null(F.when(is_scalar, label.cast("string")).otherwise(F.array_join(leaves, LIST_SEPARATOR)))
+
+    def joined(texts: Column) -> Column:
+        # Nearly every value is a scalar, a labelled object or a flat list of these, and is done after one level.
+        # Whatever is still an object or a list by then prints as JSON, which gives it away.
+        goes_deeper = F.exists(texts, lambda text: text.startswith("{") | text.startswith("["))
+        leaves = F.transform(_leaves(value), lambda leaf: text_at(leaf))
+        return F.array_join(F.when(goes_deeper, leaves).otherwise(texts), LIST_SEPARATOR)
+
+    items = F.coalesce(list_items(value), F.array(value))
+    first_level = F.transform(items, lambda item: F.coalesce(_label_member(item), item).cast("string"))
+    return _once(_once(first_level, joined), empty_to_null)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once. Inside a lambda, Spark would repeat it for every mention."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _sealed(body: Column, seal: Column) -> Column:

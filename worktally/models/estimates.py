@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worktally.models.training import TEST, TRAIN, Fitted, fit, tagged, with_role, words
-from worktally.sources.scratch import stage
+from worktally.scratch import stage
 
 # With only the most frequent terms as features, the regression is solved exactly in one pass over the rows.
 MAX_TERMS = 1_000

@@ -17,7 +17,7 @@ from worktally.config import CLOSED
 from worktally.functions.issue import in_state
 from worktally.models.training import TEST, TRAIN, Fitted, fit, tagged, with_role
 from worktally.operators.keyed import lookup_null_safe
-from worktally.sources.scratch import stage
+from worktally.scratch import stage
 
 TRAITS = ("TIPO_SERVICIO", "phase_no", "PRIORIDAD")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worktally.models.training import TEST, TRAIN, Fitted, fit, with_role, words
-from worktally.sources.scratch import stage
+from worktally.scratch import stage
 
 # Every title gets this term, so that the vocabulary is not empty even if no title has a word.
 ANY_TITLE = "<title>"

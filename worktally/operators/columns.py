@@ -14,6 +14,15 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def with_costly_column(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a value that is costly to compute and that later filters will look at.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once per mention. It does
+    not push one below a generator, so a value that comes out of one is computed once.
+    """
+    return table.withColumn(name, F.explode(F.array(value)))
+
+
 def normalize_field_values(table: DataFrame, columns: Collection[str]) -> DataFrame:
     """Reduce these columns to scalars: a struct to its name, value or id, and a list to its joined items."""
     nested = [f for f in table.schema if f.name in columns and isinstance(f.dataType, T.StructType | T.ArrayType)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from worktally.functions.issue import project_key
 from worktally.functions.parsing import parse_utc
+from worktally.operators.columns import with_costly_column
 from worktally.operators.keyed import latest, lookup
 
 logger = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def comment_log(delivered: DataFrame) -> DataFrame:
 
 def readable(comments: DataFrame) -> DataFrame:
     """The comments that can be placed in time."""
-    return comments.where(F.col("FECHA_COMENTARIO").isNotNull())
+    return with_costly_column(comments, "FECHA_COMENTARIO", F.col("FECHA_COMENTARIO")).dropna(subset="FECHA_COMENTARIO")
 
 
 def unreadable(comments: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def written_since(comments: DataFrame, cutoff: datetime) -> DataFrame:
     Parquet scan and lets it skip the old part of the log unread.
     """
     day_before = (cutoff.astimezone(UTC) - timedelta(days=1)).date().isoformat()
-    return comments.where((F.col("created") >= day_before) & (F.col("FECHA_COMENTARIO") >= F.lit(cutoff)))
+    return readable(comments.where(F.col("created") >= day_before)).where(F.col("FECHA_COMENTARIO") >= F.lit(cutoff))
 
 
 def recent_comments(comments: DataFrame, keys: DataFrame, cutoff: datetime) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worktally.functions.documents import list_items, normalize_value
+from worktally.functions.documents import json_text, list_items, normalize_value, text_at
 from worktally.functions.links import LINK_SIDES
 from worktally.operators.columns import unambiguous_names
-from worktally.sources.schemas import BUILT_IN_FIELDS, FIELD_COLUMNS
+from worktally.schemas import BUILT_IN_FIELDS, FIELD_COLUMNS
 
 # The columns that identify a raw issue.
 ENTRY = ("response_id", "page_pos", "CLAVE")
@@ -24,6 +24,18 @@ def field(field_id: Column | str) -> Column:
     return F.get(F.map_values("fields"), F.size("fields") - from_end)
 
 
+def with_document(raw_issues: DataFrame) -> DataFrame:
+    """Raw issues in a form that any tool can read: title, status and type as text, and ``fields`` as JSON."""
+    return raw_issues.withColumns(
+        {
+            "TITULO": text_at(field("summary")),
+            "ESTADO": text_at(field("status"), "$.name"),
+            "TIPO": text_at(field("issuetype"), "$.name"),
+            "fields": json_text(F.col("fields")),
+        }
+    )
+
+
 def flatten_issue_fields(raw_issues: DataFrame, catalog: DataFrame) -> DataFrame:
     """The long form: one row per raw issue and catalog name, with the normalised ``field_value``.
 
@@ -32,8 +44,8 @@ def flatten_issue_fields(raw_issues: DataFrame, catalog: DataFrame) -> DataFrame
     """
     ids_by_name = catalog.groupBy("field_name").agg(F.collect_list("field_id").alias("namesakes"))
     names = ids_by_name.withColumn("field_id", F.explode("namesakes"))
-    members = raw_issues.select(
-        *ENTRY, F.map_keys("fields").alias("member_ids"), F.posexplode("fields").alias("place", "field_id", "value")
+    members = raw_issues.withColumn("member_ids", F.map_keys("fields")).select(
+        *ENTRY, "member_ids", F.posexplode("fields").alias("place", "field_id", "value")
     )
     later_ids = F.slice("member_ids", F.col("place") + 2, F.size("member_ids"))
     return (

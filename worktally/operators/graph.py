@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktally.operators.keyed import lookup
-from worktally.sources.scratch import stage
+from worktally.scratch import stage
 
 # How far a search from chosen sources goes edge by edge before it pays for shortcuts through the whole graph.
 SINGLE_STEPS = 10

@@ -10,7 +10,7 @@ from worktally.functions.measures import duration_days, seconds_to_hours
 from worktally.functions.parsing import parse_number, parse_utc
 from worktally.operators.columns import add_missing_columns, blanks_to_null, normalize_field_values
 from worktally.operators.keyed import latest
-from worktally.sources.schemas import FIELD_COLUMNS
+from worktally.schemas import FIELD_COLUMNS
 
 # The columns that describe an issue in the register, in report order.
 ISSUE_COLUMNS = (

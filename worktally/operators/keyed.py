@@ -25,6 +25,14 @@ def distinct_keys(rows: DataFrame, column: str, name: str = "CLAVE") -> DataFram
     return rows.select(F.col(column).alias(name)).dropna().distinct()
 
 
+def referenced(issues: DataFrame, references: DataFrame, column: str) -> DataFrame:
+    """The issues whose key occurs in this column of ``references``, however often.
+
+    This is not written as a semi-join, which Spark would move ahead of :func:`latest` and its limit per task.
+    """
+    return issues.join(distinct_keys(references, column), "CLAVE")
+
+
 def lookup(many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows whose keys may be hot to a table with few rows per key, so that hot keys are split over tasks.
 

@@ -2,7 +2,7 @@
 
 A plain window sorts each group in one task, which fails when one project or one issue has a third of the rows.
 Here the rows are cut into evenly sized blocks by range, so a large group spans many. Each block is scanned on its
-own and then corrected by what its group carried over from the blocks before.
+own and then corrected by what its group has in the other blocks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worktally.functions.measures import or_zero
-from worktally.sources.scratch import stage
+from worktally.scratch import stage
 
 
 def over_earlier_rows(
@@ -20,6 +20,7 @@ def over_earlier_rows(
     order: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     lasts: Mapping[str, Column] | None = None,
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add to each row aggregates over the rows before it in its group.
 
@@ -29,34 +30,37 @@ def over_earlier_rows(
         order: The columns that order a group, ascending with nulls first. Together they must break every tie.
         sums: New columns that hold the sum of an expression over the earlier rows, 0 if there are none.
         lasts: New columns that hold the last non-null value of an expression among the earlier rows.
+        totals: New columns that hold the sum of an expression over the whole group, to compare ``sums`` with.
     """
-    sums, lasts = dict(sums or {}), dict(lasts or {})
+    sums, lasts, totals = dict(sums or {}), dict(lasts or {}), dict(totals or {})
     # Range boundaries are sampled. Staging fixes them, so a retried task cannot put a row in another block.
     blocks = stage(rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
-    blocks = blocks.withColumns({**sums, **lasts})
-
-    def scan(table: DataFrame, partition: Sequence[str], by: Sequence[str]) -> DataFrame:
-        earlier = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return table.withColumns(
-            {
-                "_has_earlier": F.count("*").over(earlier) > 0,
-                **{name: F.sum(name).over(earlier) for name in sums},
-                **{name: F.last(name, ignorenulls=True).over(earlier) for name in lasts},
-            }
-        )
-
-    block_totals = blocks.groupBy(*group, "_block").agg(
-        *(F.sum(name).alias(name) for name in sums),
+    blocks = blocks.withColumns(sums | lasts | totals)
+    segment = F.struct(*group, "_block").alias("_segment")
+
+    def scan(partition: Sequence[str], by: Sequence[str]) -> dict[str, Column]:
+        in_order = Window.partitionBy(*partition).orderBy(*by)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {
+            "_size": F.count("*").over(whole),
+            **{name: F.sum(name).over(earlier) for name in sums},
+            **{name: F.last(name, ignorenulls=True).over(earlier) for name in lasts},
+            **{name: F.sum(name).over(whole) for name in totals},
+        }
+
+    per_block = blocks.groupBy(*group, "_block").agg(
+        *(F.sum(name).alias(name) for name in sums | totals),
         *(F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in lasts),
     )
-    # Only the first group of a block can have begun earlier, so there is at most one carried row per partition.
-    segment = F.struct(*group, "_block").alias("_segment")
-    carried = scan(block_totals, group, ["_block"]).where("_has_earlier")
-    carried = F.broadcast(carried.select(segment, F.struct(*sums, *lasts).alias("_carried")))
+    # Only the first and the last group of a block can reach into another, so this has at most two rows per block.
+    spanning = per_block.withColumns(scan(group, ["_block"])).where(F.col("_size") > 1)
+    carried = F.broadcast(spanning.select(segment, F.struct(*sums, *lasts, *totals).alias("_carried")))
 
-    scanned = scan(blocks, [*group, "_block"], order).select("*", segment).join(carried, "_segment", "left")
+    scanned = blocks.withColumns(scan([*group, "_block"], order)).select("*", segment).join(carried, "_segment", "left")
     return scanned.select(
         *rows.columns,
         *((or_zero(name) + or_zero(F.col("_carried")[name])).alias(name) for name in sums),
         *(F.coalesce(name, F.col("_carried")[name]).alias(name) for name in lasts),
+        *(or_zero(F.coalesce(F.col("_carried")[name], name)).alias(name) for name in totals),
     )

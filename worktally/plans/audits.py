@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worktally.analyses import audits, workload
 from worktally.config import DEFAULT_SETTINGS, Settings
+from worktally.scratch import output_folder, stage
 from worktally.sources.export import Export
 from worktally.sources.publish import publish_table
 from worktally.sources.responses import parse_pages
-from worktally.sources.scratch import output_folder, stage
 from worktally.tracker import Tracker
 
 

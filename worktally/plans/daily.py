@@ -12,11 +12,11 @@ from worktally.config import DEFAULT_SETTINGS, Settings
 from worktally.operators import blockers, columns, effort, fields, phases, register
 from worktally.operators.comments import COMMENT_COLUMNS, unreadable, warn_of_unreadable
 from worktally.operators.issues import clean, current_issues
+from worktally.scratch import output_folder, stage, staging_scope
 from worktally.session import in_parallel
 from worktally.sources import responses, sheets
 from worktally.sources.export import Export
 from worktally.sources.publish import publish_table
-from worktally.sources.scratch import output_folder, stage, staging_scope
 from worktally.sources.workbook import Tab, Workbook
 from worktally.tracker import Tracker
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worktally.analyses import history
 from worktally.config import DEFAULT_SETTINGS, Settings
+from worktally.files import Location
 from worktally.operators.effort import EFFORT_INPUTS
 from worktally.operators.periods import DAYS_PER_WEEK
 from worktally.operators.versions import standing_versions
+from worktally.scratch import output_folder, stage, staging_scope
 from worktally.session import in_parallel
-from worktally.sources.files import Location
 from worktally.sources.publish import publish_table
-from worktally.sources.scratch import output_folder, stage, staging_scope
 from worktally.tracker import Tracker
 
 OUTLOOK_SCHEMA = "SOLUCION string, MES string, remaining_hours double, blocked_hours double, estimated_hours double"

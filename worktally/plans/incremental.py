@@ -1,19 +1,15 @@
 """Batch jobs that bring stored tables up to date with the changes that have arrived since their last run."""
 
-import json
-import math
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from worktally.config import DEFAULT_SETTINGS, Settings
+from worktally.files import Location
 from worktally.operators import effort
 from worktally.operators.issues import CLEAN_COLUMNS
 from worktally.operators.keyed import lookup
-from worktally.operators.versions import VERSION_ORDER, export_versions, surviving, version_columns
-from worktally.sources.files import Location
-from worktally.sources.scratch import output_folder, stage, staging_scope
+from worktally.operators.versions import surviving
+from worktally.scratch import output_folder, stage, staging_scope
+from worktally.sources.issue_table import merge_arrivals, open_issue_table
 from worktally.sources.stored import StoredTable, pin_parameters
 from worktally.tracker import Tracker
 
@@ -34,7 +30,7 @@ def issue_upsert(
     tracker = Tracker(spark, folder, settings)
     home = Location(spark, output_folder(spark, output)) / "issue_upsert"
     pin_parameters(home, vocabulary=settings.vocabulary)
-    issues = load_issue_table(home / "issues", tracker.issues, CLEAN_COLUMNS)
+    issues = open_issue_table(home / "issues", tracker.issues, CLEAN_COLUMNS)
     merge_arrivals(issues, tracker.updates, batches)
     return surviving(issues.read()).select(*CLEAN_COLUMNS, "update_id")
 
@@ -49,7 +45,7 @@ def incremental_monthly_effort(
     tracker = Tracker(spark, folder, settings)
     home = Location(spark, output_folder(spark, output)) / "incremental_monthly_effort"
     pin_parameters(home, category=settings.category, today=settings.today, vocabulary=settings.vocabulary)
-    issues = load_issue_table(home / "issues", tracker.portfolio, effort.EFFORT_INPUTS)
+    issues = open_issue_table(home / "issues", tracker.portfolio, effort.EFFORT_INPUTS)
     exported = effort.monthly_effort(issues.read(through=0), settings.today)
     report = StoredTable(home / "report", exported.schema, effort.SITE)
     report.load(exported)
@@ -63,32 +59,3 @@ def incremental_monthly_effort(
             at_sites = lookup(surviving(issues.read()), sites, effort.SITE, "left_semi")
             report.commit(issues.last_batch, effort.monthly_effort(at_sites, settings.today), cleared=sites)
     return report.read()
-
-
-def load_issue_table(location: Location, issues: DataFrame, columns: tuple[str, ...]) -> StoredTable:
-    """Open a stored table of the newest version of each issue. A new one starts as the cleaned export."""
-    exported = export_versions(issues).select(*version_columns(*columns))
-    table = StoredTable(location, exported.schema, ["CLAVE"])
-    table.load(exported)
-    return table
-
-
-def merge_arrivals(table: StoredTable, updates: DataFrame, batches: int) -> None:
-    """Merge the updates of the arrival days that the table has not seen whole, oldest first.
-
-    Each batch is committed together with a fingerprint of the days in it. A day is merged again only if rows were
-    added to it since, and merging a row again changes nothing.
-    """
-    if batches < 1:
-        raise ValueError("batches must be at least 1")
-    checksum = F.sum(F.xxhash64("update_id").cast("decimal(20)"))
-    days = updates.groupBy(F.unix_date(F.to_date("received_at")).alias("day"))
-    # One short row per calendar day.
-    arrived = days.agg(F.concat_ws(":", F.count("*"), checksum)).collect()
-    merged = {tuple(day) for note in table.notes() for day in json.loads(note)}
-    pending = sorted({tuple(day) for day in arrived} - merged)
-
-    for chunk in batched(pending, max(1, math.ceil(len(pending) / batches))):
-        start, end = (F.date_from_unix_date(F.lit(day)).cast("timestamp") for day in (chunk[0][0], chunk[-1][0] + 1))
-        rows = updates.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-        table.merge(table.last_batch + 1, rows, VERSION_ORDER, note=json.dumps(chunk))

@@ -5,14 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worktally.functions.documents import json_text, text_at
 from worktally.operators import fields
 from worktally.operators.comments import readable, unreadable
+from worktally.scratch import output_folder, stage, staging_scope
 from worktally.session import in_parallel
 from worktally.sources import responses
 from worktally.sources.export import Export
 from worktally.sources.publish import publish_table
-from worktally.sources.scratch import output_folder, stage, staging_scope
 
 
 def scan_issue_pages(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
@@ -24,21 +23,10 @@ def scan_issue_pages(spark: SparkSession, folder: str, *, output: str | None = N
     stored = Export(spark, folder).table("issue_pages")
     with staging_scope():
         parsed = stage(responses.parse_pages(stored))
-        entries = responses.page_entries(responses.current_pages(parsed)).select(
-            "response_id",
-            "page_pos",
-            "search_id",
-            "source_pos",
-            "CLAVE",
-            text_at(fields.field("summary")).alias("TITULO"),
-            text_at(fields.field("status"), "$.name").alias("ESTADO"),
-            text_at(fields.field("issuetype"), "$.name").alias("TIPO"),
-            json_text(F.col("fields")).alias("fields"),
-        )
         issues, *_ = _publish_all(
             output_folder(spark, output),
-            raw_issues=entries.dropna(subset="CLAVE"),
-            keyless_issues=entries.where(F.col("CLAVE").isNull()).drop("CLAVE").withColumn("reason", F.lit("no_key")),
+            raw_issues=fields.with_document(responses.raw_issues(responses.current_pages(parsed))),
+            keyless_issues=fields.with_document(responses.keyless_issues(parsed)),
             bad_pages=responses.bad_responses(parsed),
         )
     return issues.drop("fields")

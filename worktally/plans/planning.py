@@ -6,7 +6,7 @@ from worktally.analyses import schedule, sketches, workload
 from worktally.config import DEFAULT_SETTINGS, Settings
 from worktally.operators import effort, phases
 from worktally.operators.issues import project_list, projects_in_category
-from worktally.sources.scratch import stage
+from worktally.scratch import stage
 from worktally.tracker import Tracker
 
 

@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worktally.sources.files import Location
+from worktally.files import Location
 
 logger = logging.getLogger(__name__)
 
@@ -49,12 +49,14 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     table = Location(spark, _new_path(spark, "staged"))
-    rows.write.parquet(table.path)
     scope = _staged_in_scope.get()
-    if scope is None:
-        table.file_system.deleteOnExit(table.hadoop_path)
-    else:
-        scope.append(table)
+    try:
+        rows.write.parquet(table.path)
+    finally:
+        if scope is None:
+            table.file_system.deleteOnExit(table.hadoop_path)
+        else:
+            scope.append(table)
     return spark.read.schema(rows.schema).parquet(table.path)
 
 

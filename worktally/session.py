@@ -22,9 +22,23 @@ REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# What a session started by this package gets in addition.
-OWN_SESSION_CONF = {
+# What suits the jobs better than Spark's defaults. A value that the session has been given takes precedence.
+PREFERRED_CONF = {
+    # Split a join partition as soon as it is twice the usual size.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Unlike the default type, this one has statistics that let a scan skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state that is never evicted must not live on the heap, nor be uploaded whole for each batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# What can only be set on a session that this package starts.
+OWN_SESSION_CONF = {
     # Recording the Python call site of every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,13 +48,14 @@ MAX_PARALLEL_ACTIONS = 8
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, that of ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("worktally").config(map=REQUIRED_CONF | OWN_SESSION_CONF | (conf or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("worktally").config(map=OWN_SESSION_CONF | (conf or {}))
+    return prepare((builder.master(master) if master else builder).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the jobs rely on to a session that was started elsewhere."""
-    for name, value in REQUIRED_CONF.items():
+    """Apply the settings that the jobs rely on or prefer to a session, which may have been started elsewhere."""
+    unset = {name: value for name, value in PREFERRED_CONF.items() if spark.conf.get(name, None) is None}
+    for name, value in (unset | REQUIRED_CONF).items():
         spark.conf.set(name, value)
     return spark
 

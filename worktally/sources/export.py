@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worktally.files import Location
+from worktally.schemas import TABLES
 from worktally.session import prepare
-from worktally.sources.files import Location
-from worktally.sources.schemas import TABLES
 
 MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
 

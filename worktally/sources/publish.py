@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worktally.sources.files import Location
+from worktally.files import Location
 
 PATH_SYNTAX = frozenset("/\\:*?[]{}")
 

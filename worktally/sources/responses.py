@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from worktally.functions import documents
 from worktally.functions.parsing import empty_to_null, parse_utc
+from worktally.operators.columns import with_costly_column
 from worktally.operators.keyed import latest
 
 # The fields are a map rather than one variant because a variant forgets the order of its members.
@@ -21,8 +22,9 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     payload, page = F.col("payload"), F.col("page")
     issues = F.when(page["misfit"].isNull(), page["body"]["issues"]).otherwise(_issues_one_by_one(payload))
     keys = F.transform("issues", lambda issue: empty_to_null(documents.string_value(issue["key"])))
+    document = documents.parse_document(payload, f"total: variant, issues: array<{RAW_ISSUE}>")
     return (
-        responses.withColumn("page", documents.parse_document(payload, f"total: variant, issues: array<{RAW_ISSUE}>"))
+        with_costly_column(responses, "page", document)
         .withColumns({"total": documents.integer_value(page["body"]["total"]), "issues": issues})
         .withColumns({"issue_keys": keys, "reason": _rejection(page, "issues")})
         .withColumn("payload", F.when(F.col("reason").isNotNull(), payload))
@@ -42,7 +44,7 @@ def parse_comment_responses(responses: DataFrame) -> DataFrame:
         )
 
     return (
-        responses.withColumn("thread", documents.parse_document(payload, "comments: array<variant>"))
+        with_costly_column(responses, "thread", documents.parse_document(payload, "comments: array<variant>"))
         .withColumn("comments", F.transform(thread["body"]["comments"], comment))
         .withColumn("reason", _rejection(thread, "comments"))
         .withColumn("payload", F.when(F.col("reason").isNotNull(), payload))
@@ -83,6 +85,13 @@ def raw_issues(pages: DataFrame) -> DataFrame:
     return page_entries(pages).where(F.col("CLAVE").isNotNull())
 
 
+def keyless_issues(parsed: DataFrame) -> DataFrame:
+    """The entries of the current pages that have no key, with that as their ``reason``."""
+    # The few entries are picked first, so that the pages are not shuffled whole a second time for their sake.
+    keyless = page_entries(good_responses(parsed)).where(F.col("CLAVE").isNull()).drop("CLAVE")
+    return keyless.join(current_pages(parsed), "response_id", "left_semi").withColumn("reason", F.lit("no_key"))
+
+
 def comment_entries(parsed: DataFrame) -> DataFrame:
     """One row per comment in each issue's last good response. ``FECHA_COMENTARIO`` is null if unreadable."""
     threads = latest(good_responses(parsed), ["issue_key"], ["request_id"])

@@ -2,7 +2,8 @@
 
 A batch writes only the rows it changes, into a new folder that counts once a marker file is in it. A batch that
 stops midway is thus invisible, one that is run again is skipped, and nothing is ever rewritten in place. Reading
-lays the batches over the last snapshot, and a new snapshot is taken regularly to keep that cheap.
+lays the batches over the last snapshot. When they become many they are folded into one rollup, and only when they
+have also become large is the whole table written again as a new snapshot.
 """
 
 import json
@@ -10,20 +11,23 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from worktally.files import Location
 from worktally.operators.keyed import latest
-from worktally.sources.files import Location
 
 COMMIT_MARKER = "_COMMITTED"
-SNAPSHOT, BATCH = "snapshot", "batch"
+BATCH, ROLLUP, SNAPSHOT = "batch", "rollup", "snapshot"
 BOOKKEEPING = [T.StructField("_batch", T.LongType()), T.StructField("_cleared", T.BooleanType())]
 
+# The changes are folded into a new snapshot once they have this share of the size of the last one.
+SNAPSHOT_AT_SHARE = 0.25
+
 
 class Commit(NamedTuple):
-    """A committed folder. Commits sort by batch, and a snapshot after the batch that it includes."""
+    """A committed folder. Commits sort by batch, and a rollup or snapshot after the last batch that it includes."""
 
     batch: int
     kind: str
@@ -34,32 +38,32 @@ class StoredTable:
     """A table with a single writer that changes by batches, numbered upward from 1.
 
     With a ``key``, which must never be null, the rows that a batch has for a key replace all earlier rows of that
-    key. Without one, the table is a log that batches append to.
+    key. Without one, the table is a log that batches append to. A reader sees the table as it was when opened.
     """
 
-    def __init__(self, location: Location, schema: T.StructType, key: Sequence[str] = (), snapshot_every: int = 32):
+    def __init__(self, location: Location, schema: T.StructType, key: Sequence[str] = (), max_folders: int = 32):
         self.location = location
         self.schema = schema
         self.key = list(key)
-        self.snapshot_every = snapshot_every
+        self.max_folders = max_folders
+        folders = location.folders_holding(COMMIT_MARKER)
+        self._commits = sorted(Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in folders)
 
     @property
     def last_batch(self) -> int:
         """The number of the last committed batch: 0 after the initial load, and -1 for a new table."""
-        return max((commit.batch for commit in self._commits()), default=-1)
+        return self._commits[-1].batch if self._commits else -1
 
     def load(self, rows: DataFrame) -> None:
         """Give a new table its initial contents. On a table that has any, this does nothing."""
-        if self.last_batch < 0:
-            self._write(SNAPSHOT, 0, rows)
+        if not self._commits:
+            self._write(SNAPSHOT, 0, self._marked(rows))
 
     def commit(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None, note: str = "") -> None:
         """Add a batch, unless it is there already. The keys in ``cleared`` lose their rows even if it has none."""
-        if batch <= self.last_batch:
-            return
-        self._write(BATCH, batch, rows, cleared, note)
-        if len(self._needed()) > self.snapshot_every:
-            self._write(SNAPSHOT, batch, self.read())
+        if batch > self.last_batch:
+            self._write(BATCH, batch, self._marked(rows, cleared), note)
+            self._compact()
 
     def merge(self, batch: int, rows: DataFrame, version: Sequence[str], note: str = "") -> None:
         """Commit each key's newest row, provided that its ``version`` is greater than the stored row's.
@@ -67,17 +71,29 @@ class StoredTable:
         The outcome is the same however rows are ordered, repeated or split into batches.
         """
         stored = self.rows_for(rows).select(*self.key, F.struct(*version).alias("_stored"))
-        offered = latest(rows, self.key, version).join(stored, self.key, "left")
-        self.commit(batch, offered.where(F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))), note=note)
+        is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
+        self.commit(batch, latest(rows, self.key, version).join(stored, self.key, "left").where(is_newer), note=note)
+
+    def append_new(self, batch: int, rows: DataFrame, identity: str) -> DataFrame:
+        """Append to a log one row for each ``identity`` that it does not hold yet, and return the appended rows.
+
+        Only the batch's range of identities is looked up. Where these grow with time, as delivery numbers do, the
+        Parquet statistics rule out nearly all of the log.
+        """
+        fresh = rows.select(*self.schema.names).dropDuplicates([identity])
+        if self._commits:
+            low, high = rows.agg(F.min(identity), F.max(identity)).first()
+            fresh = fresh.join(self.read().where(F.col(identity).between(low, high)), identity, "left_anti")
+        self.commit(batch, fresh)
+        return self._live([commit for commit in self._commits if (commit.batch, commit.kind) == (batch, BATCH)])
 
     def read(self, through: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood after the batch ``through``."""
         commits = self._needed(through)
         base, later = commits[:1], commits[1:]
         if not self.key or not later:
-            return self._resolve(commits)
-        untouched = self._resolve(base).join(self._scan(later), self.key, "left_anti")
-        return self._resolve(later).unionByName(untouched)
+            return self._live(commits)
+        return self._live(later).unionByName(self._live(base).join(self._scan(later), self.key, "left_anti"))
 
     def rows_for(self, keys: DataFrame, through: int | None = None) -> DataFrame:
         """The rows of the keys in ``keys``. If those are few, the table is scanned but not shuffled."""
@@ -85,43 +101,69 @@ class StoredTable:
 
     def changes_since(self, batch: int) -> DataFrame:
         """For the keys that changed after ``batch``, their rows then with ``sign`` -1 and their rows now with 1."""
-        later = [commit for commit in self._commits() if commit.kind == BATCH and commit.batch > batch]
+        later = [commit for commit in self._commits if commit.kind == BATCH and commit.batch > batch]
         before = self.rows_for(self._scan(later), through=batch).withColumn("sign", F.lit(-1))
-        return before.unionByName(self._resolve(later).withColumn("sign", F.lit(1)))
+        return before.unionByName(self._live(later).withColumn("sign", F.lit(1)))
 
     def notes(self) -> list[str]:
         """The notes that were committed with batches, oldest first."""
-        notes = ((self.location / f"{commit.folder}/{COMMIT_MARKER}").read_text() for commit in self._commits())
+        notes = ((self.location / f"{commit.folder}/{COMMIT_MARKER}").read_text() for commit in self._commits)
         return [note for note in notes if note]
 
-    def _commits(self) -> list[Commit]:
-        folders = self.location.folders_holding(COMMIT_MARKER)
-        return sorted(Commit(int(folder.split("-")[0]), folder.split("-")[1], folder) for folder in folders)
-
     def _needed(self, through: int | None = None) -> list[Commit]:
-        """The last snapshot and the batches after it."""
-        commits = [commit for commit in self._commits() if through is None or commit.batch <= through]
-        start = max((place for place, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)
-        return commits[start:]
+        """The fewest commits that make up the table: a base, perhaps a rollup, and the batches since."""
+        needed: list[Commit] = []
+        for commit in self._commits:
+            if through is None or commit.batch <= through:
+                still_needed = {BATCH: needed, ROLLUP: needed[:1], SNAPSHOT: []}[commit.kind]
+                needed = [*still_needed, commit]
+        return needed
+
+    def _compact(self) -> None:
+        base, *later = self._needed()
+        if len(later) < self.max_folders:
+            return
+        base_size, *later_sizes = ((self.location / commit.folder).size_in_bytes() for commit in (base, *later))
+        if sum(later_sizes) < SNAPSHOT_AT_SHARE * base_size:
+            self._write(ROLLUP, self.last_batch, self._newest(later))
+        else:
+            self._write(SNAPSHOT, self.last_batch, self._marked(self.read()))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.location.spark.read.schema(T.StructType(self.schema.fields + BOOKKEEPING))
         return reader.parquet(*(f"{self.location.path}/{commit.folder}" for commit in commits))
 
-    def _resolve(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self._scan(commits)
-        if self.key and len(commits) > 1:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.where(~F.col("_cleared")).select(*self.schema.names)
-
-    def _write(self, kind: str, batch: int, rows: DataFrame, cleared: DataFrame | None = None, note: str = "") -> None:
-        rows = rows.select(*self.schema.names).withColumn("_cleared", F.lit(False))
-        if cleared is not None:
-            rows = rows.unionByName(cleared.select(*self.key, F.lit(True).alias("_cleared")), allowMissingColumns=True)
-        folder = self.location / f"{batch:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.withColumn("_batch", F.lit(batch).cast("long")).write.parquet(folder.path)
+    def _newest(self, commits: Sequence[Commit]) -> DataFrame:
+        """What the last of these commits to mention each key says about it, be it rows or that it is cleared."""
+        if not self.key or len(commits) < 2:
+            return self._scan(commits)
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+        return self._scan(commits).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _live(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._newest(commits).where(~F.col("_cleared")).select(*self.schema.names)
+
+    def _marked(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
+        rows = rows.select(*self.schema.names, F.lit(False).alias("_cleared"))
+        if cleared is None:
+            return rows
+        return rows.unionByName(cleared.select(*self.key, F.lit(True).alias("_cleared")), allowMissingColumns=True)
+
+    def _write(self, kind: str, batch: int, marked_rows: DataFrame, note: str = "") -> None:
+        commit = Commit(batch, kind, f"{batch:010d}-{kind}-{uuid.uuid4().hex}")
+        folder = self.location / commit.folder
+        marked_rows.withColumn("_batch", F.lit(batch).cast("long")).write.parquet(folder.path)
         (folder / COMMIT_MARKER).create_text(note)
+        self._commits.append(commit)
+
+
+def not_before(history: DataFrame, column: str, batch: DataFrame, instant: Column) -> DataFrame:
+    """The rows of ``history`` whose ``column`` is not before the earliest ``instant`` of a batch.
+
+    The bound is looked up first and applied as a literal, so that the scan can skip older files unread.
+    """
+    earliest = batch.agg(F.unix_micros(F.min(instant))).first()[0]
+    return history.where(F.col(column) >= F.timestamp_micros(F.lit(earliest).cast("long")))
 
 
 def pin_parameters(location: Location, **parameters: object) -> None:

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from worktally.files import Location
 from worktally.operators.columns import format_for_export, named
 from worktally.session import in_parallel, prepare
-from worktally.sources.files import Location
 from worktally.sources.publish import Draft, checked_name, new_draft
 
 logger = logging.getLogger(__name__)

@@ -1,4 +1,8 @@
-"""Streaming jobs over the comment log. Repeated deliveries are dropped by ``comment_id`` in the state store."""
+"""Streaming jobs over the comment log.
+
+A comment counts once however often it is delivered. The jobs that are streaming aggregations remember the ids they
+have seen in the state store; those that keep a log anyway look them up there.
+"""
 
 from datetime import timedelta
 
@@ -9,9 +13,9 @@ from worktally.analyses import discussion
 from worktally.config import BLOCKED, DEFAULT_SETTINGS, Settings
 from worktally.operators.blockers import blocker_loads
 from worktally.operators.comments import COMMENT_COLUMNS, LAST_COMMENT_NAMES, readable, unreadable
-from worktally.operators.keyed import lookup
-from worktally.sources.scratch import stage, staging_scope
-from worktally.sources.stored import pin_parameters
+from worktally.operators.keyed import distinct_keys, lookup
+from worktally.scratch import stage, staging_scope
+from worktally.sources.stored import not_before, pin_parameters
 from worktally.streaming.runner import Pace, StreamJob
 
 SESSION_SCHEMA = "CLAVE string, first_at timestamp, last_at timestamp, comment_count bigint, author_count bigint"
@@ -51,7 +55,7 @@ def stream_blocker_comments(
     """Append each recent comment on a blocker to a feed, once. The blockers are those of the export at the start."""
     job = StreamJob("stream_blocker_comments", spark, folder, settings, output, pace)
     at = F.col("FECHA_COMENTARIO")
-    comments = job.comments().where(at.isNull() | (at >= F.lit(settings.comment_cutoff))).dropDuplicates(["comment_id"])
+    comments = job.comments().where(at.isNull() | (at >= F.lit(settings.comment_cutoff)))
     rejected = job.table("unreadable_comments", unreadable(comments).schema)
 
     with staging_scope():
@@ -62,8 +66,8 @@ def stream_blocker_comments(
             return lookup(readable(rows), blockers, "CLAVE").select("comment_id", *COMMENT_COLUMNS, "blocked_issues")
 
         def append(batch: int, rows: DataFrame) -> None:
-            rejected.commit(batch, unreadable(rows))
-            feed.commit(batch, on_blockers(rows))
+            rejected.append_new(batch, unreadable(rows), "comment_id")
+            feed.append_new(batch, on_blockers(rows), "comment_id")
 
         feed = job.table("feed", on_blockers(comments).schema)
         job.consume("comments", comments, append)
@@ -117,15 +121,17 @@ def stream_comment_sessions(
     """
     job = StreamJob("stream_comment_sessions", spark, folder, DEFAULT_SETTINGS, output, pace)
     pin_parameters(job.home, gap=gap)
-    comments = _once_each(readable(job.comments()), "CLAVE", "FECHA_COMENTARIO", "login")
-    authors = job.table("authors", discussion.slot_authors(comments, gap).schema)
+    comments = readable(job.comments()).select("comment_id", "CLAVE", "FECHA_COMENTARIO", "login")
+    log = job.table("comments", comments.schema)
     sessions = job.table("sessions", SESSION_SCHEMA, ["CLAVE", "first_at"])
 
     def extend(batch: int, rows: DataFrame) -> None:
-        authors.commit(batch, discussion.slot_authors(rows, gap))
-        stored = lookup(sessions.read(), rows.select("CLAVE").distinct(), "CLAVE", "left_semi")
-        spans = stage(discussion.link_new_spans(discussion.slot_spans(rows, gap), stored, gap))
-        sessions.commit(batch, discussion.sessions(spans, authors.read(), gap), cleared=spans.where("NOT is_new"))
+        fresh = log.append_new(batch, rows, "comment_id")
+        stored = lookup(sessions.read(), distinct_keys(fresh, "CLAVE"), "CLAVE", "left_semi")
+        stored = not_before(stored, "last_at", fresh, F.col("FECHA_COMENTARIO") - F.lit(gap))
+        spans = stage(discussion.link_new_spans(discussion.slot_spans(fresh, gap), stored, gap))
+        members = not_before(log.read(), "FECHA_COMENTARIO", spans, F.col("first_at"))
+        sessions.commit(batch, discussion.sessions(spans, members, gap), cleared=spans.where("NOT is_new"))
 
     job.consume("comments", comments, extend)
     job.run()
@@ -144,24 +150,24 @@ def stream_block_followups(
     """Count the comments that follow each change of a blocked issue ``within`` a period. Either may arrive first.
 
     A stream-to-stream join would pair every change of a busy issue with every comment on it. Instead both streams
-    feed one log of events, and a batch recounts the changes whose periods it can have touched.
+    are logged, and a batch recounts the changes whose periods it can have touched.
     """
     job = StreamJob("stream_block_followups", spark, folder, settings, output, pace)
     pin_parameters(job.home, within=within, vocabulary=settings.vocabulary)
     at = F.col("at")
     changes = job.updates().where(F.col("state") == BLOCKED).withColumnRenamed("changed_at", "at")
     comments = readable(job.comments()).withColumnRenamed("FECHA_COMENTARIO", "at")
-    arrivals = (
-        changes.select("CLAVE", at, "update_id")
-        .unionByName(comments.select("CLAVE", at, "comment_id"), allowMissingColumns=True)
-        .dropDuplicates(["update_id", "comment_id"])
+    arrivals = changes.select("CLAVE", at, "update_id").unionByName(
+        comments.select("CLAVE", at, "comment_id"), allowMissingColumns=True
     )
-    events = job.table("events", arrivals.schema)
+    logs = {"update_id": job.table("changes", arrivals.schema), "comment_id": job.table("comments", arrivals.schema)}
     followups = job.table("followups", FOLLOWUP_SCHEMA, ["update_id"])
 
     def recount(batch: int, rows: DataFrame) -> None:
-        events.commit(batch, rows)
-        followups.commit(batch, discussion.count_followups(discussion.events_around(events.read(), rows, within), within))
+        fresh = [log.append_new(batch, rows.dropna(subset=identity), identity) for identity, log in logs.items()]
+        arrived, events = DataFrame.unionByName(*fresh), DataFrame.unionByName(*(log.read() for log in logs.values()))
+        nearby = discussion.events_around(not_before(events, "at", arrived, at - F.lit(within)), arrived, within)
+        followups.commit(batch, discussion.count_followups(nearby, within))
 
     job.consume("events", arrivals, recount)
     job.run()

@@ -10,9 +10,9 @@ from worktally.operators.effort import SITE
 from worktally.operators.issues import CLEAN_COLUMNS, issues_in_state
 from worktally.operators.keyed import latest, lookup
 from worktally.operators.versions import VERSION_ORDER, export_versions, surviving, version_columns
-from worktally.plans.incremental import load_issue_table
+from worktally.scratch import stage
 from worktally.sources import responses
-from worktally.sources.scratch import stage
+from worktally.sources.issue_table import open_issue_table
 from worktally.sources.stored import pin_parameters
 from worktally.streaming.runner import Pace, StreamJob
 
@@ -57,7 +57,7 @@ def stream_issue_upsert(
     """Keep the cleaned issue table current. An older change never overwrites a newer one or undoes a deletion."""
     job = StreamJob("stream_issue_upsert", spark, folder, settings, output, pace)
     pin_parameters(job.home, vocabulary=settings.vocabulary)
-    issues = load_issue_table(job.home / "issues", job.tracker.issues, CLEAN_COLUMNS)
+    issues = open_issue_table(job.home / "issues", job.tracker.issues, CLEAN_COLUMNS)
 
     def upsert(batch: int, updates: DataFrame) -> None:
         issues.merge(batch, updates, VERSION_ORDER)
@@ -83,7 +83,7 @@ def stream_phase_matrix(
     job = StreamJob("stream_phase_matrix", spark, folder, settings, output, pace)
     pin_parameters(job.home, category=settings.category, vocabulary=settings.vocabulary)
     phase_names = settings.vocabulary.phases
-    issues = load_issue_table(job.home / "issues", job.tracker.portfolio, phases.MATRIX_INPUTS)
+    issues = open_issue_table(job.home / "issues", job.tracker.portfolio, phases.MATRIX_INPUTS)
     exported = phases.matrix_totals(issues.read(through=0), phase_names)
     totals = job.table("totals", exported.schema, SITE)
     totals.load(exported)
@@ -113,7 +113,7 @@ def stream_blocker_report(
     """
     job = StreamJob("stream_blocker_report", spark, folder, settings, output, pace)
     pin_parameters(job.home, category=settings.category, vocabulary=settings.vocabulary)
-    issues = load_issue_table(job.home / "issues", job.tracker.issues, blockers.BLOCKER_INPUTS)
+    issues = open_issue_table(job.home / "issues", job.tracker.issues, blockers.BLOCKER_INPUTS)
 
     def blocked(current: DataFrame) -> DataFrame:
         return job.tracker.in_portfolio(issues_in_state(current, BLOCKED))
@@ -156,8 +156,8 @@ def stream_block_alerts(
     alerts = job.table("alerts", ALERT_SCHEMA, ["update_id"])
 
     def revise(batch: int, updates: DataFrame) -> None:
-        versions.commit(batch, job.tracker.in_portfolio(updates))
-        starts = updates.groupBy("CLAVE").agg(F.min("changed_at").alias("redo_from"))
+        fresh = versions.append_new(batch, job.tracker.in_portfolio(updates), "update_id")
+        starts = fresh.groupBy("CLAVE").agg(F.min("changed_at").alias("redo_from"))
         history = lookup(versions.read(), starts, "CLAVE")
         is_redone = F.coalesce(F.col("changed_at") >= F.col("redo_from"), F.lit(False))
         redone = history.where(is_redone)
@@ -165,6 +165,6 @@ def stream_block_alerts(
         earlier = latest(history.where(~is_redone), ["CLAVE"], VERSION_ORDER).withColumn("update_id", F.lit(None))
         alerts.commit(batch, block_alerts(redone.unionByName(earlier)), cleared=redone)
 
-    job.consume("updates", states.dropDuplicates(["update_id"]), revise)
+    job.consume("updates", states, revise)
     job.run()
     return alerts.read()

@@ -12,21 +12,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from worktally.config import Settings
+from worktally.files import Location
 from worktally.operators.comments import comment_log
 from worktally.operators.versions import clean_updates
-from worktally.sources.files import Location
-from worktally.sources.scratch import output_folder, stage, staging_scope
+from worktally.scratch import output_folder, stage, staging_scope
 from worktally.sources.stored import StoredTable
 from worktally.tracker import Tracker
 
-# State that is never evicted must not live on the heap. A cluster's own choices take precedence.
-STATE_STORE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -85,9 +77,6 @@ class StreamJob:
 
     def run(self) -> None:
         """Run all of the job's streams until their input is used up. If one fails, the others are stopped."""
-        configured = self.spark.conf.getAll
-        for name, value in STATE_STORE_CONF.items():
-            self.spark.conf.set(name, configured.get(name, value))
         running: list[StreamingQuery] = []
         try:
             for start in self._starters:
