@@ -93,7 +93,7 @@ def plan_of(result: DataFrame, run: bool = False) -> str:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
 
 
 def _same_value(got: object, wanted: object) -> bool:

@@ -12,7 +12,9 @@ from worktally import build_session
 from worktally.scratch import staging_scope
 
 # Every example is a Spark job, so properties are tried on a few examples of many rows each.
-settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

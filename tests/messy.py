@@ -19,7 +19,8 @@ STATUSES = [OPEN, ACTIVE, BLOCKED, CLOSED] * 3 + [None, "", "cerrada", "Pdte. In
 PHASES = ["APS", "RP", "IMP", "IMP", "IMP", "PN3", "imp", "", "ZZZ"]
 LABELS = [DEPENDS_ON] * 5 + ["depende de", "Bloquea a", "", "Éste", None]
 SECONDS = [None, 0, 1, 1200, 1200, 2700, 3600, 90000, -1800, 10**11]
-UNREADABLE = [None, "", "n/a", "31/01/2024", "2023-02-30", "2024-02", " 2024-02-01", "2024-02-01\n", "2024-02-01 10:00:00"]
+UNREADABLE = [None, "", "n/a", "31/01/2024", "2023-02-30", "2024-02"]
+UNREADABLE += [" 2024-02-01", "2024-02-01\n", "2024-02-01 10:00:00"]
 DAYS = ["2023-01-31", "2023-06-15", "2023-12-31", "2024-01-20", "2024-02-09", "2024-02-10", "2024-02-29", "2024-04-01"]
 TIMES_OF_DAY = ["", "", "T00:30:00.000+0100", "T23:30:00-02:00", "T12:00:00Z", "T11:59:59.999999"]
 NUMBERS = ["7", "-2.50", "0", "160", "7,5", "3 h", "#REF!", "", " 4", "1e3", None]
@@ -28,13 +29,14 @@ ODD_VALUES = [
     {"name": None, "value": "v"}, {"value": {"id": 3.0}}, {"id": [1, {"name": ["deep", [["er"]]]}]},
     {"z": 1.0, "a": {"é": [None, "\n"], "B": True}}, [{"name": None}, {"total": 1}, 4.0, ""],
 ]
-BROKEN_PAYLOADS = [None, "", "<html>down</html>", "[]", "7", '{"errorMessages":["busy"]}', '{"issues":{},"comments":""}']
+BROKEN_PAYLOADS = [None, "", "<html>down</html>", "[]", "7"]
+BROKEN_PAYLOADS += ['{"errorMessages":["busy"]}', '{"issues":{},"comments":""}']
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     categories = {"A": "ROLLOUT", "AB": "ROLLOUT", "IDLE": "ROLLOUT", "B": "Rollout", "C": None, "a": "ROLLOUT "}
-    names = {field_id: name.title() for field_id, name in FIELD_COLUMNS.items() if field_id not in ("status", "resolved")}
+    names = {field: name.title() for field, name in FIELD_COLUMNS.items() if field not in ("status", "resolved")}
     names |= {"x1": "Lote", "x2": "LOTE", "x3": "Same.name", "x4": "Same.name", "x5": "Never", "issuelinks": "Clave"}
     return {
         "issues": exports.ranked(*(_issue(rng, key) for key in rng.sample(KEYS, len(KEYS)) + rng.choices(KEYS, k=25))),
@@ -72,7 +74,8 @@ def _time_text(rng: random.Random, days: list[str] = DAYS) -> str | None:
 def _instant(rng: random.Random):
     """An instant on or right beside one of the boundaries that the jobs care about."""
     anchor = rng.choice(["2024-01-13", "2024-01-20T12:00", "2024-01-27T12:00", "2024-01-29T12:00", "2024-02-11"])
-    return at(anchor) + timedelta(hours=rng.choice([-30, -2, -1, 0, 0, 1, 3]), microseconds=rng.choice([-1, 0, 0, 0, 1]))
+    hours, microseconds = rng.choice([-30, -2, -1, 0, 0, 1, 3]), rng.choice([-1, 0, 0, 0, 1])
+    return at(anchor) + timedelta(hours=hours, microseconds=microseconds)
 
 
 def _issue(rng: random.Random, key: str) -> dict:
@@ -107,7 +110,9 @@ def _issue(rng: random.Random, key: str) -> dict:
         "customfield_16002": rng.choice([None, [], [None], [""], ["", ""], ["x", None, " y"]]),
         "customfield_16100": maybe("name", ["ana", "bo", ""]),
         "customfield_16104": rng.choice(TEXTS),
-        "customfield_16301": [maybe("value", ["N", "N", "BN", "S", " "]) for _ in range(rng.choices([0, 1, 2], [1, 25, 1])[0])],
+        "customfield_16301": [
+            maybe("value", ["N", "N", "BN", "S", " "]) for _ in range(rng.choices([0, 1, 2], [1, 25, 1])[0])
+        ],
         "issuelinks": [link() for _ in range(rng.choice([0, 1, 2, 3, 5]))] if rng.random() < 0.95 else None,
     }
 

@@ -36,18 +36,19 @@ def assert_tabs_as_defined(output: str, folder: str, with_hours: bool = True) ->
             return f"{value:%Y-%m-%d %H:%M:%S}"
         return "" if value is None else str(value)
 
+    def comparable(cell: str, data_type: object) -> object:
+        if str(data_type) != "double":
+            return cell
+        return float(cell) if cell and with_hours else None
+
     for tab, report in TABS.items():
         header, lines = tab_on_disk(output, tab)
         expected = defined(report, folder)
-        is_hours = [str(field.type) == "double" for field in expected.schema]
-
-        def comparable(cells: list) -> tuple:
-            return tuple(
-                (float(cell) if cell and with_hours else None) if hours else cell for cell, hours in zip(cells, is_hours)
-            )
-
         assert header == expected.column_names
-        assert_same_rows(map(comparable, lines), (comparable(map(printed, row)) for row in rows(expected)))
+        assert_same_rows(
+            [tuple(map(comparable, line, expected.schema.types)) for line in lines],
+            [tuple(map(comparable, map(printed, row), expected.schema.types)) for row in rows(expected)],
+        )
 
 
 def test_the_tabs_hold_the_reports_in_order_and_a_rerun_changes_nothing(spark, messy, output, caplog):

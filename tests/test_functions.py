@@ -93,7 +93,8 @@ def test_cells_as_text(spark, data_type, cases):
 
 
 def test_blanks_become_null_but_white_space_and_zero_stay(spark):
-    table = spark.createDataFrame([("", [], float("nan"), 0), (" ", [None], 0.0, 0)], "a string, b array<int>, c double, d int")
+    values = [("", [], float("nan"), 0), (" ", [None], 0.0, 0)]
+    table = spark.createDataFrame(values, "a string, b array<int>, c double, d int")
     assert rows(columns.blanks_to_null(table)) == [(None, None, None, 0), (" ", [None], 0.0, 0)]
 
 
@@ -125,7 +126,8 @@ def test_crosstabs_side_by_side_follow_the_first_and_match_null_keys(spark):
 
 
 def test_any_measure_can_be_pivoted_by_phase(spark):
-    tasks = [("P", 1 / 3, "0.75"), ("P", 1 / 3, "0.75"), ("P", 1 / 3, "3 h"), ("Q", -1.5, None), ("Q", float("nan"), "2")]
+    tasks = [("P", 1 / 3, "0.75"), ("P", 1 / 3, "0.75"), ("P", 1 / 3, "3 h")]
+    tasks += [("Q", -1.5, None), ("Q", float("nan"), "2")]
     table = spark.createDataFrame(
         [("A", "N", True, *task) for task in tasks],
         "SOLUCION string, CENTRO string, is_task boolean, FASE string, share double, typed string",

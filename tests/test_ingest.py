@@ -70,11 +70,14 @@ def test_wide_table_has_exactly_the_filled_fields(spark, request, source, output
 def test_bad_pages_are_set_aside_with_a_reason(spark, export, output):
     good = '{"issues": [{"key": "A-1"}]}'
     malformed = [good[:-1], good + " x", good + "}", good + ',"seal":1}', good.replace('"', "'"), "<html>", " "]
-    malformed += ['{"issues": [], "n": NaN}', '{"issues": [], "n": 01.5}', '{"issues": [],}', '{"issues": [], "s": "\n"}']
+    malformed += ['{"issues": [], "n": NaN}', '{"issues": [], "n": 01.5}', '{"issues": [],}']
+    malformed += ['{"issues": [], "s": "\n"}']
     malformed += ['{"total": {"a": 1,}, "issues": []}', '{"total": [1,], "issues": []}', '{"total": x, "issues": []}']
-    cases = [(good, None, "no_status"), (good, 503, "http_503"), (None, 200, "empty_payload"), ("", 200, "empty_payload")]
+    cases = [(good, None, "no_status"), (good, 503, "http_503")]
+    cases += [(None, 200, "empty_payload"), ("", 200, "empty_payload")]
     cases += [(text, 200, "malformed_json") for text in malformed]
-    cases += [(text, 200, "no_issues_list") for text in ("{}", f"[{good}]", "null", '{"issues": "[]"}', '{"Issues": []}')]
+    listless = ["{}", f"[{good}]", "null", '{"issues": "[]"}', '{"Issues": []}']
+    cases += [(text, 200, "no_issues_list") for text in listless]
     folder = export(issue_pages=[page(n, text, status=status) for n, (text, status, _) in enumerate(cases)])
 
     assert rows(ingest.scan_issue_pages(spark, folder, output=output)) == []
@@ -113,7 +116,8 @@ def test_one_bad_comment_or_later_failed_call_loses_nothing_else(spark, export,
     folder = export(comment_payloads=[thread(1, "A-1", {"comments": comments}), thread(2, "A-1", "", 502)])
 
     assert rows(ingest.scan_comments(spark, folder, output=output), "comment_pos", "COMENTARIO") == [(1, "")]
-    assert rows(spark.read.parquet(f"{output}/unreadable_comments"), "created", "reason") == [("n/a", "unreadable_time")]
+    set_aside = spark.read.parquet(f"{output}/unreadable_comments")
+    assert rows(set_aside, "created", "reason") == [("n/a", "unreadable_time")]
     assert rows(spark.read.parquet(f"{output}/bad_comment_calls"), "request_id", "reason") == [(2, "http_502")]
 
 

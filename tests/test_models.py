@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.checks import assert_same_rows, defined, rows
-from tests.exports import BLOCKED, CLOSED, comment, issue, ranked
+from tests.exports import BLOCKED, CLOSED, OPEN, comment, issue, ranked
 from worktally.models import clusters, estimates, lateness, titles
 from worktally.models.training import DEFAULT_TEST_FROM, load_model
 from worktally.plans import models
@@ -97,8 +97,9 @@ def test_phases_are_mostly_told_from_titles(spark, sample, output):
 
 def test_case_and_outer_spaces_of_a_title_do_not_matter(spark, export):
     known = {"IMP": "Cargar históricos", "ARR": "Ensayo general"}
-    training = [issue(f"A-{p}", description=f"X-{p}", summary=title, created="2023-01-01") for p, title in known.items()]
-    others = [issue(f"A-{n}", summary=title) for n, title in enumerate(["históricos", "  HISTÓRICOS ", "ENSAYO", "", "x"])]
+    training = [issue(f"A-{p}", description=f"X-{p}", summary=known[p], created="2023-01-01") for p in known]
+    unplaced = ["históricos", "  HISTÓRICOS ", "ENSAYO", "", "x"]
+    others = [issue(f"A-{n}", summary=title) for n, title in enumerate(unplaced)]
 
     result = models.phase_from_title_model(spark, export(issues=ranked(*training, *others)))
 
@@ -114,8 +115,9 @@ def test_without_training_rows_there_are_rows_but_no_predictions(spark, export,
 
 @pytest.mark.parametrize(("job", "expected"), zip(PREDICTORS, [2.0, 1.0, "IMP"]))
 def test_a_single_training_row_is_enough(spark, export, job, expected):
-    past = issue("A-1", CLOSED, "N", "X-IMP", end="2023-02-01", estimate=7200, created="2023-01-01", resolved="2023-03-01")
-    folder = export(issues=ranked(past | {"summary": ""}, issue("A-2", site=None, end="2024-03-01", created="n/a")))
+    past = issue("A-1", CLOSED, "N", "X-IMP", end="2023-02-01", estimate=7200, summary="")
+    past |= {"created": "2023-01-01", "resolved": "2023-03-01"}
+    folder = export(issues=ranked(past, issue("A-2", site=None, end="2024-03-01", created="n/a")))
     assert_same_rows([row[-1:] for row in rows(job(spark, folder))], [(expected,)])
 
 
@@ -148,7 +150,7 @@ def test_sites_are_nearest_to_the_mean_of_their_own_cluster(spark, request, sour
 
 def test_equal_profiles_share_a_cluster_even_if_that_leaves_fewer_clusters(spark, export):
     work = [("N", "IMP", 3600), ("S", "IMP", 7200), ("W", "APS", 3600)]
-    issues = [issue(f"A-{site}", site=site, description=f"X-{phase}", estimate=seconds) for site, phase, seconds in work]
+    issues = [issue(f"A-{site}", OPEN, site, f"X-{phase}", estimate=seconds) for site, phase, seconds in work]
     result = models.site_profile_clusters(spark, export(issues=ranked(*issues)))
     assert rows(result, "CENTRO", "cluster_id", "distance") == [("N", 0, 0.0), ("S", 0, 0.0), ("W", 1, 0.0)]
 
@@ -167,7 +169,8 @@ def test_topics_find_planted_causes_and_share_out_all_hours(spark, export, outpu
     for n in range(91):
         issues += [issue(f"B-{n}"), issue(f"A-{n}", BLOCKED, remaining=7200, waits_on=[f"B-{n}", f"B-{n}", "B-0"])]
         for _ in range(0 if n == 90 else 600 if n == 0 else 6):
-            body = f"{rng.choice(fillers)}: {' '.join(rng.sample(causes[n % 3], 2))}, see ZED-{n}. {rng.choice(fillers)}"
+            cause = " ".join(rng.sample(causes[n % 3], 2))
+            body = f"{rng.choice(fillers)}: {cause}, see ZED-{n}. {rng.choice(fillers)}"
             comments.append(comment(len(comments), f"B-{n}", "2024-02-01", body))
     folder = export(issues=ranked(*issues), issue_comments=comments + comments[:50])
 

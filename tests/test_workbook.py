@@ -67,8 +67,9 @@ def test_a_tab_is_replaced_whole_and_its_last_edition_is_kept(spark, output):
 def test_a_failed_write_replaces_no_tab(spark, output):
     workbook = Workbook(spark, output)
     workbook.write(Tab("A", spark.range(1)), Tab("B", spark.range(2)))
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 5).isNull())
     with pytest.raises(PySparkException):
-        workbook.write(Tab("A", spark.range(9)), Tab("B", spark.range(9).where(F.assert_true(F.col("id") < 5).isNull())))
+        workbook.write(Tab("A", spark.range(9)), Tab("B", failing))
     assert (workbook.read("A").count(), workbook.read("B").count()) == (1, 2)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from worktally.config import BLOCKED
 from worktally.functions.measures import elapsed_hours, floor_quotient, whole_quotient
-from worktally.operators.comments import readable
+from worktally.operators.comments import comments_for_keys, readable
 from worktally.operators.issues import issues_in_state
 from worktally.operators.keyed import lookup
 from worktally.operators.ordered import over_earlier_rows
@@ -22,16 +22,14 @@ def unlinked_mentions(portfolio: DataFrame, issues: DataFrame, comments: DataFra
     word = HYPHENATED_WORD if issues.where(~F.col("CLAVE").contains("-")).isEmpty() else ANY_WORD
     words = F.array_distinct(F.regexp_extract_all("COMENTARIO", F.lit(word), 0))
     pair = ["CLAVE", "mentioned_key"]
-    named = readable(comments).select("CLAVE", F.explode(words).alias("mentioned_key"), "comment_id", "FECHA_COMENTARIO")
+    named = readable(comments.withColumn("mentioned_key", F.explode(words)))
+    named = named.where(F.col("CLAVE") != F.col("mentioned_key")).select(*pair, "comment_id", "FECHA_COMENTARIO")
 
     blocked = issues_in_state(portfolio, BLOCKED)
     mentions = (
-        lookup(named.where(F.col("CLAVE") != F.col("mentioned_key")), blocked.select("CLAVE"), "CLAVE", "left_semi")
+        comments_for_keys(named.distinct(), blocked)
         .groupBy(*pair)
-        .agg(
-            F.count_distinct("comment_id").alias("comment_count"),
-            F.max("FECHA_COMENTARIO").alias("last_mentioned_at"),
-        )
+        .agg(F.count("*").alias("comment_count"), F.max("FECHA_COMENTARIO").alias("last_mentioned_at"))
     )
     linked = blocked.select("CLAVE", F.explode("edges.CLAVE_DESTINO").alias("mentioned_key"))
     known = issues.select(F.col("CLAVE").alias("mentioned_key"), F.col("ESTADO_AGRUPADO").alias("mentioned_state"))
@@ -44,8 +42,9 @@ def first_response_times(issues: DataFrame, comments: DataFrame) -> DataFrame:
     """The mean, exact median and exact 90th percentile of the wait for a first comment, per project and priority."""
     group = ["SOLUCION", "PRIORIDAD"]
     created = issues.dropna(subset="CREACION").select("CLAVE", *group, "CREACION")
+    times = readable(comments).select("CLAVE", "FECHA_COMENTARIO").distinct()
     answers = (
-        lookup(readable(comments).select("CLAVE", "FECHA_COMENTARIO"), created.select("CLAVE", "CREACION"), "CLAVE")
+        lookup(times, created.select("CLAVE", "CREACION"), "CLAVE")
         .where(F.col("FECHA_COMENTARIO") >= F.col("CREACION"))
         .groupBy("CLAVE")
         .agg(F.min(elapsed_hours(F.col("CREACION"), F.col("FECHA_COMENTARIO"))).alias("wait"))

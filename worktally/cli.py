@@ -2,20 +2,26 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from dataclasses import fields
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from worktally.catalog import jobs
-from worktally.config import Settings
+from worktally.config import Settings, Vocabulary
 from worktally.scratch import output_folder, staging_scope
 from worktally.session import build_session
 from worktally.sources.publish import publish_table
 from worktally.sources.workbook import Tab, Workbook
 from worktally.streaming.runner import Pace
 
+logger = logging.getLogger(__name__)
+
 
 def instant(text: str) -> datetime:
     """An ISO date or timestamp; without an offset it is UTC."""
@@ -28,6 +34,15 @@ def minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def vocabulary(path: str) -> Vocabulary:
+    """A local JSON file with those of the tracker's names that differ from the defaults."""
+    try:
+        names = json.loads(Path(path).read_text("utf-8"))
+        return Vocabulary(**{name: tuple(value) if name == "phases" else value for name, value in names.items()})
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 # How the keyword-only parameters of a job are given on the command line, by their type.
 OPTION_KINDS = {
     str: {},
@@ -50,23 +65,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     try:
         if "settings" in parameters:
-            options["settings"] = Settings(**_take(options, "category", "as_of", "look_back_days", "exported_at"))
+            options["settings"] = _take(options, Settings)
         if "pace" in parameters:
-            options["pace"] = Pace(**_take(options, "max_batch_bytes", "every"))
+            options["pace"] = _take(options, Pace)
     except ValueError as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s [%(levelname)s] %(message)s")
     logging.getLogger("worktally").setLevel(logging.INFO)
+    owns_session = SparkSession.getActiveSession() is None
     spark = build_session()
-    output = output_folder(spark, output)
-    with staging_scope():
+    with spark if owns_session else nullcontext(), staging_scope():
+        output = output_folder(spark, output)
         if "output" in parameters:
             job(spark, folder, output=output, **options)
         elif as_csv:
             Workbook(spark, output).write(Tab(name, job(spark, folder, **options)))
         else:
             publish_table(job(spark, folder, **options), output, name)
+    logger.info("Job %s has written its result to %s", name, output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -90,6 +107,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         command.add_argument("--as-of", required=True, type=instant, help="the instant that counts as now")
         command.add_argument("--look-back-days", type=int, default=Settings.look_back_days, help="default: %(default)s")
         command.add_argument("--exported-at", type=instant, help="when the full export was taken")
+        command.add_argument("--vocabulary", type=vocabulary, default=Vocabulary(), help=inspect.getdoc(vocabulary))
     if "pace" in parameters:
         command.add_argument("--max-batch-bytes", type=int, default=Pace.max_batch_bytes, help="input per micro-batch")
         command.add_argument("--every", help="keep running, and look for new files at this interval, e.g. '1 minute'")
@@ -99,5 +117,6 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
 
 
-def _take(options: dict, *names: str) -> dict:
-    return {name: options.pop(name) for name in names}
+def _take(options: dict, kind: type) -> object:
+    """Move the options that are the fields of a dataclass into an instance of it."""
+    return kind(**{field.name: options.pop(field.name) for field in fields(kind)})

@@ -9,6 +9,8 @@ class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if not path:
+            raise ValueError("A folder is required")
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -17,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def absolute_path(self) -> str:
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

@@ -58,4 +58,5 @@ def fit_estimates(issues: DataFrame, test_from: datetime) -> Fitted:
         F.avg(F.abs(F.log("predicted_hours") - F.col("label"))).alias("mean_log_error"),
         F.avg(F.abs(F.lit(median).cast("double") - F.col("label"))).alias("mean_log_error_of_median"),
     )
-    return Fitted(scored.select("CLAVE", "row_role", "HBS_ESTIMADAS", "predicted_hours"), model, scores.first().asDict())
+    predictions = scored.select("CLAVE", "row_role", "HBS_ESTIMADAS", "predicted_hours")
+    return Fitted(predictions, model, scores.first().asDict())

@@ -1,6 +1,6 @@
 """Flattening the open-ended ``fields`` document of raw JSON issues."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,8 +67,8 @@ def issues_to_table(raw_issues: DataFrame, field_ids: Sequence[str]) -> DataFram
     Only the fields in ``field_ids`` are read; the other report columns are null.
     """
     values = F.transform(F.lit(list(field_ids)), lambda field_id: field(field_id))
-    normalised = raw_issues.select(
-        *ENTRY, F.transform(values, normalize_value).alias("texts"), _typed_links(field("issuelinks")).alias("issuelinks")
+    normalised = raw_issues.withColumns(
+        {"texts": F.transform(values, normalize_value), "issuelinks": _typed_links(field("issuelinks"))}
     )
     texts = {field_id: F.col("texts")[place] for place, field_id in enumerate(field_ids)}
     absent = F.lit(None).cast("string")

@@ -184,9 +184,8 @@ def _first_in_both_directions(edges: DataFrame) -> DataFrame:
 
     ends = arcs.unionByName(arcs.select("forward", F.col("next").alias("node")), allowMissingColumns=True)
     start = F.least(ranked("node"), F.min(F.when(F.col("next").isNotNull(), ranked("next"))))
-    labels = stage(
-        ends.groupBy("forward", "node").agg(start.alias("first"), F.min("next").alias("far"), F.lit(True).alias("moved"))
-    )
+    labels = ends.groupBy("forward", "node").agg(start.alias("first"), F.min("next").alias("far"))
+    labels = stage(labels.withColumn("moved", F.lit(True)))
     while not labels.where("moved").isEmpty():
         # Besides its neighbours a node asks its first node so far, and a ``far`` one whose distance doubles each pass.
         shortcuts = labels.select("forward", "node", F.posexplode(F.array("first.node", "far")).alias("is_far", "next"))

@@ -34,7 +34,9 @@ def expand_weeks(ranges: DataFrame, first: str, last: str) -> DataFrame:
     ).drop("_step")
 
 
-def overlay(ranges: DataFrame, group: Sequence[str], first: str, until: str, amounts: Mapping[str, Column]) -> DataFrame:
+def overlay(
+    ranges: DataFrame, group: Sequence[str], first: str, until: str, amounts: Mapping[str, Column]
+) -> DataFrame:
     """Add up the ``amounts`` of all ranges that cover each day, as stretches of days with constant totals.
 
     Ranges and stretches include their first day and exclude the ``until`` day, which is null for a group's last,

@@ -1,17 +1,33 @@
-"""Jobs that turn stored JSON responses into tables. Every payload is parsed once, however many tables it feeds."""
+"""Jobs that turn raw input into tables for later jobs. A payload is parsed once, however many tables it feeds."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worktally.config import DEFAULT_SETTINGS, Settings
 from worktally.operators import fields
 from worktally.operators.comments import readable, unreadable
 from worktally.scratch import output_folder, stage, staging_scope
 from worktally.session import in_parallel
 from worktally.sources import responses
 from worktally.sources.export import Export
+from worktally.sources.prepared import Prepared
 from worktally.sources.publish import publish_table
+from worktally.tracker import Tracker
+
+
+def prepare_export(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS, *, output: str | None = None
+) -> DataFrame:
+    """Clean the issues once into the folder ``prepared``, which any job accepts in place of the export's.
+
+    This pays off when several jobs are run on the same export. Returns the number of issues in each state.
+    """
+    tracker = Tracker(spark, folder, settings)
+    cleaned = Prepared(tracker.export.folder.absolute_path, tracker.issues)
+    prepared = Tracker(spark, cleaned.write(output_folder(spark, output), "prepared", settings.vocabulary), settings)
+    return prepared.issues.groupBy("ESTADO_AGRUPADO").agg(F.count("*").alias("issue_count"))
 
 
 def scan_issue_pages(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:

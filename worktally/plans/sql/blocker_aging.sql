@@ -10,4 +10,5 @@ WITH ages AS (
     GROUP BY ALL
 )
 SELECT SERVICIO_BLOQUEO, RESPONSABLE_BLOQUEO, blocker_count, blocked_issues, blocked_hours, median_days, max_days
-FROM ages JOIN waits ON service IS NOT DISTINCT FROM SERVICIO_BLOQUEO AND holder IS NOT DISTINCT FROM RESPONSABLE_BLOQUEO
+FROM ages
+JOIN waits ON service IS NOT DISTINCT FROM SERVICIO_BLOQUEO AND holder IS NOT DISTINCT FROM RESPONSABLE_BLOQUEO

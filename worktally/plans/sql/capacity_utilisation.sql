@@ -2,7 +2,7 @@ WITH channels AS (
     SELECT solucion AS project, min(nullif(codigo_canal, '')) AS channel FROM project_channels GROUP BY ALL
 ), capacities AS (
     SELECT codigo_canal AS channel, mes AS month_text,
-        sum(if(regexp_full_match(hbs_capacidad, '-?\d+(\.\d+)?'), TRY_CAST(hbs_capacidad AS DECIMAL(30, 10)), 0))::DOUBLE
+        sum(if(regexp_full_match(hbs_capacidad, '-?\d+(\.\d+)?'), hbs_capacidad::DECIMAL(30, 10), 0))::DOUBLE
             AS capacity
     FROM channel_capacity
     GROUP BY ALL

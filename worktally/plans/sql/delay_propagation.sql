@@ -15,7 +15,8 @@ WITH RECURSIVE planned AS (
 ), pushed(CLAVE, end_day) AS (
     SELECT CLAVE, earliest + days_left FROM free
     UNION
-    SELECT free.CLAVE, end_day + 1 + days_left FROM pushed JOIN links ON dst = pushed.CLAVE JOIN free ON free.CLAVE = src
+    SELECT free.CLAVE, end_day + 1 + days_left
+    FROM pushed JOIN links ON dst = pushed.CLAVE JOIN free ON free.CLAVE = src
 )
 SELECT CLAVE, max(end_day) IS NULL AS deadlocked, max(end_day) - days_left AS forecast_start,
     max(end_day) AS forecast_end, max(end_day) - planned_end AS slip_days

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT DATE '2024-01-13' + n::INTEGER AS as_of_day, as_of_day + INTERVAL 12 HOUR AS noon FROM range(0, 29, 7) weekly(n)
+    SELECT DATE '2024-01-13' + n::INTEGER AS as_of_day, as_of_day + INTERVAL 12 HOUR AS noon
+    FROM range(0, 29, 7) weekly(n)
 ), windows AS (
     SELECT as_of_day, SOLUCION, ESTADO_AGRUPADO, HBS_ESTIMADAS, HBS_RESTANTES,
         if(ESTADO_AGRUPADO = 'CERRADA', INICIO::DATE, greatest(INICIO::DATE, as_of_day)) AS first_day,

@@ -9,7 +9,8 @@ SELECT SOLUCION, ESTADO_AGRUPADO,
         WHEN CENTRO IS NULL THEN 'no_site'
         ELSE 'reported'
     END AS outcome,
-    count(*) AS issue_count, coalesce(sum(HBS_ESTIMADAS), 0) AS register_hours, coalesce(sum(spread), 0) AS reported_hours
+    count(*) AS issue_count, coalesce(sum(HBS_ESTIMADAS), 0) AS register_hours,
+    coalesce(sum(spread), 0) AS reported_hours
 FROM portfolio_issues
 LEFT JOIN (SELECT CLAVE, sum(HBS_ESTIMADAS_PRORR) AS spread FROM effort_slices WHERE CENTRO IS NOT NULL GROUP BY ALL)
     USING (CLAVE)

@@ -10,7 +10,9 @@ WITH notes AS (
     FROM read_report
 ), newest AS (
     SELECT *, count(*) OVER (PARTITION BY CLAVE) AS n FROM notes
-    QUALIFY row_number() OVER (PARTITION BY CLAVE ORDER BY reviewed_at DESC NULLS LAST, workbook_id DESC, row_no DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY CLAVE ORDER BY reviewed_at DESC NULLS LAST, workbook_id DESC, row_no DESC
+    ) = 1
 )
 SELECT CLAVE, SOLUCION, HBS_RESTANTES, coalesce(n, 0) AS note_count, reviewed_at,
     if(regexp_full_match(HORAS, '-?\d+(\.\d+)?'), TRY_CAST(HORAS AS DOUBLE), NULL) AS revised_hours, REVISOR, NOTA

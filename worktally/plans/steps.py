@@ -9,7 +9,18 @@ from pyspark.sql import types as T
 
 from worktally.config import BLOCKED, DEFAULT_SETTINGS, STATES, Settings
 from worktally.functions import issue, parsing
-from worktally.operators import blockers, columns, comments, crosstab, effort, issues, keyed, phases, register, relations
+from worktally.operators import (
+    blockers,
+    columns,
+    comments,
+    crosstab,
+    effort,
+    issues,
+    keyed,
+    phases,
+    register,
+    relations,
+)
 from worktally.schemas import FIELD_COLUMNS
 from worktally.scratch import stage
 from worktally.sources.export import Export

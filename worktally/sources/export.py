@@ -18,8 +18,6 @@ class Export:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        if not folder:
-            raise ValueError("The input folder is required")
         self.spark = prepare(spark)
         self.folder = Location(spark, folder)
 

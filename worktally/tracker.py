@@ -8,15 +8,17 @@ from worktally.config import DEFAULT_SETTINGS, Settings
 from worktally.operators import issues, versions
 from worktally.operators.comments import comment_log
 from worktally.sources.export import Export
+from worktally.sources.prepared import open_prepared
 
 
 class Tracker:
-    """Lazy, typed tables over one export. Each input is listed once, so all views show the same snapshot."""
+    """Lazy, typed tables over an export, raw or prepared. Each input is listed once, so all show one snapshot."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
         if not isinstance(settings, Settings):
             raise ValueError("Settings are required")
-        self.export = Export(spark, folder)
+        self._prepared = open_prepared(spark, folder, settings.vocabulary)
+        self.export = Export(spark, self._prepared.source if self._prepared else folder)
         self.settings = settings
 
     @cached_property
@@ -42,11 +44,13 @@ class Tracker:
     @cached_property
     def issues(self) -> DataFrame:
         """One cleaned row per issue, of any project."""
-        return issues.current_issues(self.cleaned_rows)
+        return self._prepared.issues if self._prepared else issues.current_issues(self.cleaned_rows)
 
     @cached_property
     def portfolio(self) -> DataFrame:
         """One cleaned row per issue of the portfolio. Other projects are dropped before the shuffle."""
+        if self._prepared:
+            return self.in_portfolio(self._prepared.issues)
         return issues.current_issues(self.in_portfolio(self.cleaned_rows))
 
     @cached_property
