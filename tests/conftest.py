@@ -43,6 +43,11 @@ def sample(samples) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tiny(samples) -> str:
+    return str(samples / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def messy(tmp_path_factory) -> str:
     """A small generated export in which nulls, repeats, ties, cycles and broken text are the rule."""

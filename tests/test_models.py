@@ -128,7 +128,7 @@ def test_every_messy_task_gets_a_usable_prediction(spark, messy):
     assert set(phases) <= {"APS", "RP", "IMP", "PN3"}
 
 
-@pytest.mark.parametrize("source", ["sample", "messy", "empty"])
+@pytest.mark.parametrize("source", ["sample", "tiny", "messy", "empty"])
 def test_sites_are_nearest_to_the_mean_of_their_own_cluster(spark, request, source, output):
     folder = request.getfixturevalue(source)
     hours = {(project, site): np.array(cells) for _, project, site, *cells in rows(defined("phase_matrix", folder))}
@@ -195,7 +195,7 @@ def test_topics_of_the_sample_follow_the_services_that_they_were_not_shown(spark
     assert agreeing >= 0.75 * sum(map(len, by_topic.values()))
 
 
-@pytest.mark.parametrize("source", ["messy", "empty"])
+@pytest.mark.parametrize("source", ["tiny", "messy", "empty"])
 def test_topics_account_for_every_blocker_of_odd_input(spark, request, source):
     folder = request.getfixturevalue(source)
     counts = rows(models.blocker_comment_topics(spark, folder), "blocker_count")

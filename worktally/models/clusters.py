@@ -1,17 +1,19 @@
 """Clustering the rollouts at sites by where their hours stand across phases and states."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worktally.models.training import k_means
 from worktally.operators.crosstab import row_total
 from worktally.operators.effort import SITE
+from worktally.session import in_parallel
 
-MAX_ITERATIONS = 50
-SEED = 7
+# K-means ends in a local optimum, so the best of a few starts is taken.
+RESTARTS = 4
 
 
 def site_profiles(matrix: DataFrame, cells: Sequence[str]) -> DataFrame:
@@ -28,8 +30,9 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
         centres = sorted(different)[:clusters]
     else:
         vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-        model = KMeans(k=clusters, maxIter=MAX_ITERATIONS, seed=SEED).fit(vectors)
-        centres = _fill_empty(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters)
+        attempts = [partial(k_means(clusters, seed).fit, vectors) for seed in range(RESTARTS)]
+        best = min(in_parallel(profiles.sparkSession, attempts), key=lambda model: model.summary.trainingCost)
+        centres = _fill_empty(profiles, [centre.tolist() for centre in best.clusterCenters()], clusters)
     return profiles.withColumn("cluster_id", _nearest(centres)["place"])
 
 
