@@ -63,10 +63,11 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
         if name in tables or not dataset.exists():
             dataset.mkdir(parents=True, exist_ok=True)
             number = len(list(dataset.iterdir()))
-            file = dataset / f"part-{number:03d}.parquet"
+            file = dataset / "_draft"
             pq.write_table(pa.Table.from_pylist(tables.get(name, defaults.get(name, [])), pa.schema(columns)), file)
-            # Streams take files in order of modification time.
+            # Streams take files in order of modification time, and must never see one half written.
             os.utime(file, (file.stat().st_atime, file.stat().st_mtime + number))
+            file.rename(dataset / f"part-{number:03d}.parquet")
     return str(folder)
 
 

@@ -113,7 +113,7 @@ def test_without_training_rows_there_are_rows_but_no_predictions(spark, export,
     assert (key, prediction) == ("A-1", None)
 
 
-@pytest.mark.parametrize(("job", "expected"), zip(PREDICTORS, [2.0, 1.0, "IMP"]))
+@pytest.mark.parametrize(("job", "expected"), list(zip(PREDICTORS, [2.0, 1.0, "IMP"])))
 def test_a_single_training_row_is_enough(spark, export, job, expected):
     past = issue("A-1", CLOSED, "N", "X-IMP", end="2023-02-01", estimate=7200, summary="")
     past |= {"created": "2023-01-01", "resolved": "2023-03-01"}

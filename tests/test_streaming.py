@@ -1,5 +1,7 @@
 """Streaming jobs give the batch answer for input that comes in pieces, shuffled and repeated, across a restart."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -71,6 +73,26 @@ def test_page_ingest_keeps_the_newest_row_of_each_issue(spark, export, output):
     )
 
 
+def test_a_running_job_takes_up_new_files_until_it_is_stopped(spark, export, output):
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not any(Path(output).glob(f"*/issues/{number:010d}-*/_COMMITTED")):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    folder = export(issue_updates=[update(1, "2024-01-20", issue("A-1"))])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(issues.stream_issue_upsert, spark, folder, output=output, pace=Pace(every="1 second"))
+        try:
+            wait_for_batch(1)
+            export(issue_updates=[update(2, "2024-01-21", issue("A-2"))])
+            wait_for_batch(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows(running.result(), "CLAVE") == [("A-1",), ("A-2",)]
+
+
 def test_a_late_comment_joins_two_sessions(spark, export, output):
     def sessions() -> list[tuple]:
         return rows(comments.stream_comment_sessions(spark, folder, output=output).drop("CLAVE"))

@@ -10,7 +10,7 @@ from worktally.functions.issue import in_state
 from worktally.functions.measures import calendar_days, month_label, total
 from worktally.operators.blockers import dependencies
 from worktally.operators.effort import effort_slices
-from worktally.operators.keyed import referenced
+from worktally.operators.keyed import named_in
 
 # A forecast below this is negative or rounding noise, and is reported as 0.
 NEGLIGIBLE_HOURS = 1e-6
@@ -54,7 +54,7 @@ def survival_curves(issues: DataFrame, today: date) -> DataFrame:
     closed = in_state(CLOSED)
     observed_until = F.when(closed, F.to_date("RESOLUCION")).otherwise(F.lit(today))
     by_age = (
-        referenced(issues, dependencies(issues), "CLAVE_BLOQUEO")
+        named_in(issues, dependencies(issues), "CLAVE_BLOQUEO")
         .withColumn("age_days", calendar_days(F.col("CREACION"), observed_until))
         .where(F.col("age_days") >= 0)
         .groupBy("TIPO_SERVICIO", "age_days")

@@ -9,7 +9,7 @@ from worktally.config import BLOCKED
 from worktally.functions.measures import age_in_days
 from worktally.operators.comments import COMMENT_COLUMNS, recent_comments
 from worktally.operators.issues import issues_in_state
-from worktally.operators.keyed import distinct_keys, lookup, referenced
+from worktally.operators.keyed import distinct_keys, lookup, named_in
 
 # The columns of the blocker report, in report order.
 BLOCKER_COLUMNS = (
@@ -65,7 +65,7 @@ def blocked_pairs(portfolio: DataFrame, issues: DataFrame) -> DataFrame:
 
 def lookup_blockers(portfolio: DataFrame, issues: DataFrame) -> DataFrame:
     """The issues, of any project and state, that a blocked portfolio issue depends on."""
-    return referenced(issues, dependencies(issues_in_state(portfolio, BLOCKED)), "CLAVE_BLOQUEO")
+    return named_in(issues, dependencies(issues_in_state(portfolio, BLOCKED)), "CLAVE_BLOQUEO")
 
 
 def blocker_loads(portfolio: DataFrame, issues: DataFrame) -> DataFrame:

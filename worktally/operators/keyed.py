@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every task before the shuffle, so a hot key sends on a few rows per task.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a hot key sends on few rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= limit)
@@ -25,12 +25,12 @@ def distinct_keys(rows: DataFrame, column: str, name: str = "CLAVE") -> DataFram
     return rows.select(F.col(column).alias(name)).dropna().distinct()
 
 
-def referenced(issues: DataFrame, references: DataFrame, column: str) -> DataFrame:
-    """The issues whose key occurs in this column of ``references``, however often.
+def named_in(issues: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The issues whose key occurs in this column of ``rows``, however often.
 
     This is not written as a semi-join, which Spark would move ahead of :func:`latest` and its limit per task.
     """
-    return issues.join(distinct_keys(references, column), "CLAVE")
+    return issues.join(distinct_keys(rows, column), "CLAVE")
 
 
 def lookup(many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -15,6 +15,7 @@ from worktally.operators.versions import standing_versions
 from worktally.scratch import output_folder, stage, staging_scope
 from worktally.session import in_parallel
 from worktally.sources.publish import publish_table
+from worktally.sources.stored import pin_parameters
 from worktally.tracker import Tracker
 
 OUTLOOK_SCHEMA = "SOLUCION string, MES string, remaining_hours double, blocked_hours double, estimated_hours double"
@@ -54,12 +55,14 @@ def effort_backfill(
 ) -> DataFrame:
     """Rebuild the monthly outlook as it stood on past days, by default weekly since the export, to show its drift.
 
-    Each day is looked at at the time of day of ``settings.as_of``, and is stored as its own partition of the table
+    Each day is taken at the same time of day as ``settings.as_of``, and stored as its own partition of the table
     ``effort_outlook``. Days that are stored already are kept unless they are named in ``redo``, so a run that
     stopped continues with the unfinished ones.
     """
     tracker = Tracker(spark, folder, settings)
     table = Location(spark, output_folder(spark, output)) / "effort_outlook"
+    time_of_day = settings.as_of - datetime.combine(settings.today, time.min, UTC)
+    pin_parameters(table, category=settings.category, time_of_day=time_of_day, vocabulary=settings.vocabulary)
     partitions = {day: f"as_of_day={day}" for day in sorted({*(days or _weekly_days(settings)), *redo})}
     pending = [day for day, name in partitions.items() if day in redo or not (table / name).exists()]
 
@@ -67,7 +70,6 @@ def effort_backfill(
         publish_table(history.effort_outlook(standing, day), table.path, partitions[day])
 
     if pending:
-        time_of_day = settings.as_of - datetime.combine(settings.today, time.min, UTC)
         updates = tracker.in_portfolio(tracker.updates)
         versions = standing_versions(tracker.portfolio, updates, EFFORT_INPUTS, pending[0], pending[-1], time_of_day)
         with staging_scope():

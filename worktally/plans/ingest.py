@@ -25,8 +25,8 @@ def prepare_export(
     This pays off when several jobs are run on the same export. Returns the number of issues in each state.
     """
     tracker = Tracker(spark, folder, settings)
-    cleaned = Prepared(tracker.export.folder.absolute_path, tracker.issues)
-    prepared = Tracker(spark, cleaned.write(output_folder(spark, output), "prepared", settings.vocabulary), settings)
+    cleaned = Prepared(tracker.export.folder.absolute_path, repr(settings.vocabulary), tracker.issues)
+    prepared = Tracker(spark, cleaned.write(output_folder(spark, output), "prepared"), settings)
     return prepared.issues.groupBy("ESTADO_AGRUPADO").agg(F.count("*").alias("issue_count"))
 
 

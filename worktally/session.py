@@ -41,6 +41,8 @@ PREFERRED_CONF = {
 OWN_SESSION_CONF = {
     # Recording the Python call site of every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each graph pass and micro-batch repeats the plans of the one before, and together they outgrow the default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 MAX_PARALLEL_ACTIONS = 8

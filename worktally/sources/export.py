@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from worktally.files import Location
 from worktally.schemas import TABLES
 from worktally.session import prepare
+from worktally.sources.prepared import open_prepared
 
 MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
 
@@ -14,12 +15,13 @@ class Export:
     """A folder with one Parquet file or dataset per table, named ``<table>.parquet``.
 
     A table may instead be JSON lines of the same shape, named ``<table>.json``. Schemas are declared, never
-    inferred, so opening a table reads no data.
+    inferred, so opening a table reads no data. The folder of a prepared export stands for that of its source.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
-        self.folder = Location(spark, folder)
+        self.prepared = open_prepared(spark, folder)
+        self.folder = Location(spark, self.prepared.source if self.prepared else folder)
 
     def table(self, name: str) -> DataFrame:
         """The files that the table has now; those added later are not seen."""

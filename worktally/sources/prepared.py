@@ -19,27 +19,33 @@ MANIFEST = "_PREPARED"
 
 @dataclass(frozen=True)
 class Prepared:
-    """The cleaned ``issues`` of the export in the folder ``source``."""
+    """The ``issues`` of the export in the folder ``source``, and a description of the vocabulary they were read in."""
 
     source: str
+    vocabulary: str
     issues: DataFrame
 
-    def write(self, output: str, name: str, vocabulary: Vocabulary) -> str:
+    def issues_in(self, vocabulary: Vocabulary) -> DataFrame:
+        """The issues, provided that they were cleaned with this vocabulary."""
+        if self.vocabulary != repr(vocabulary):
+            raise ValueError(f"The export was prepared with another vocabulary: {self.vocabulary}")
+        return self.issues
+
+    def write(self, output: str, name: str) -> str:
         """Create or replace the prepared export ``name`` in ``output``, and return its folder."""
         spark = self.issues.sparkSession
         draft = new_draft(spark, output, name)
         self.issues.write.partitionBy("ESTADO_AGRUPADO").parquet(draft.path)
-        manifest = {"source": self.source, "vocabulary": repr(vocabulary), "schema": self.issues.schema.jsonValue()}
+        manifest = {"source": self.source, "vocabulary": self.vocabulary, "schema": self.issues.schema.jsonValue()}
         (Location(spark, draft.path) / MANIFEST).create_text(json.dumps(manifest))
         return draft.publish()
 
 
-def open_prepared(spark: SparkSession, folder: str, vocabulary: Vocabulary) -> Prepared | None:
+def open_prepared(spark: SparkSession, folder: str) -> Prepared | None:
     """The prepared export in ``folder``, or None if that is not one."""
-    location = Location(spark, folder) / MANIFEST
-    if not location.exists():
+    location = Location(spark, folder)
+    if not (location / MANIFEST).exists():
         return None
-    manifest = json.loads(location.read_text())
-    if manifest["vocabulary"] != repr(vocabulary):
-        raise ValueError(f"{folder} was prepared with another vocabulary: {manifest['vocabulary']}")
-    return Prepared(manifest["source"], spark.read.schema(T.StructType.fromJson(manifest["schema"])).parquet(folder))
+    manifest = json.loads((location / MANIFEST).read_text())
+    issues = spark.read.schema(T.StructType.fromJson(manifest["schema"])).parquet(location.path)
+    return Prepared(manifest["source"], manifest["vocabulary"], issues)

@@ -5,6 +5,7 @@ have seen in the state store; those that keep a log anyway look them up there.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +36,12 @@ def stream_last_comment(
         .groupBy("CLAVE")
         .agg(F.count("*").alias("comment_count"), *(newest[old].alias(new) for old, new in LAST_COMMENT_NAMES.items()))
     )
-    rejected = unreadable(job.comments()).dropDuplicates(["comment_id"])
+    rejected = unreadable(job.comments())
+    quarantine = job.table("unreadable_comments", rejected.schema)
     last_comments = job.table("last_comments", threads.schema, ["CLAVE"])
 
     job.consume("threads", threads, last_comments.commit, mode="update")
-    job.consume("rejected", rejected, job.table("unreadable_comments", rejected.schema).commit)
+    job.consume("rejected", rejected, partial(quarantine.append_new, identity="comment_id"))
     job.run()
     return last_comments.read()
 

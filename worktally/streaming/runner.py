@@ -61,7 +61,7 @@ class StreamJob:
         return StoredTable(self.home / name, T.StructType.fromDDL(schema) if isinstance(schema, str) else schema, key)
 
     def consume(
-        self, name: str, stream: DataFrame, handle: Callable[[int, DataFrame], None], mode: str = "append"
+        self, name: str, stream: DataFrame, handle: Callable[[int, DataFrame], object], mode: str = "append"
     ) -> None:
         """Have :meth:`run` pass each micro-batch of ``stream`` to ``handle``, with its number counted from 1."""
 

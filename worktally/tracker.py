@@ -8,7 +8,6 @@ from worktally.config import DEFAULT_SETTINGS, Settings
 from worktally.operators import issues, versions
 from worktally.operators.comments import comment_log
 from worktally.sources.export import Export
-from worktally.sources.prepared import open_prepared
 
 
 class Tracker:
@@ -17,8 +16,7 @@ class Tracker:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
         if not isinstance(settings, Settings):
             raise ValueError("Settings are required")
-        self._prepared = open_prepared(spark, folder, settings.vocabulary)
-        self.export = Export(spark, self._prepared.source if self._prepared else folder)
+        self.export = Export(spark, folder)
         self.settings = settings
 
     @cached_property
@@ -44,13 +42,15 @@ class Tracker:
     @cached_property
     def issues(self) -> DataFrame:
         """One cleaned row per issue, of any project."""
-        return self._prepared.issues if self._prepared else issues.current_issues(self.cleaned_rows)
+        if self.export.prepared:
+            return self.export.prepared.issues_in(self.settings.vocabulary)
+        return issues.current_issues(self.cleaned_rows)
 
     @cached_property
     def portfolio(self) -> DataFrame:
         """One cleaned row per issue of the portfolio. Other projects are dropped before the shuffle."""
-        if self._prepared:
-            return self.in_portfolio(self._prepared.issues)
+        if self.export.prepared:
+            return self.in_portfolio(self.issues)
         return issues.current_issues(self.in_portfolio(self.cleaned_rows))
 
     @cached_property
