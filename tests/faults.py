@@ -12,13 +12,15 @@ class SimulatedStop(Exception):
 
 
 @contextmanager
-def stop_before_commit(table: str, batch: int) -> Iterator[None]:
-    """Fail once this batch of a stored table is written but not yet committed, which is the worst moment."""
-    create_text = Location.create_text
+def stop_before_commit(*tables: str, batch: int) -> Iterator[None]:
+    """Fail once per stored table when this batch of it is written but not yet committed, the worst moment."""
+    create_text, armed = Location.create_text, set(tables)
 
     def create_or_stop(location: Location, text: str) -> None:
-        if f"/{table}/{batch:010d}-" in location.path:
-            raise SimulatedStop
+        for table in tables:
+            if table in armed and f"/{table}/{batch:010d}-" in location.path:
+                armed.remove(table)
+                raise SimulatedStop
         create_text(location, text)
 
     with patch.object(Location, "create_text", create_or_stop):

@@ -1,13 +1,16 @@
 """The graph algorithms against plain searches, on random graphs and on shapes that are deep or lopsided."""
 
 import random
+import threading
 from collections import defaultdict
 from unittest.mock import patch
 
 import pytest
 
+from tests.ahead import run_ahead
 from tests.checks import rows
 from worktally.operators import graph
+from worktally.scratch import stage
 
 
 def chain(prefix: str, length: int) -> set[tuple[str, str]]:
@@ -35,19 +38,6 @@ def deep() -> set[tuple[str, str]]:
     return chain("c", 200) | ring("o", 150) | ladder
 
 
-@pytest.fixture(params=[tangle, deep])
-def edges(request) -> set[tuple[str, str]]:
-    return request.param()
-
-
-@pytest.fixture
-def table(spark, edges):
-    """The edges as a table. No algorithm may take anything like one pass per step of the deepest chain."""
-    with patch.object(graph, "stage", wraps=graph.stage) as stage:
-        yield spark.createDataFrame(sorted(edges), "src string, dst string").coalesce(1)
-    assert stage.call_count < 30
-
-
 def distances(edges: set[tuple[str, str]]) -> dict[str, dict[str, int]]:
     """From each node, the hops to everything that it reaches in one or more steps."""
     successors = defaultdict(set)
@@ -67,32 +57,32 @@ def paths(edges: set[tuple[str, str]]) -> list[tuple[str, str, int]]:
     return sorted((a, b, hops) for a, reached in distances(edges).items() for b, hops in reached.items() if a != b)
 
 
-def test_shortest_paths(table, edges):
-    assert rows(graph.shortest_paths(table)) == paths(edges)
+def shortest_paths(table, edges):
+    return rows(graph.shortest_paths(table)), paths(edges)
 
 
-def test_shortest_paths_from_some_sources(spark, table, edges):
+def shortest_paths_from_some_sources(table, edges):
     sources = {"c000", "c150", "o007", "la000", "s1", "q0-000", "r1", "r2", "absent"}
-    found = graph.shortest_paths(table, spark.createDataFrame([(node,) for node in sources], "src string"))
-    assert rows(found) == [path for path in paths(edges) if path[0] in sources]
+    chosen = table.sparkSession.createDataFrame([(node,) for node in sources], "src string")
+    return rows(graph.shortest_paths(table, chosen)), [path for path in paths(edges) if path[0] in sources]
 
 
-def test_connected_components(table, edges):
+def connected_components(table, edges):
     ties = {tie for a, b in edges if a != b for tie in ((a, b), (b, a))}
     expected = sorted((node, min(reached)) for node, reached in distances(ties).items())
-    assert rows(graph.connected_components(table)) == expected
+    return rows(graph.connected_components(table)), expected
 
 
-def test_cyclic_groups(table, edges):
+def cyclic_groups(table, edges):
     reach = distances(edges)
     expected = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach} - {frozenset()}
     groups = defaultdict(list)
     for node, group in rows(graph.cyclic_groups(table)):
         groups[group].append(node)
-    assert sorted(groups.values()) == sorted(map(sorted, expected))
+    return sorted(groups.values()), sorted(map(sorted, expected))
 
 
-def test_longest_chains(spark, table, edges):
+def longest_chains(table, edges):
     rng, reach = random.Random(1), distances(edges)
     rules = [(src, dst, 1, rng.randint(-5, 20)) for src, dst in sorted(edges)]
     rules += [(node, None, 0, rng.randint(-5, 20)) for node in sorted(reach) if not reach[node] or rng.random() < 0.2]
@@ -102,5 +92,33 @@ def test_longest_chains(spark, table, edges):
         bounds = [(values[blocker][0] + a, values[blocker][1] + b) for name, blocker, a, b in rules if name == node]
         values[node] = tuple(map(max, zip(*bounds)))
 
-    solved = graph.longest_chains(spark.createDataFrame(rules, "node string, blocker string, a int, b int"), ["a", "b"])
-    assert rows(solved) == [(node, *values[node]) for node in sorted(solvable)]
+    rule_table = table.sparkSession.createDataFrame(rules, "node string, blocker string, a int, b int")
+    return rows(graph.longest_chains(rule_table, ["a", "b"])), [(node, *values[node]) for node in sorted(solvable)]
+
+
+@pytest.fixture(scope="module")
+def outcome_of(request, spark):
+    """What an algorithm finds in a graph, what a plain search finds, and how many passes the algorithm took."""
+    current = threading.local()
+
+    def counted_stage(table):
+        current.passes += 1
+        return stage(table)
+
+    def run(algorithm, shape):
+        current.passes, edges = 0, shape()
+        found, expected = algorithm(spark.createDataFrame(sorted(edges), "src string, dst string").coalesce(1), edges)
+        return found, expected, current.passes
+
+    with patch.object(graph, "stage", counted_stage):
+        yield from run_ahead(request, run)
+
+
+@pytest.mark.parametrize("shape", [tangle, deep])
+@pytest.mark.parametrize(
+    "algorithm", [shortest_paths, shortest_paths_from_some_sources, connected_components, cyclic_groups, longest_chains]
+)
+def test_an_algorithm_is_exact_and_takes_far_fewer_passes_than_a_chain_has_links(outcome_of, algorithm, shape):
+    found, expected, passes = outcome_of(algorithm=algorithm, shape=shape)
+    assert found == expected
+    assert passes < 30

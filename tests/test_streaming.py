@@ -1,15 +1,18 @@
 """Streaming jobs give the batch answer for input that comes in pieces, shuffled and repeated, across a restart."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from tests import payloads
+from tests.ahead import run_ahead
 from tests.checks import assert_as_defined, defined, in_order, rows
-from tests.exports import BLOCKED, OPEN, at, comment, issue, ranked, update
+from tests.exports import BLOCKED, OPEN, at, comment, issue, ranked, update, write_export
 from tests.faults import stop_before_commit
 from tests.messy import messy_tables
 from worktally.catalog import jobs
@@ -21,6 +24,7 @@ STREAMED = ("issue_updates", "issue_comments", "issue_pages")
 
 # The table that each job commits last in a batch.
 LAST_TABLE = {
+    "stream_page_ingest": "issues",
     "stream_issue_upsert": "issues",
     "stream_phase_matrix": "totals",
     "stream_blocker_report": "report",
@@ -33,44 +37,49 @@ LAST_TABLE = {
 }
 
 
-def run_in_pieces(spark, export, output: str, name: str, last_table: str):
+@pytest.fixture(scope="module")
+def run_in_pieces(request, spark, tmp_path_factory):
     """Deliver two thirds of the rows, stop the job within its second batch, deliver the rest and start it again."""
-    tables = messy_tables(seed=3)
+    root, tables = tmp_path_factory.mktemp("pieces"), messy_tables(seed=3)
     pieces = [{table: tables[table][start::3] for table in STREAMED} for start in range(3)]
-    folder = export(**(tables | pieces[0]))
-    export(**pieces[1])
-    with stop_before_commit(last_table, batch=2), pytest.raises(StreamingQueryException, match="SimulatedStop"):
-        jobs()[name](spark, folder, output=output, pace=FILE_BY_FILE)
+
+    def run(name: str) -> tuple[str, str, DataFrame]:
+        folder, output = write_export(root / name, **(tables | pieces[0])), str(root / "output")
+        write_export(root / name, **pieces[1])
+        with pytest.raises(StreamingQueryException, match="SimulatedStop"):
+            jobs()[name](spark, folder, output=output, pace=FILE_BY_FILE)
+        write_export(root / name, **pieces[2])
+        return folder, output, jobs()[name](spark, folder, output=output, pace=FILE_BY_FILE)
+
+    with stop_before_commit(*(f"{name}/{table}" for name, table in LAST_TABLE.items()), batch=2):
+        yield from run_ahead(request, run)
     assert spark.streams.active == []
-    export(**pieces[2])
-    return folder, jobs()[name](spark, folder, output=output, pace=FILE_BY_FILE)
 
 
 def committed(spark, *table: str):
     return spark.read.parquet(*(str(marker.parent) for marker in Path(*table).glob("*/_COMMITTED")))
 
 
+def assert_pages_ingested(result: DataFrame, bad_pages: DataFrame, folder: str) -> None:
+    versions = payloads.flat_table(folder, every_response=True)
+    newest = {key: (key, response_id, place, *texts) for response_id, place, key, *texts in versions}
+    failed = [row for row in payloads.table(folder, "issue_pages") if payloads.listed(row, "issues") is None]
+    assert rows(result) == in_order(newest.values())
+    assert rows(bad_pages, "response_id") == sorted((row["response_id"],) for row in failed)
+
+
 @pytest.mark.parametrize("name", LAST_TABLE)
-def test_batches_and_restarts_change_nothing(spark, export, output, name):
-    folder, result = run_in_pieces(spark, export, output, name, LAST_TABLE[name])
+def test_batches_and_restarts_change_nothing(spark, run_in_pieces, name):
+    folder, output, result = run_in_pieces(name=name)
 
-    assert_as_defined(name, result, folder)
+    if name == "stream_page_ingest":
+        assert_pages_ingested(result, committed(spark, output, name, "bad_pages"), folder)
+    else:
+        assert_as_defined(name, result, folder)
     if name in ("stream_last_comment", "stream_blocker_comments"):
         delivered = rows(defined("delivered_comments", folder), "comment_id", "FECHA_COMENTARIO")
         set_aside = committed(spark, output, name, "unreadable_comments")
-        assert rows(set_aside, "comment_id") == sorted({(number,) for number, time in delivered if time is None})
-
-
-def test_page_ingest_keeps_the_newest_row_of_each_issue(spark, export, output):
-    folder, result = run_in_pieces(spark, export, output, "stream_page_ingest", "issues")
-
-    versions = payloads.flat_table(folder, every_response=True)
-    newest = {key: (key, response_id, place, *texts) for response_id, place, key, *texts in versions}
-    failed = [row for row in payloads.table(folder, "issue_pages") if payloads.listed(row, "issues") is None]
-    assert rows(result) == in_order(newest.values())
-    assert rows(committed(spark, output, "stream_page_ingest", "bad_pages"), "response_id") == sorted(
-        (row["response_id"],) for row in failed
-    )
+        assert rows(set_aside, "comment_id") == sorted({(number,) for number, written in delivered if written is None})
 
 
 def test_a_running_job_takes_up_new_files_until_it_is_stopped(spark, export, output):
@@ -93,6 +102,16 @@ def test_a_running_job_takes_up_new_files_until_it_is_stopped(spark, export, out
     assert rows(running.result(), "CLAVE") == [("A-1",), ("A-2",)]
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, export, output):
+    folder = export(issue_updates=[update(1, "2024-01-20", issue("A-1"))])
+    issues.stream_issue_upsert(spark, folder, output=output)
+
+    export(issue_updates=[update(2, "2024-01-14", issue("A-2"))])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(max(Path(folder, "issue_updates.parquet").iterdir()), (a_year_ago, a_year_ago))
+    assert rows(issues.stream_issue_upsert(spark, folder, output=output), "CLAVE") == [("A-1",), ("A-2",)]
+
+
 def test_a_late_comment_joins_two_sessions(spark, export, output):
     def sessions() -> list[tuple]:
         return rows(comments.stream_comment_sessions(spark, folder, output=output).drop("CLAVE"))
@@ -119,13 +138,13 @@ def test_follow_ups_count_both_ends_of_the_period_whichever_side_comes_first(spa
     times = ["2024-01-19T23:59:59.999", "2024-01-20T00:00:00", "2024-01-22T00:00:00", "2024-01-22T00:00:00.001"]
     folder = export(
         issue_updates=[update(1, "2024-01-20", issue("A-1", BLOCKED))],
-        issue_comments=[comment(n, "A-2", time) for n, time in enumerate(times)],
+        issue_comments=[comment(n, "A-2", text) for n, text in enumerate(times)],
     )
     assert rows(comments.stream_block_followups(spark, folder, output=output), "followup_count") == [(0,)]
 
     export(
         issue_updates=[update(2, "2024-01-20", issue("A-2", BLOCKED))],
-        issue_comments=[comment(10 + n, "A-1", time) for n, time in enumerate(times[2:])],
+        issue_comments=[comment(10 + n, "A-1", text) for n, text in enumerate(times[2:])],
     )
     followups = comments.stream_block_followups(spark, folder, output=output)
     assert rows(followups, "CLAVE", "followup_count", "first_followup_at") == [

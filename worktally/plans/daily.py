@@ -29,6 +29,11 @@ BLOCKERS_TAB = "BLOQUEOS"
 EFFORT_TAB = "HBS"
 COMMENTS_TAB = "COMENTARIOS_BLOQUEO"
 
+# The names of the tables in the quarantine folder.
+BAD_PAGES = "BAD_PAGES"
+BAD_COMMENT_CALLS = "BAD_COMMENT_CALLS"
+UNREADABLE_COMMENTS = "UNREADABLE_COMMENTS"
+
 
 class IncompleteExportError(RuntimeError):
     """Some pages of a search never arrived, so reports would lack issues."""
@@ -63,38 +68,18 @@ def daily_reports_from_payloads(
     warning or, with ``fail_on_missing_pages``, an error before any tab is replaced.
     """
     tracker = Tracker(spark, folder, settings)
-    export, output = tracker.export, output_folder(spark, output)
-
-    def quarantine(name: str, rows: DataFrame) -> tuple[str, int]:
-        if count := publish_table(rows, f"{output}/quarantine", name).count():
-            logger.warning("Set %d rows aside in %s", count, name)
-        return name, count
-
+    output = output_folder(spark, output)
+    quarantine = f"{output}/quarantine"
     with staging_scope():
-        pages, threads, field_ids = in_parallel(
-            spark,
-            [
-                partial(stage, responses.parse_pages(export.table("issue_pages"))),
-                partial(stage, responses.parse_comment_responses(export.table("comment_payloads"))),
-                partial(fields.known_report_fields, export.table("field_catalog")),
-            ],
-        )
-        flat = fields.issues_to_table(responses.raw_issues(responses.current_pages(pages)), field_ids)
-        fetched = clean(flat.withColumn("source_pos", F.struct("response_id", "page_pos")), settings.vocabulary)
-        comments = responses.comment_entries(threads)
-        issues, bad_pages, bad_calls, *_ = in_parallel(
+        (issues, bad_pages), (comments, bad_calls) = in_parallel(
             spark,
             [
-                partial(stage, current_issues(fetched)),
-                partial(quarantine, "BAD_PAGES", responses.bad_responses(pages)),
-                partial(quarantine, "BAD_COMMENT_CALLS", responses.bad_responses(threads)),
-                partial(quarantine, "UNREADABLE_COMMENTS", unreadable(comments)),
-                partial(_check_pages, pages, fail_on_missing_pages),
+                partial(_fetched_issues, tracker, quarantine, fail_on_missing_pages),
+                partial(_fetched_comments, tracker, quarantine),
             ],
         )
-        comments = comments.withColumnRenamed("comment_pos", "comment_id")
         sizes = _publish(Workbook(spark, output), report_tabs(tracker.in_portfolio(issues), issues, comments, settings))
-    counts = [*((name, rows) for name, rows, _ in sizes), bad_pages, bad_calls]
+    counts = [*((name, rows) for name, rows, _ in sizes), (BAD_PAGES, bad_pages), (BAD_COMMENT_CALLS, bad_calls)]
     return columns.literal_table(spark, counts, "dataset string, row_count bigint")
 
 
@@ -164,9 +149,32 @@ def _publish(workbook: Workbook, tabs: Sequence[Tab]) -> list[tuple[str, int, in
     return in_parallel(workbook.spark, [partial(measure, tab.name) for tab in tabs])
 
 
-def _check_pages(pages: DataFrame, fail: bool) -> None:
+def _fetched_issues(tracker: Tracker, quarantine: str, fail_on_missing_pages: bool) -> tuple[DataFrame, int]:
+    """The cleaned issues in the search responses, staged, and the number of responses that were set aside."""
+    pages = stage(responses.parse_pages(tracker.export.table("issue_pages")))
+    failed = _set_aside(responses.bad_responses(pages), quarantine, BAD_PAGES)
     if missing := search_completeness(pages).agg(F.sum("missing_pages")).first()[0]:
         message = f"{missing} pages of the searches never arrived, so the reports may lack issues"
-        if fail:
+        if fail_on_missing_pages:
             raise IncompleteExportError(message)
         logger.warning(message)
+
+    field_ids = fields.known_report_fields(tracker.export.table("field_catalog"))
+    flat = fields.issues_to_table(responses.raw_issues(responses.current_pages(pages)), field_ids)
+    fetched = clean(flat.withColumn("source_pos", F.struct("response_id", "page_pos")), tracker.settings.vocabulary)
+    return stage(current_issues(fetched)), failed
+
+
+def _fetched_comments(tracker: Tracker, quarantine: str) -> tuple[DataFrame, int]:
+    """The comment log in the comment responses, staged, and the number of responses that were set aside."""
+    threads = stage(responses.parse_comment_responses(tracker.export.table("comment_payloads")))
+    failed = _set_aside(responses.bad_responses(threads), quarantine, BAD_COMMENT_CALLS)
+    comments = stage(responses.comment_entries(threads))
+    _set_aside(unreadable(comments), quarantine, UNREADABLE_COMMENTS)
+    return comments.withColumnRenamed("comment_pos", "comment_id"), failed
+
+
+def _set_aside(rows: DataFrame, quarantine: str, name: str) -> int:
+    if count := publish_table(rows, quarantine, name).count():
+        logger.warning("Set %d rows aside in %s/%s", count, quarantine, name)
+    return count

@@ -10,6 +10,9 @@ from worktally.sources.prepared import open_prepared
 
 MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
 
+# By default a stream skips a file that turns up over a week after newer ones, such as one restored from a backup.
+MAX_FILE_AGE = "36500d"
+
 
 class Export:
     """A folder with one Parquet file or dataset per table, named ``<table>.parquet``.
@@ -39,9 +42,8 @@ class Export:
         _, file_format = self._find(name)
         # A file source takes a plain path for a folder. As a pattern, the name matches a single file as well.
         pattern = f"{self.folder.path}/{{{name}.{file_format}}}"
-        return self.spark.readStream.load(
-            pattern, file_format, TABLES[name], mode="FAILFAST", maxBytesPerTrigger=max_batch_bytes
-        )
+        reader = self.spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=MAX_FILE_AGE)
+        return reader.load(pattern, file_format, TABLES[name], mode="FAILFAST")
 
     def _find(self, name: str) -> tuple[Location, str]:
         for file_format in ("parquet", "json"):
