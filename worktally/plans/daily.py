@@ -12,6 +12,7 @@ from worktally.config import DEFAULT_SETTINGS, Settings
 from worktally.operators import blockers, columns, effort, fields, phases, register
 from worktally.operators.comments import COMMENT_COLUMNS, unreadable, warn_of_unreadable
 from worktally.operators.issues import clean, current_issues
+from worktally.operators.relations import attach_relations
 from worktally.scratch import output_folder, stage, staging_scope
 from worktally.session import in_parallel
 from worktally.sources import responses, sheets
@@ -49,8 +50,11 @@ def daily_reports(
     tracker = Tracker(spark, folder, settings)
     workbook = Workbook(spark, output_folder(spark, output))
     with staging_scope():
-        issues, _ = in_parallel(spark, [partial(stage, tracker.issues), partial(warn_of_unreadable, tracker.comments)])
-        sizes = _publish(workbook, report_tabs(tracker.in_portfolio(issues), issues, tracker.comments, settings))
+        issues, comments = tracker.issues, tracker.comments
+        tabs, _ = in_parallel(
+            spark, [partial(_report_tabs, tracker, issues, comments), partial(warn_of_unreadable, comments)]
+        )
+        sizes = _publish(workbook, tabs)
     return columns.literal_table(spark, sizes, "tab_name string, row_count bigint, column_count int")
 
 
@@ -78,7 +82,7 @@ def daily_reports_from_payloads(
                 partial(_fetched_comments, tracker, quarantine),
             ],
         )
-        sizes = _publish(Workbook(spark, output), report_tabs(tracker.in_portfolio(issues), issues, comments, settings))
+        sizes = _publish(Workbook(spark, output), _report_tabs(tracker, issues, comments))
     counts = [*((name, rows) for name, rows, _ in sizes), (BAD_PAGES, bad_pages), (BAD_COMMENT_CALLS, bad_calls)]
     return columns.literal_table(spark, counts, "dataset string, row_count bigint")
 
@@ -89,7 +93,7 @@ def write_report(
     """Replace only the register tab of the workbook in ``output``, and return that tab as read back."""
     tracker = Tracker(spark, folder, settings)
     workbook = Workbook(spark, output_folder(spark, output))
-    tab = _register_tab(tracker.portfolio, tracker.comments)
+    tab = _register_tab(register.issue_register(tracker.portfolio, tracker.comments))
     workbook.write(tab)
     return workbook.read(tab.name, tab.header)
 
@@ -117,23 +121,23 @@ def format_for_export(spark: SparkSession, folder: str, settings: Settings = DEF
     return columns.format_for_export(timing)
 
 
-def report_tabs(portfolio: DataFrame, issues: DataFrame, comments: DataFrame, settings: Settings) -> list[Tab]:
-    """The five tabs, from the cleaned issues of the portfolio, those of all projects, and the comment log."""
+def _report_tabs(tracker: Tracker, issues: DataFrame, comments: DataFrame) -> list[Tab]:
+    """The five tabs, from the comment log and from the cleaned issues of all projects, which are computed once."""
+    # The issues have just been shuffled by key, so here the last comments can be joined without moving them again.
+    issues = stage(register.attach_last_comment(issues, comments))
+    portfolio, settings = tracker.in_portfolio(issues), tracker.settings
+    on_blockers = blockers.blocker_comments(portfolio, issues, comments, settings.comment_cutoff)
     return [
-        _register_tab(portfolio, comments),
+        _register_tab(attach_relations(portfolio)),
         Tab(PHASES_TAB, phases.phase_matrix(portfolio, settings.vocabulary.phases), effort.SITE),
         Tab(BLOCKERS_TAB, blockers.blocker_report(portfolio, issues, settings.today), ["CLAVE", "CLAVE_BLOQUEO"]),
         Tab(EFFORT_TAB, effort.monthly_effort(portfolio, settings.today), effort.SITE_MONTH),
-        Tab(
-            COMMENTS_TAB,
-            blockers.blocker_comments(portfolio, issues, comments, settings.comment_cutoff),
-            COMMENT_COLUMNS,
-        ),
+        Tab(COMMENTS_TAB, on_blockers, COMMENT_COLUMNS),
     ]
 
 
-def _register_tab(portfolio: DataFrame, comments: DataFrame) -> Tab:
-    return Tab(REGISTER_TAB, register.issue_register(portfolio, comments), ["source_pos"], register.REGISTER_COLUMNS)
+def _register_tab(rows: DataFrame) -> Tab:
+    return Tab(REGISTER_TAB, rows, ["source_pos"], register.REGISTER_COLUMNS)
 
 
 def _publish(workbook: Workbook, tabs: Sequence[Tab]) -> list[tuple[str, int, int]]:
