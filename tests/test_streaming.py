@@ -51,7 +51,7 @@ def run_in_pieces(request, spark, tmp_path_factory):
         write_export(root / name, **pieces[2])
         return folder, output, jobs()[name](spark, folder, output=output, pace=FILE_BY_FILE)
 
-    with stop_before_commit(*(f"{name}/{table}" for name, table in LAST_TABLE.items()), batch=2):
+    with stop_before_commit(*(f"{root.name}/output/{name}/{table}" for name, table in LAST_TABLE.items()), batch=2):
         yield from run_ahead(request, run)
     assert spark.streams.active == []
 
@@ -86,7 +86,8 @@ def test_a_running_job_takes_up_new_files_until_it_is_stopped(spark, export, out
     def wait_for_batch(number: int) -> None:
         deadline = time.monotonic() + 120
         while not any(Path(output).glob(f"*/issues/{number:010d}-*/_COMMITTED")):
-            assert time.monotonic() < deadline and not running.done()
+            assert not running.done(), running.exception()
+            assert time.monotonic() < deadline
             time.sleep(0.2)
 
     folder = export(issue_updates=[update(1, "2024-01-20", issue("A-1"))])

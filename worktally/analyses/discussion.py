@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from worktally.config import BLOCKED
 from worktally.functions.measures import elapsed_hours, floor_quotient, whole_quotient
-from worktally.operators.comments import comments_for_keys, readable
+from worktally.operators.comments import LAST_COMMENT_NAMES, comments_for_keys, readable
 from worktally.operators.issues import issues_in_state
 from worktally.operators.keyed import lookup
 from worktally.operators.ordered import over_earlier_rows
@@ -15,6 +15,9 @@ from worktally.operators.ordered import over_earlier_rows
 ANY_WORD = r"[A-Za-z0-9_-]+"
 HYPHENATED_WORD = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_]*+-[A-Za-z0-9_-]*"
 
+# Comment ids are collected in ranges of this width, which bounds the size of each set.
+IDS_PER_RANGE = 8_192
+
 
 def unlinked_mentions(portfolio: DataFrame, issues: DataFrame, comments: DataFrame) -> DataFrame:
     """The issues that the comments of a blocked portfolio issue name, as a whole word, but that it has no link to."""
@@ -68,6 +71,41 @@ def first_response_times(issues: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
+def advance_threads(known: DataFrame, delivered: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ``comment_count`` and last comment of each issue, from what was ``known`` and newly ``delivered`` comments.
+
+    ``fresh`` has one row for each of those comments that has not been counted before.
+    """
+    last = ["FECHA_ULTIMO_COMENTARIO", "comment_id", "AUTOR_ULTIMO_COMENTARIO", "ULTIMO_COMENTARIO"]
+    candidates = delivered.withColumnsRenamed(LAST_COMMENT_NAMES).select("CLAVE", *last)
+    return (
+        known.unionByName(candidates, allowMissingColumns=True)
+        .unionByName(fresh.select("CLAVE", F.lit(1).alias("comment_count")), allowMissingColumns=True)
+        .groupBy("CLAVE")
+        .agg(F.sum("comment_count").alias("comment_count"), F.max(F.struct(*last)).alias("last"))
+        .select("CLAVE", "comment_count", "last.*")
+    )
+
+
+def daily_tallies(comments: DataFrame) -> DataFrame:
+    """The distinct comments and their latest time per project, ``day`` and ``id_range``. It also works on a stream."""
+    at = F.col("FECHA_COMENTARIO")
+    id_range = floor_quotient(F.col("comment_id"), IDS_PER_RANGE).alias("id_range")
+    return comments.groupBy("SOLUCION", F.date_trunc("day", at).alias("day"), id_range).agg(
+        F.size(F.collect_set("comment_id")).alias("comment_count"), F.max(at).alias("last_comment_at")
+    )
+
+
+def sliding_activity(tallies: DataFrame, length: timedelta) -> DataFrame:
+    """Add up :func:`daily_tallies` per project over windows of this length, one of which starts every midnight."""
+    return (
+        tallies.groupBy("SOLUCION", F.window("day", f"{length.days} days", "1 day"))
+        .agg(F.sum("comment_count").alias("comment_count"), F.max("last_comment_at").alias("last_comment_at"))
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .drop("window")
+    )
+
+
 def count_followups(events: DataFrame, within: timedelta) -> DataFrame:
     """For each update, the number of comments on its issue from its time until ``within`` later, and the first.
 

@@ -1,11 +1,10 @@
 """Streaming jobs over the comment log.
 
-A comment counts once however often it is delivered. The jobs that are streaming aggregations remember the ids they
-have seen in the state store; those that keep a log anyway look them up there.
+A comment counts once however often it is delivered. A stream's own ``dropDuplicates`` is not used for that, since
+it sends every copy of a row to the same task. The jobs look ids up in a log, or collect them in an aggregation.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +12,19 @@ from pyspark.sql import functions as F
 from worktally.analyses import discussion
 from worktally.config import BLOCKED, DEFAULT_SETTINGS, Settings
 from worktally.operators.blockers import blocker_loads
-from worktally.operators.comments import COMMENT_COLUMNS, LAST_COMMENT_NAMES, readable, unreadable
+from worktally.operators.comments import COMMENT_COLUMNS, readable, unreadable
 from worktally.operators.keyed import distinct_keys, lookup
 from worktally.scratch import stage, staging_scope
 from worktally.sources.stored import not_before, pin_parameters
 from worktally.streaming.runner import Pace, StreamJob
 
+THREAD_SCHEMA = """
+    CLAVE string, comment_count bigint, FECHA_ULTIMO_COMENTARIO timestamp, comment_id bigint,
+    AUTOR_ULTIMO_COMENTARIO string, ULTIMO_COMENTARIO string
+"""
+ACTIVITY_SCHEMA = """
+    SOLUCION string, window_start timestamp, window_end timestamp, comment_count bigint, last_comment_at timestamp
+"""
 SESSION_SCHEMA = "CLAVE string, first_at timestamp, last_at timestamp, comment_count bigint, author_count bigint"
 FOLLOWUP_SCHEMA = """
     update_id bigint, CLAVE string, changed_at timestamp, followup_count bigint, first_followup_at timestamp
@@ -30,20 +36,19 @@ def stream_last_comment(
 ) -> DataFrame:
     """Keep each issue's latest comment and its number of comments current. Unreadable comments are set aside."""
     job = StreamJob("stream_last_comment", spark, folder, DEFAULT_SETTINGS, output, pace)
-    newest = F.max(F.struct("FECHA_COMENTARIO", "comment_id", "AUTOR_COMENTARIO", "COMENTARIO"))
-    threads = (
-        _once_each(readable(job.comments()), *COMMENT_COLUMNS)
-        .groupBy("CLAVE")
-        .agg(F.count("*").alias("comment_count"), *(newest[old].alias(new) for old, new in LAST_COMMENT_NAMES.items()))
-    )
-    rejected = unreadable(job.comments())
-    quarantine = job.table("unreadable_comments", rejected.schema)
-    last_comments = job.table("last_comments", threads.schema, ["CLAVE"])
+    comments = job.comments()
+    rejected = job.table("unreadable_comments", unreadable(comments).schema)
+    counted = job.table("counted_comments", "comment_id bigint, CLAVE string")
+    threads = job.table("last_comments", THREAD_SCHEMA, ["CLAVE"])
+
+    def update(batch: int, rows: DataFrame) -> None:
+        rejected.append_new(batch, unreadable(rows), "comment_id")
+        delivered = readable(rows)
+        fresh = counted.append_new(batch, delivered, "comment_id")
+        threads.commit(batch, discussion.advance_threads(threads.rows_for(delivered), delivered, fresh))
 
-    job.consume("threads", threads, last_comments.commit, mode="update")
-    job.consume("rejected", rejected, partial(quarantine.append_new, identity="comment_id"))
-    job.run()
-    return last_comments.read()
+    job.run(comments, update)
+    return threads.read().drop("comment_id")
 
 
 def stream_blocker_comments(
@@ -72,8 +77,7 @@ def stream_blocker_comments(
             feed.append_new(batch, on_blockers(rows), "comment_id")
 
         feed = job.table("feed", on_blockers(comments).schema)
-        job.consume("comments", comments, append)
-        job.run()
+        job.run(comments, append)
     return feed.read()
 
 
@@ -88,22 +92,17 @@ def stream_comment_activity(
     """Track each portfolio project's comments in a window as long as the look-back that slides day by day."""
     job = StreamJob("stream_comment_activity", spark, folder, settings, output, pace)
     pin_parameters(job.home, look_back_days=settings.look_back_days)
-    activity = (
-        _once_each(readable(job.comments()), "SOLUCION", "FECHA_COMENTARIO")
-        .groupBy("SOLUCION", F.window("FECHA_COMENTARIO", f"{settings.look_back_days} days", "1 day"))
-        .agg(F.count("*").alias("comment_count"), F.max("FECHA_COMENTARIO").alias("last_comment_at"))
-        .select(
-            "SOLUCION",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "comment_count",
-            "last_comment_at",
-        )
-    )
-    windows = job.table("windows", activity.schema, ["SOLUCION", "window_start"])
+    length, day = timedelta(days=settings.look_back_days), F.col("day")
+    tallies = discussion.daily_tallies(readable(job.comments()))
+    days = job.table("days", tallies.schema, ["SOLUCION", "day", "id_range"])
+    windows = job.table("windows", ACTIVITY_SCHEMA, ["SOLUCION", "window_start"])
+
+    def slide(batch: int, changed: DataFrame) -> None:
+        days.commit(batch, changed)
+        activity = discussion.sliding_activity(not_before(days.read(), "day", changed, day - F.lit(length)), length)
+        windows.commit(batch, not_before(activity, "window_end", changed, day))
 
-    job.consume("comments", activity, windows.commit, mode="update")
-    job.run()
+    job.run(tallies, slide, mode="update")
     # All projects are counted, so one that joins the portfolio later brings its history along.
     return job.tracker.in_portfolio(windows.read())
 
@@ -135,8 +134,7 @@ def stream_comment_sessions(
         members = not_before(log.read(), "FECHA_COMENTARIO", spans, F.col("first_at"))
         sessions.commit(batch, discussion.sessions(spans, members, gap), cleared=spans.where("NOT is_new"))
 
-    job.consume("comments", comments, extend)
-    job.run()
+    job.run(comments, extend)
     return sessions.read()
 
 
@@ -171,10 +169,5 @@ def stream_block_followups(
         nearby = discussion.events_around(not_before(events, "at", arrived, at - F.lit(within)), arrived, within)
         followups.commit(batch, discussion.count_followups(nearby, within))
 
-    job.consume("events", arrivals, recount)
-    job.run()
+    job.run(arrivals, recount)
     return followups.read()
-
-
-def _once_each(comments: DataFrame, *columns: str) -> DataFrame:
-    return comments.select("comment_id", *columns).dropDuplicates(["comment_id"])

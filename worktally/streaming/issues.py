@@ -41,8 +41,7 @@ def stream_page_ingest(
         bad_pages.commit(batch, responses.bad_responses(parsed))
         issues.merge(batch, stage(flat_issues(parsed)), ["response_id", "page_pos"])
 
-    job.consume("pages", pages, ingest)
-    job.run()
+    job.run(pages, ingest)
     return issues.read()
 
 
@@ -62,8 +61,7 @@ def stream_issue_upsert(
     def upsert(batch: int, updates: DataFrame) -> None:
         issues.merge(batch, updates, VERSION_ORDER)
 
-    job.consume("updates", job.updates().select(*issues.schema.names), upsert)
-    job.run()
+    job.run(job.updates().select(*issues.schema.names), upsert)
     return surviving(issues.read()).select(*CLEAN_COLUMNS, "update_id")
 
 
@@ -93,8 +91,7 @@ def stream_phase_matrix(
         change = stage(phases.matrix_totals(surviving(issues.changes_since(batch - 1)), phase_names, F.col("sign")))
         totals.commit(batch, phases.add_totals(totals.rows_for(change), change))
 
-    job.consume("updates", job.updates().select(*issues.schema.names), refresh)
-    job.run()
+    job.run(job.updates().select(*issues.schema.names), refresh)
     return phases.matrix_from_totals(totals.read(), phase_names)
 
 
@@ -130,8 +127,7 @@ def stream_blocker_report(
         needed = surviving(issues.rows_for(affected.select(F.explode("depends_on").alias("CLAVE"))))
         report.commit(batch, blockers.with_blockers(affected, needed), cleared=changed.distinct())
 
-    job.consume("updates", job.updates().select(*issues.schema.names), refresh)
-    job.run()
+    job.run(job.updates().select(*issues.schema.names), refresh)
     return blockers.with_blocker_age(report.read(), settings.today).select(*blockers.BLOCKER_COLUMNS)
 
 
@@ -165,6 +161,5 @@ def stream_block_alerts(
         earlier = latest(history.where(~is_redone), ["CLAVE"], VERSION_ORDER).withColumn("update_id", F.lit(None))
         alerts.commit(batch, block_alerts(redone.unionByName(earlier)), cleared=redone)
 
-    job.consume("updates", states, revise)
-    job.run()
+    job.run(states, revise)
     return alerts.read()

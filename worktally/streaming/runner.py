@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from worktally.config import Settings
 from worktally.files import Location
@@ -35,14 +34,13 @@ class Pace:
 
 
 class StreamJob:
-    """One streaming job, whose stored tables and checkpoints live together in ``output``/``name``."""
+    """One streaming job, whose stored tables and checkpoint live together in ``output``/``name``."""
 
     def __init__(self, name: str, spark: SparkSession, folder: str, settings: Settings, output: str | None, pace: Pace):
         self.tracker = Tracker(spark, folder, settings)
         self.home = Location(spark, output_folder(spark, output)) / name
         self.spark = spark
         self.pace = pace
-        self._starters: list[Callable[[], StreamingQuery]] = []
 
     def source(self, table: str) -> DataFrame:
         """A table of the export as a stream."""
@@ -60,29 +58,19 @@ class StreamJob:
         """One of the job's stored tables."""
         return StoredTable(self.home / name, T.StructType.fromDDL(schema) if isinstance(schema, str) else schema, key)
 
-    def consume(
-        self, name: str, stream: DataFrame, handle: Callable[[int, DataFrame], object], mode: str = "append"
-    ) -> None:
-        """Have :meth:`run` pass each micro-batch of ``stream`` to ``handle``, with its number counted from 1."""
+    def run(self, stream: DataFrame, handle: Callable[[int, DataFrame], None], mode: str = "append") -> None:
+        """Pass each micro-batch of ``stream`` to ``handle`` with its number, counted from 1, at the job's pace."""
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            # Staging runs the stateful plan exactly once, and hands the rows back to the job's own session, where
+            # Staging runs the batch's plan exactly once, and hands the rows back to the job's own session, where
             # joins are adaptive and can split hot keys.
             with staging_scope():
                 handle(batch_id + 1, stage(rows, self.spark))
 
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        self._starters.append(writer.option("checkpointLocation", f"{self.home.path}/_checkpoints/{name}").start)
-
-    def run(self) -> None:
-        """Run all of the job's streams until their input is used up. If one fails, the others are stopped."""
-        running: list[StreamingQuery] = []
+        query = writer.start(checkpointLocation=f"{self.home.path}/_checkpoint")
         try:
-            for start in self._starters:
-                running.append(start())
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in running:
-                query.stop()
+            query.stop()
