@@ -42,22 +42,27 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output).rstrip("/")
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a new scratch table, and return that table as read by ``spark``.
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder.
 
-    The table lasts until the enclosing :func:`staging_scope` ends, or else until the application does.
+    What is written there lasts until the enclosing :func:`staging_scope` ends, or else until the application does.
     """
-    spark = spark or rows.sparkSession
-    table = Location(spark, _new_path(spark, "staged"))
+    holder = Location(spark, _new_path(spark, "staged"))
+    holder.file_system.mkdirs(holder.hadoop_path)
     scope = _staged_in_scope.get()
-    try:
-        rows.write.parquet(table.path)
-    finally:
-        if scope is None:
-            table.file_system.deleteOnExit(table.hadoop_path)
-        else:
-            scope.append(table)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    if scope is None:
+        holder.file_system.deleteOnExit(holder.hadoop_path)
+    else:
+        scope.append(holder)
+    return f"{holder.path}/data"
+
+
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a :func:`scratch_folder`, and return that table as read by ``spark``."""
+    spark = spark or rows.sparkSession
+    table = scratch_folder(spark)
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 @contextmanager
