@@ -200,3 +200,28 @@ def test_topics_account_for_every_blocker_of_odd_input(spark, request, source):
     folder = request.getfixturevalue(source)
     counts = rows(models.blocker_comment_topics(spark, folder), "blocker_count")
     assert sum(count for (count,) in counts) == defined("lookup_blockers", folder).num_rows
+
+
+def test_estimates_use_every_work_code_however_many_there_are(spark, export, output):
+    rng = random.Random(3)
+    seconds = [round(3600 * math.exp(rng.uniform(0, 5))) for _ in range(4_000)]
+    issues = [
+        issue(f"A-{code}{copy}", description=f"G-IMP-X-{code}#", estimate=estimate, summary="", created=created)
+        for code, estimate in enumerate(seconds)
+        for copy, created in enumerate(["2023-01-01", "2023-02-01", "2024-01-01"])
+    ]
+    models.missing_estimate_model(spark, export(issues=ranked(*issues)), output=output)
+    errors = scores(spark, output, "estimate_model")
+    assert errors["mean_log_error"] <= 0.2 * errors["mean_log_error_of_median"]
+
+
+def test_every_blocker_that_shares_a_word_gets_a_topic_however_many_words_there_are(spark, export, output):
+    # These comments are made up. Each two blockers share twenty words of their own, or in the last case one short one.
+    bodies = [" ".join(f"w{pair}x{n}" for n in range(20)) for pair in range(600)] + ["IP"]
+    keys = [f"B-{n}" for n in range(2 * len(bodies))]
+    folder = export(
+        issues=ranked(issue("A-1", BLOCKED, waits_on=keys), *map(issue, keys)),
+        issue_comments=[comment(n, key, "2024-02-01", bodies[n // 2]) for n, key in enumerate(keys)],
+    )
+    models.blocker_comment_topics(spark, folder, output=output, topic_count=2)
+    assert spark.read.parquet(f"{output}/blocker_topics").dropna(subset="topic_id").count() == len(keys)

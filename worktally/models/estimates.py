@@ -6,16 +6,13 @@ A ridge regression on the logarithm of hours, since estimates are off by factors
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worktally.models.training import TEST, TRAIN, Fitted, fit, tagged, with_role, words
+from worktally.models.training import TEST, TRAIN, Fitted, fit, hashed_terms, tagged, with_role, words
 from worktally.scratch import stage
 
-# With only the most frequent terms as features, the regression is solved exactly in one pass over the rows.
-MAX_TERMS = 1_000
 PENALTY = 0.05
 
 # Log hours are kept within these bounds, which no real estimate comes near, so that their power is finite and not 0.
@@ -49,8 +46,7 @@ def fit_estimates(issues: DataFrame, test_from: datetime) -> Fitted:
     """Learn from the estimated tasks created before ``test_from``, and predict hours for all other tasks."""
     tasks = stage(examples(issues, test_from))
     training = with_role(tasks, TRAIN)
-    terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True)
-    model = fit([terms, LinearRegression(regParam=PENALTY, solver="normal")], training)
+    model = fit([hashed_terms(training), LinearRegression(regParam=PENALTY, solver="l-bfgs")], training)
     scored = predict(model, tasks.where(F.col("row_role") != TRAIN))
 
     median = training.agg(F.percentile_approx("label", 0.5)).first()[0]

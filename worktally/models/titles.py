@@ -4,15 +4,15 @@ from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worktally.models.training import TEST, TRAIN, Fitted, fit, with_role, words
+from worktally.models.training import TEST, TRAIN, Fitted, fit, hashed_terms, with_role, words
 from worktally.scratch import stage
 
-# Every title gets this term, so that the vocabulary is not empty even if no title has a word.
-ANY_TITLE = "<title>"
+# Most hashed features stand for no word at all, so each gets only a small share of an imagined occurrence.
+SMOOTHING = 0.05
 
 
 def examples(issues: DataFrame, test_from: datetime) -> DataFrame:
@@ -23,7 +23,7 @@ def examples(issues: DataFrame, test_from: datetime) -> DataFrame:
         "CLAVE",
         role.alias("row_role"),
         F.when(known, F.col("FASE")).alias("known_phase"),
-        F.array_append(words(F.col("TITULO")), ANY_TITLE).alias("terms"),
+        words(F.col("TITULO")).alias("terms"),
     )
 
 
@@ -39,12 +39,13 @@ def predict(model: PipelineModel | None, tasks: DataFrame) -> DataFrame:
 def fit_phases(issues: DataFrame, test_from: datetime) -> Fitted:
     """Learn from the tasks with a known phase created before ``test_from``, and predict a phase for all others."""
     tasks = stage(examples(issues, test_from))
+    training = with_role(tasks, TRAIN)
     stages = [
         StringIndexer(inputCol="known_phase", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
-        NaiveBayes(smoothing=0.5),
+        hashed_terms(training),
+        NaiveBayes(smoothing=SMOOTHING),
     ]
-    model = fit(stages, with_role(tasks, TRAIN))
+    model = fit(stages, training)
     scored = predict(model, tasks.where(F.col("row_role") != TRAIN))
     correct = (F.col("predicted_phase") == F.col("known_phase")).cast("double")
     scores = with_role(scored, TEST).agg(F.avg(correct).alias("accuracy")).first().asDict()
