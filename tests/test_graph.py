@@ -9,8 +9,10 @@ import pytest
 
 from tests.ahead import run_ahead
 from tests.checks import rows
+from tests.exports import issue, ranked
 from worktally.operators import graph
-from worktally.scratch import stage
+from worktally.plans.dependencies import blocker_impact
+from worktally.scratch import restage, stage
 
 
 def chain(prefix: str, length: int) -> set[tuple[str, str]]:
@@ -96,21 +98,29 @@ def longest_chains(table, edges):
     return rows(graph.longest_chains(rule_table, ["a", "b"])), [(node, *values[node]) for node in sorted(solvable)]
 
 
+class PassCounter(threading.local):
+    passes = 0
+
+
 @pytest.fixture(scope="module")
 def outcome_of(request, spark):
     """What an algorithm finds in a graph, what a plain search finds, and how many passes the algorithm took."""
-    current = threading.local()
+    current = PassCounter()
 
     def counted_stage(table):
         current.passes += 1
         return stage(table)
 
+    def counted_restage(superseded, table):
+        current.passes += 1
+        return restage(superseded, table)
+
     def run(algorithm, shape):
         current.passes, edges = 0, shape()
         found, expected = algorithm(spark.createDataFrame(sorted(edges), "src string, dst string").coalesce(1), edges)
         return found, expected, current.passes
 
-    with patch.object(graph, "stage", counted_stage):
+    with patch.object(graph, "stage", counted_stage), patch.object(graph, "restage", counted_restage):
         yield from run_ahead(request, run)
 
 
@@ -122,3 +132,56 @@ def test_an_algorithm_is_exact_and_takes_far_fewer_passes_than_a_chain_has_links
     found, expected, passes = outcome_of(algorithm=algorithm, shape=shape)
     assert found == expected
     assert passes < 30
+
+
+@pytest.fixture
+def staged_sizes(monkeypatch) -> list[int]:
+    """The number of rows of each table that the algorithms stage."""
+    sizes = []
+
+    def measured(write):
+        def write_and_count(*tables):
+            table = write(*tables)
+            sizes.append(table.count())
+            return table
+
+        return write_and_count
+
+    monkeypatch.setattr(graph, "stage", measured(stage))
+    monkeypatch.setattr(graph, "restage", measured(restage))
+    return sizes
+
+
+def test_a_search_forms_no_pairs_where_its_sources_do_not_reach(spark, staged_sizes):
+    hub = {edge for n in range(1000) for edge in ((f"in{n}", "hub"), ("hub", f"out{n}"))}
+    edges = spark.createDataFrame(sorted(chain("c", 30) | hub), "src string, dst string")
+    found = graph.shortest_paths(edges, spark.createDataFrame([("c000",)], "src string"))
+    assert rows(found) == [("c000", f"c{n:03d}", n) for n in range(1, 31)]
+    assert max(staged_sizes) == 2030
+
+
+def test_upstream_totals_count_each_node_once_in_trees_cycles_and_diamonds(spark):
+    rng = random.Random(7)
+    inflow = {(f"in{n}", f"in{rng.randrange(max(n - 3, 0), n)}") for n in range(1, 25)} | {("in0", "q0-000")}
+    outflow = {(f"out{rng.randrange(max(n - 3, 0), n)}", f"out{n}") for n in range(1, 25)} | {("d30", "out0")}
+    edges = tangle() | inflow | outflow | ring("o", 8) | chain("t", 9) | {("t009", "o003"), ("side", "out7")}
+    reach = {node: reached | {node: 0} for node, reached in distances(edges).items()}
+    expected = defaultdict(list)
+    for node, reached in reach.items():
+        for other, hops in reached.items():
+            expected[other, node[0]].append(hops)
+
+    table = spark.createDataFrame(sorted(edges), "src string, dst string").coalesce(1)
+    values = spark.createDataFrame([(node, node[0], 1) for node in reach], "node string, kind string, nodes long")
+    found = graph.upstream_totals(table, values.coalesce(1), "kind", ["nodes"])
+    assert rows(found) == sorted((*key, len(hops), max(hops)) for key, hops in expected.items())
+
+
+def test_the_impact_of_deep_trees_takes_no_pairs(spark, export, staged_sizes):
+    """Two chains of 100 meet in A-0, which waits for two more."""
+    inflow = [issue(f"A-{n}", remaining=3600, waits_on=[f"A-{max(n - 2, 0)}"]) for n in range(1, 201)]
+    outflow = [issue(f"A-{n}", waits_on=[f"A-{n + 2}"]) for n in range(201, 401)]
+    folder = export(issues=ranked(issue("A-0", waits_on=["A-201", "A-202"]), *inflow, *outflow))
+    impact = {key: tuple(figures) for key, *figures in rows(blocker_impact(spark, folder))}
+    assert (impact["A-0"], impact["A-400"]) == ((2, 200, 1, 200.0, 100), (1, 300, 1, 200.0, 200))
+    assert max(staged_sizes) == 401

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from worktally.config import BLOCKED
 from worktally.functions.issue import in_state
-from worktally.functions.measures import calendar_days, or_zero, seconds_to_hours, total_hours
+from worktally.functions.measures import calendar_days, or_zero, seconds_to_hours
 from worktally.operators import graph
 from worktally.operators.blockers import dependencies
 from worktally.operators.issues import issues_in_projects, issues_in_state, unclosed
@@ -43,31 +43,24 @@ def transitive_blockers(issues: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def blocker_impact(issues: DataFrame) -> DataFrame:
-    """For each issue that others wait on, directly or not: how many, of how many projects, with how many hours.
-
-    Exact counts need the paths themselves. The crowd around a hot blocker is kept out of them: issues that nothing
-    waits on and that have the same blockers reach the same issues, so one stand-in is followed for all of them.
-    """
+    """For each issue that others wait on, directly or not: how many, of how many projects, with how many hours."""
     nodes, edges = dependency_graph(unclosed(issues), "SOLUCION", "remaining_seconds")
-    # An issue's blockers came from its own row, so they fit in one again.
-    waiting = edges.groupBy(F.col("src").alias("CLAVE")).agg(F.sort_array(F.collect_list("dst")).alias("blockers"))
-    awaited = distinct_keys(edges, "dst").withColumn("own_key", F.col("CLAVE"))
-    stand_in = F.coalesce("own_key", F.sha2(F.to_json("blockers"), 256)).alias("src")
-    crowds = stage(
-        waiting.join(awaited, "CLAVE", "left")
-        .join(nodes, "CLAVE")
-        .groupBy(stand_in, "blockers", "SOLUCION")
-        .agg(F.count("*").alias("issues"), F.sum("remaining_seconds").alias("seconds"))
-    )
-    paths = graph.shortest_paths(crowds.select("src", F.explode("blockers").alias("dst")).distinct())
+    edges = stage(edges.where(F.col("src") != F.col("dst")))
+    own = nodes.select(F.col("CLAVE").alias("node"), "SOLUCION", or_zero("remaining_seconds").alias("seconds"))
+    linked = own.join(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), "node")
+    totals = graph.upstream_totals(edges, linked.withColumn("issues", F.lit(1)), "SOLUCION", ["issues", "seconds"])
+
+    # The totals include the issue itself, which is taken out again.
+    awaited = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("direct_issues"))
+    awaited = awaited.join(own.toDF("node", "own_project", "own_seconds"), "node")
+    others = F.col("issues") - (F.col("SOLUCION") == F.col("own_project")).cast("int")
     return (
-        lookup(paths, crowds, "src")
-        .groupBy(F.col("dst").alias("CLAVE"))
+        totals.join(awaited, "node")
+        .groupBy(F.col("node").alias("CLAVE"), "direct_issues")
         .agg(
-            F.sum(F.when(F.col("hops") == 1, F.col("issues"))).alias("direct_issues"),
-            F.sum("issues").alias("waiting_issues"),
-            F.count_distinct("SOLUCION").alias("waiting_projects"),
-            total_hours("seconds").alias("waiting_hours"),
+            F.sum(others).alias("waiting_issues"),
+            F.count_if(others > 0).alias("waiting_projects"),
+            seconds_to_hours(F.sum("seconds") - F.max("own_seconds")).alias("waiting_hours"),
             F.max("hops").alias("max_hops"),
         )
     )

@@ -5,59 +5,82 @@ costs part of one pass. All of them lengthen their stride as they go, so that a
 that is about logarithmic in its length.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktally.operators.keyed import lookup
-from worktally.scratch import stage
-
-# How far a search from chosen sources goes edge by edge before it pays for shortcuts through the whole graph.
-SINGLE_STEPS = 10
+from worktally.scratch import restage, stage
 
 # A node takes over the rules of its blockers only if it and they have at most this many, or they have just one.
 MAX_INLINED_RULES = 8
 
 
-class _Paths:
-    """All shortest paths of up to ``depth`` hops from some set of nodes. The longest are in ``newest``."""
-
-    def __init__(self, single_hops: DataFrame):
-        self.found = self.newest = single_hops
-        self.depth = 1
-
-    def frontier(self) -> DataFrame:
-        return self.newest.where(F.col("hops") == self.depth)
-
-    def extend(self, onward: "_Paths") -> None:
-        """Continue the longest paths by the paths ``onward``, which must start from every node."""
-        ends = self.frontier().select("src", F.col("dst").alias("via"))
-        reached = (
-            lookup(ends, onward.found.withColumnRenamed("src", "via"), "via")
-            .where(F.col("src") != F.col("dst"))
-            .groupBy("src", "dst")
-            .agg((F.min("hops") + self.depth).alias("hops"))
-        )
-        self.newest = stage(reached.join(self.found, ["src", "dst"], "left_anti"))
-        self.found = self.found.unionByName(self.newest)
-        self.depth += onward.depth
-
-
 def shortest_paths(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """``src``, ``dst`` and the least number of ``hops`` for every node and each other node that it reaches.
 
-    With ``sources``, a table of ``src``, only the paths from those nodes are followed.
+    With ``sources``, a table of ``src``, only the paths from those nodes are followed, and no other pairs are formed.
+    Each pass extends the paths that have just improved by one edge, and all paths by a jump. A node has at most one
+    jump, whose length doubles from pass to pass. A jump may be a detour, which a later pass corrects.
     """
-    single_hops = stage(_without_loops(edges).withColumn("hops", F.lit(1)))
-    everywhere = _Paths(single_hops)
-    paths = everywhere if sources is None else _Paths(stage(lookup(single_hops, sources, "src", "left_semi")))
-    while not paths.frontier().isEmpty():
-        if paths is not everywhere and paths.depth > SINGLE_STEPS:
-            everywhere.extend(everywhere)
-        paths.extend(everywhere)
-    return paths.found
+    edges = stage(_without_loops(edges))
+    starts = edges if sources is None else lookup(edges, sources, "src", "left_semi")
+    paths = stage(starts.withColumns({"hops": F.lit(1), "improved": F.lit(True)}))
+    jumps = _jumps(edges)
+    while not paths.where("improved").isEmpty():
+        longer = _followed_by(paths.where("improved"), edges, 1).unionByName(_followed_by(paths, *next(jumps)))
+        known = paths.select("src", "dst", "hops", F.col("hops").alias("before"))
+        improved = ~F.min("hops").eqNullSafe(F.min("before"))
+        offers = known.unionByName(longer.where(F.col("src") != F.col("dst")), allowMissingColumns=True)
+        shortest = offers.groupBy("src", "dst").agg(F.min("hops").alias("hops"), improved.alias("improved"))
+        paths = restage(paths, shortest)
+    return paths.drop("improved")
+
+
+def upstream_totals(edges: DataFrame, values: DataFrame, kind: str, measures: Sequence[str]) -> DataFrame:
+    """Per ``node`` and ``kind``: the sums of the measures of that node and all that reach it, each counted once.
+
+    ``values`` has one row of ``node``, ``kind`` and the measures per node. In the result, ``hops`` is the longest of
+    the shortest paths from those nodes.
+
+    Trees that flow into the graph, and trees that branch out of it, are summed without forming any pairs. Only in
+    what is left, where paths fork and join or run in cycles, is each node paired with what it reaches. There, nodes
+    that nothing leads to and that have the same successors are followed as one.
+    """
+
+    def combined(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys, kind).agg(*(F.sum(m).alias(m) for m in measures), F.max("hops").alias("hops"))
+
+    def passed_on(totals: DataFrame, senders: DataFrame, paths: DataFrame) -> DataFrame:
+        sent = lookup(paths.toDF("node", "dst", "length"), senders, "node")
+        hops = (F.col("hops") + F.col("length")).alias("hops")
+        arrived = sent.select(F.col("dst").alias("node"), kind, *measures, hops)
+        return restage(totals, combined(totals.unionByName(arrived), "node"))
+
+    def through_forest(totals: DataFrame, forest: DataFrame) -> DataFrame:
+        jumps, length = stage(forest), 1
+        while not jumps.isEmpty():
+            totals = passed_on(totals, totals, jumps.withColumn("hops", F.lit(length)))
+            jumps, length = restage(jumps, _doubled(jumps)), 2 * length
+        return totals
+
+    edges = stage(_without_loops(edges))
+    inflow = _tree_edges(edges)
+    rest = stage(edges.join(inflow.select("src"), "src", "left_anti"))
+    outflow = _reversed(_tree_edges(_reversed(rest)))
+    core = stage(lookup(rest, outflow.select("dst"), "dst", "left_anti"))
+    totals = through_forest(stage(values.select("node", kind, *measures, F.lit(0).alias("hops"))), inflow)
+
+    # A node's successors fit in one row: they are the links of one issue.
+    leaving = core.groupBy(F.col("src").alias("node")).agg(F.sort_array(F.collect_list("dst")).alias("successors"))
+    entered = core.select(F.col("dst").alias("node"), "dst").distinct()
+    stand_in = F.coalesce("dst", F.sha2(F.to_json("successors"), 256))
+    senders = leaving.join(entered, "node", "left").join(totals, "node").withColumn("node", stand_in)
+    senders = stage(combined(senders, "node", "successors"))
+    paths = shortest_paths(senders.select(F.col("node").alias("src"), F.explode("successors").alias("dst")).distinct())
+    return through_forest(passed_on(totals, senders, paths), outflow)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,7 +92,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ties = _without_loops(edges).select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
     ties = stage(ties.withColumn("moved", F.lit(True)))
     while not ties.where("moved").isEmpty():
-        ties = stage(_small_star(_large_star(ties)))
+        ties = restage(ties, _small_star(_large_star(ties)))
     members = ties.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return members.unionByName(members.select("component").distinct().withColumn("node", F.col("component")))
 
@@ -123,6 +146,59 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").where(F.col("src") != F.col("dst"))
 
 
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+
+
+def _followed_by(paths: DataFrame, steps: DataFrame, length: int) -> DataFrame:
+    """Each path continued by each of the steps, which are ``length`` hops long, from its end."""
+    joined = lookup(paths.withColumnRenamed("dst", "via"), steps.withColumnRenamed("src", "via"), "via")
+    return joined.select("src", "dst", (F.col("hops") + length).alias("hops"))
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    return _followed_by(jumps.withColumn("hops", F.lit(0)), jumps, 0).drop("hops")
+
+
+def _jumps(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Where nodes get to by following their first successors for 2, 4, 8 and so on hops, and that number.
+
+    Dead ends are not followed. Once no path can be that long, the lengths start again from 2.
+    """
+    onward = lookup(edges, edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+    first_steps = stage(onward.groupBy("src").agg(F.min("dst").alias("dst")))
+    nodes, jumps, length = first_steps.count(), stage(_doubled(first_steps)), 2
+    while True:
+        yield jumps, length
+        halves, length = (jumps, 2 * length) if length < nodes and not jumps.isEmpty() else (first_steps, 2)
+        jumps = restage(jumps, _doubled(halves))
+
+
+def _tree_edges(edges: DataFrame) -> DataFrame:
+    """The edges of the trees that flow into a graph: those from nodes that no fork or cycle reaches or includes.
+
+    Among the nodes with one successor, the news of a fork travels to a ``far`` node whose distance doubles each pass.
+    When the set of far nodes stops shrinking, it is the cycles.
+    """
+    single = edges.groupBy("src").agg(F.min("dst").alias("dst"), F.count("*").alias("degree")).where("degree = 1")
+    single = stage(single.drop("degree"))
+
+    def told(nodes: DataFrame, heard: DataFrame) -> DataFrame:
+        news = heard.toDF("src").distinct().withColumn("news", F.lit(True))
+        forked = (F.col("forked") | F.col("news").isNotNull()).alias("forked")
+        return nodes.join(news, "src", "left").select("src", "dst", "far", forked)
+
+    after_forks = lookup(edges, single.select("src"), "src", "left_anti").select("dst")
+    nodes = stage(told(single.withColumns({"far": F.col("dst"), "forked": F.lit(False)}), after_forks))
+    before = None
+    while (size := tuple(nodes.agg(F.count("far"), F.count_distinct("far")).first())) not in (before, (0, 0)):
+        onward = nodes.select(F.col("src").alias("via"), "far")
+        moved = lookup(nodes.withColumnRenamed("far", "via"), onward, "via", "left")
+        nodes, before = restage(nodes, told(moved, nodes.where("forked").select("far"))), size
+    trees = nodes.where(~F.col("forked")).select("src", "dst")
+    return stage(trees.join(nodes.select(F.col("far").alias("src")).distinct(), "src", "left_anti"))
+
+
 def _least_neighbours(ties: DataFrame) -> DataFrame:
     return ties.groupBy("high").agg(F.min("low").alias("least"))
 
@@ -156,7 +232,7 @@ def _trim(edges: DataFrame) -> DataFrame:
     size = edges.count()
     while size:
         entered = lookup(edges, edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-        edges = stage(lookup(entered, edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"))
+        edges = restage(edges, lookup(entered, edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"))
         size, size_before = edges.count(), size
         if 2 * size > size_before:
             break
@@ -193,14 +269,15 @@ def _first_in_both_directions(edges: DataFrame) -> DataFrame:
         answers = labels.select("forward", F.col("node").alias("next"), "first", "far")
         heard = lookup(asked, answers, ["forward", "next"])
         own = labels.select("forward", "node", "first", F.col("first").alias("before"))
-        labels = stage(
+        labels = restage(
+            labels,
             own.unionByName(heard, allowMissingColumns=True)
             .groupBy("forward", "node")
             .agg(
                 F.min("first").alias("first"),
                 F.min(F.when(F.col("is_far") == 1, F.col("far"))).alias("far"),
                 (F.min("first") < F.min("before")).alias("moved"),
-            )
+            ),
         )
     return labels.groupBy("node").agg(
         F.max(F.when(F.col("forward"), F.col("first.node"))).alias("downstream"),

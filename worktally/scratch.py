@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from worktally.files import Location
 logger = logging.getLogger(__name__)
 
 _staged_in_scope: ContextVar[list[Location] | None] = ContextVar("staged_in_scope", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,9 +62,19 @@ def scratch_folder(spark: SparkSession) -> str:
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a :func:`scratch_folder`, and return that table as read by ``spark``."""
     spark = spark or rows.sparkSession
-    table = scratch_folder(spark)
-    rows.write.parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of_table[table] = folder
+    return table
+
+
+def restage(superseded: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stage the next pass of an iteration, and remove the table that :func:`stage` made for the one before."""
+    table = stage(rows)
+    folder = Location(rows.sparkSession, _folder_of_table.pop(superseded))
+    folder.file_system.delete(folder.hadoop_path, True)
+    return table
 
 
 @contextmanager
