@@ -2,6 +2,7 @@
 
 import json
 import logging
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -9,11 +10,11 @@ import pytest
 
 from tests import payloads
 from tests.checks import assert_as_defined, assert_same_rows, configured, defined, rows
-from tests.exports import as_entry, at, comment, issue, page, ranked
+from tests.exports import BLOCKED, as_entry, at, comment, issue, page, ranked
 from tests.test_workbook import lines_on_disk
 from worktally import cli
 from worktally.catalog import jobs
-from worktally.config import Settings
+from worktally.config import DEFAULT_SETTINGS, Settings
 from worktally.plans import daily, reports
 
 TABS = {
@@ -93,6 +94,25 @@ def test_responses_give_the_same_tabs_as_an_export_of_the_same_issues(spark, req
     assert_tabs_as_defined(output, same_issues, with_hours=source != "messy")
 
 
+@pytest.mark.parametrize(("name", "skipped"), [("issue_register", 1), ("blocker_comments", 3)])
+def test_a_report_warns_of_the_unreadable_comments_that_it_could_have_used(spark, export, caplog, name, skipped):
+    times = [("A-1", "n/a"), ("A-2", "n/a"), ("B-1", None), ("B-1", ""), ("B-1", "2024-02-30"), ("B-1", "2024-02-01")]
+    folder = export(
+        issues=ranked(issue("A-1", BLOCKED, waits_on=["B-1"]), issue("A-2"), issue("B-1")),
+        issue_comments=[comment(number, *time) for number, time in enumerate(times)],
+    )
+    jobs()[name](spark, folder)
+    assert f"Skipping {skipped} comment rows" in caplog.text
+
+
+def test_a_job_warns_if_it_has_to_assume_its_settings(spark, empty, caplog):
+    reports.phase_matrix(spark, empty, replace(DEFAULT_SETTINGS))
+    jobs()["scan_projects"](spark, empty)
+    assert "No settings" not in caplog.text
+    reports.phase_matrix(spark, empty)
+    assert "No settings were given; reporting on ROLLOUT as of 2024-02-10" in caplog.text
+
+
 def test_a_missing_page_warns_or_fails_as_asked(spark, export, output, caplog):
     entry = as_entry(issue("A-1", estimate=1800.5, remaining="3 h"))
     folder = export(issue_pages=[page(1, {"total": 150, "issues": [entry]}), page(2, "", start=100, status=502)])

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.checks import assert_as_defined, rows
-from tests.exports import CLOSED, OPEN, at, deleted, issue, ranked, update
+from tests.exports import CLOSED, OPEN, at, comment, deleted, issue, ranked, update
 from tests.faults import SimulatedStop, stop_before_commit
 from tests.messy import messy_tables
 from worktally.config import DEFAULT_SETTINGS
@@ -90,3 +90,27 @@ def test_a_backfill_continues_with_unfinished_days_and_redoes_only_what_is_asked
     assert len(begun) == 2 and len(finished) == 5 and begun.items() <= finished.items()
     assert [day for day, file in files().items() if file != finished[day]] == ["as_of_day=2024-01-20"]
     assert_as_defined("effort_backfill", redone, messy)
+
+
+def test_the_archive_resumes_after_a_stop_and_stores_each_comment_once(spark, export, output):
+    delivered = messy_tables(seed=2)["issue_comments"]
+    folder = export(issue_comments=delivered[::2])
+    with stop_before_commit("months", batch=2), pytest.raises(SimulatedStop):
+        incremental.comment_archive(spark, folder, output=output)
+    export(issue_comments=delivered)
+    assert_as_defined("comment_archive", incremental.comment_archive(spark, folder, output=output), folder)
+
+
+def test_the_archive_touches_only_the_months_that_it_needs(spark, export, output):
+    def months(paths) -> set[str]:
+        return {Path(path).parent.name for path in paths}
+
+    folder = export(issue_comments=[comment(n, "A-1", f"2023-{n:02d}-15") for n in range(1, 13)])
+    recent = incremental.comment_archive(spark, folder, output=output, since=at("2023-11-20"))
+    assert rows(recent, "comment_id") == [(12,)] and months(recent.inputFiles()) == {"part=2023-11", "part=2023-12"}
+
+    export(issue_comments=[comment(13, "A-1", "2023-04-01T00:30:00+0100"), comment(14, "A-1", "31/01/2024")])
+    incremental.comment_archive(spark, folder, output=output)
+    assert months(folders(output, "comment_archive", "months")[-1].glob("*/*.parquet")) == {"part=2023-03"}
+    set_aside = spark.read.parquet(str(folders(output, "comment_archive", "quarantine")[-1]))
+    assert rows(set_aside, "comment_id", "created") == [(14, "31/01/2024")]

@@ -37,6 +37,10 @@ def test_nesting_has_no_depth_limit(spark):
     assert normalised(spark, [deep]) == ["x" + ", y" * 40]
 
 
+def test_a_wide_nested_list_takes_one_step_per_level(spark):
+    assert normalised(spark, [json.dumps([[n] for n in range(50_000)])]) == [", ".join(map(str, range(50_000)))]
+
+
 def test_numbers_keep_their_spelling(spark):
     numbers = ["10.0", "1.50", "1e3", "-0", "-0.0", "1E-7", "9" * 45, "3600"]
     inside = ['{"b": 1.50, "a": "2.0 \\" 3.0"}']

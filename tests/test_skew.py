@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.checks import assert_as_defined, configured, plan_of, rows
 from worktally.catalog import jobs
-from worktally.operators.keyed import latest, lookup
+from worktally.operators.keyed import latest, lookup, screen_by_keys
 from worktally.operators.ordered import over_earlier_rows
 
 # Settings under which a few thousand rows are planned like a large table.
@@ -35,6 +35,13 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, skewed, how)
         assert rows(split) == rows(plain)
 
 
+@pytest.mark.parametrize(("words", "most"), [(1 << 21, 1_001), (4, 10_000)])
+def test_a_key_filter_loses_no_row_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr("worktally.operators.keyed.FILTER_WORDS", words)
+    passed = {number for (number,) in rows(screen_by_keys(spark.range(10_000), spark.range(0, 10_000, 10), "id"))}
+    assert passed >= set(range(0, 10_000, 10)) and len(passed) <= most
+
+
 def test_the_latest_row_is_picked_before_the_shuffle(skewed):
     before_shuffle = plan_of(latest(skewed, ["key"], ["id"])).split("Exchange")[1]
     assert "WindowGroupLimit" in before_shuffle

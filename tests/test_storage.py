@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests.checks import rows
+from tests.checks import configured, rows
 from worktally.files import Location
-from worktally.scratch import shared_folder, stage, staging_scope
+from worktally.scratch import restage, shared_folder, stage, staging_scope
 from worktally.sources.stored import StoredTable, pin_parameters
 
 SCHEMA = "key string, version int"
@@ -74,6 +74,21 @@ def test_merging_keeps_the_greatest_version(open_table, batch):
     assert table.notes() == ["first"]
 
 
+@pytest.mark.parametrize("max_folders", [1, 32])
+def test_a_lookup_opens_only_the_files_that_can_hold_its_keys(spark, open_table, batch, max_folders):
+    table = open_table(key=["key"], max_folders=max_folders)
+    many_files = {"spark.sql.shuffle.partitions": 40, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(spark, many_files):
+        table.load(spark.range(20_000).select(F.col("id").cast("string").alias("key"), F.lit(1).alias("version")))
+    table.merge(1, batch(("7", 2)), ["version"])
+
+    found = table.rows_for(batch(("7", 0)))
+    assert len(table.read().inputFiles()) == 41 and len(found.inputFiles()) <= 3
+    assert rows(found) == [("7", 2)]
+    assert rows(table.rows_for(batch(("8", 0), ("absent", 0)))) == [("8", 1)]
+    assert table.rows_for(spark.range(0, 40_000, 4).select(F.col("id").cast("string").alias("key"))).count() == 5_000
+
+
 def test_a_batch_that_fails_is_invisible_and_can_be_repeated(open_table, batch):
     table = open_table(key=["key"])
     table.load(batch(("a", 1)))
@@ -101,6 +116,16 @@ def test_a_scope_removes_only_the_tables_staged_in_it(spark):
     assert outer.count() == 3
 
 
+def test_a_new_pass_removes_the_one_before_but_never_an_input(spark):
+    first = stage(spark.range(3))
+    first_file = Location(spark, first.inputFiles()[0])
+    second = restage(first, first.where("id > 0"))
+    assert not first_file.exists() and second.count() == 2
+    with pytest.raises(KeyError):
+        restage(spark.read.parquet(*second.inputFiles()), spark.range(1))
+    assert second.count() == 2
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"

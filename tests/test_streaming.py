@@ -26,7 +26,7 @@ STREAMED = ("issue_updates", "issue_comments", "issue_pages")
 LAST_TABLE = {
     "stream_page_ingest": "issues",
     "stream_issue_upsert": "issues",
-    "stream_phase_matrix": "totals",
+    "stream_phase_matrix": "matrix",
     "stream_blocker_report": "report",
     "stream_block_alerts": "alerts",
     "stream_last_comment": "last_comments",

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.checks import configured, rows
 from tests.exports import sheet
+from tests.faults import SimulatedStop
 from tests.messy import TEXTS
+from worktally.files import Location
 from worktally.plans import daily
 from worktally.sources.workbook import Tab, Workbook
 
@@ -97,3 +99,18 @@ def test_team_sheets_are_read_by_their_own_headers(spark, export, caplog):
 
     assert rows(minutes) == [(1, 2, "1", "a"), (1, 3, "", "c"), (2, 8, "", "")]
     assert "missing from 1 workbooks and has no data rows in 1" in caplog.text
+
+
+def test_a_tab_is_still_read_after_a_stop_between_the_two_renames(spark, output, monkeypatch):
+    workbook, move_to = Workbook(spark, output), Location.move_to
+    workbook.write(Tab("T", spark.range(1)))
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if "_drafts" in source.path:
+            raise SimulatedStop
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", move_or_stop)
+    with pytest.raises(SimulatedStop):
+        workbook.write(Tab("T", spark.range(5)))
+    assert rows(workbook.read("T")) == [("0",)]

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worktally.config import BLOCKED
+from worktally.functions.issue import in_state
 from worktally.functions.measures import elapsed_hours, floor_quotient, whole_quotient
-from worktally.operators.comments import LAST_COMMENT_NAMES, comments_for_keys, readable
-from worktally.operators.issues import issues_in_state
-from worktally.operators.keyed import lookup
+from worktally.operators.comments import LAST_COMMENT_NAMES, readable
+from worktally.operators.issues import issues_in_projects, issues_in_state
+from worktally.operators.keyed import lookup, screen_by_keys
 from worktally.operators.ordered import over_earlier_rows
+from worktally.scratch import stage
 
 ANY_WORD = r"[A-Za-z0-9_-]+"
 HYPHENATED_WORD = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_]*+-[A-Za-z0-9_-]*"
@@ -19,24 +21,27 @@ HYPHENATED_WORD = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_]*+-[A-Za-z0-9_-]*"
 IDS_PER_RANGE = 8_192
 
 
-def unlinked_mentions(portfolio: DataFrame, issues: DataFrame, comments: DataFrame) -> DataFrame:
-    """The issues that the comments of a blocked portfolio issue name, as a whole word, but that it has no link to."""
+def unlinked_mentions(issues: DataFrame, projects: DataFrame, comments: DataFrame) -> DataFrame:
+    """The issues that the comments of a blocked issue of these projects name, as a whole word, without a link."""
+    linked = F.when(in_state(BLOCKED), F.col("edges.CLAVE_DESTINO")).alias("linked")
+    issues = stage(issues.select("CLAVE", "SOLUCION", "ESTADO_AGRUPADO", linked))
+    blocked = issues_in_projects(issues_in_state(issues, BLOCKED), projects).select("CLAVE", "linked")
+
     # If every key has a hyphen, no other word can be one, and ordinary words are dropped before any shuffle.
     word = HYPHENATED_WORD if issues.where(~F.col("CLAVE").contains("-")).isEmpty() else ANY_WORD
     words = F.array_distinct(F.regexp_extract_all("COMENTARIO", F.lit(word), 0))
     pair = ["CLAVE", "mentioned_key"]
-    named = readable(comments.withColumn("mentioned_key", F.explode(words)))
-    named = named.where(F.col("CLAVE") != F.col("mentioned_key")).select(*pair, "comment_id", "FECHA_COMENTARIO")
-
-    blocked = issues_in_state(portfolio, BLOCKED)
     mentions = (
-        comments_for_keys(named.distinct(), blocked)
+        readable(screen_by_keys(comments, blocked).withColumn("mentioned_key", F.explode(words)))
+        .where(F.col("CLAVE") != F.col("mentioned_key"))
         .groupBy(*pair)
-        .agg(F.count("*").alias("comment_count"), F.max("FECHA_COMENTARIO").alias("last_mentioned_at"))
+        .agg(
+            F.count_distinct("comment_id").alias("comment_count"), F.max("FECHA_COMENTARIO").alias("last_mentioned_at")
+        )
     )
-    linked = blocked.select("CLAVE", F.explode("edges.CLAVE_DESTINO").alias("mentioned_key"))
+    is_linked = F.array_contains("linked", F.col("mentioned_key")).eqNullSafe(True)
     known = issues.select(F.col("CLAVE").alias("mentioned_key"), F.col("ESTADO_AGRUPADO").alias("mentioned_state"))
-    return lookup(mentions.join(linked, pair, "left_anti"), known, "mentioned_key").select(
+    return lookup(lookup(mentions, blocked, "CLAVE").where(~is_linked), known, "mentioned_key").select(
         *pair, "mentioned_state", "comment_count", "last_mentioned_at"
     )
 
@@ -45,7 +50,7 @@ def first_response_times(issues: DataFrame, comments: DataFrame) -> DataFrame:
     """The mean, exact median and exact 90th percentile of the wait for a first comment, per project and priority."""
     group = ["SOLUCION", "PRIORIDAD"]
     created = issues.dropna(subset="CREACION").select("CLAVE", *group, "CREACION")
-    times = readable(comments).select("CLAVE", "FECHA_COMENTARIO").distinct()
+    times = readable(comments).select("CLAVE", "FECHA_COMENTARIO")
     answers = (
         lookup(times, created.select("CLAVE", "CREACION"), "CLAVE")
         .where(F.col("FECHA_COMENTARIO") >= F.col("CREACION"))

@@ -12,7 +12,8 @@ from worktally.functions.measures import age_in_days, or_zero, seconds_to_hours,
 from worktally.functions.parsing import parse_number, parse_utc
 from worktally.operators import blockers
 from worktally.operators.issues import issues_in_state, unclosed
-from worktally.operators.keyed import lookup, top_per_key
+from worktally.operators.keyed import lookup, screen_by_keys, top_per_key
+from worktally.scratch import stage
 
 
 def blocker_aging(portfolio: DataFrame, issues: DataFrame, today: date) -> DataFrame:
@@ -77,21 +78,14 @@ def silent_blockers(
 ) -> DataFrame:
     """The unclosed blockers that have no comment since ``cutoff``, and for how many days they have been silent."""
     last_at = F.col("last_comment_at")
-    last_comments = comments.groupBy(F.col("CLAVE").alias("CLAVE_BLOQUEO")).agg(
-        F.max("FECHA_COMENTARIO").alias("last_comment_at")
-    )
+    shown = ["CLAVE_BLOQUEO", "RESPONSABLE_BLOQUEO", "SERVICIO_BLOQUEO", "blocked_issues"]
+    loads = stage(blockers.blocker_loads(portfolio, unclosed(issues)).select(*shown, "blocker_created"))
+    on_blockers = screen_by_keys(comments.withColumnRenamed("CLAVE", "CLAVE_BLOQUEO"), loads, "CLAVE_BLOQUEO")
+    last_comments = on_blockers.groupBy("CLAVE_BLOQUEO").agg(F.max("FECHA_COMENTARIO").alias("last_comment_at"))
     return (
-        blockers.blocker_loads(portfolio, unclosed(issues))
-        .join(last_comments, "CLAVE_BLOQUEO", "left")
+        loads.join(last_comments, "CLAVE_BLOQUEO", "left")
         .where(last_at.isNull() | (last_at < F.lit(cutoff)))
-        .select(
-            "CLAVE_BLOQUEO",
-            "RESPONSABLE_BLOQUEO",
-            "SERVICIO_BLOQUEO",
-            "blocked_issues",
-            last_at,
-            age_in_days(F.coalesce(last_at, "blocker_created"), today).alias("silent_days"),
-        )
+        .select(*shown, last_at, age_in_days(F.coalesce(last_at, "blocker_created"), today).alias("silent_days"))
     )
 
 

@@ -2,24 +2,31 @@
 
 import logging
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worktally.config import ACTIVE, BACKLOG, BLOCKED, CLOSED
 from worktally.functions.issue import in_state
-from worktally.functions.measures import calendar_days, prorate, total, total_hours
+from worktally.functions.measures import calendar_days, elapsed_hours, month_label, or_zero, prorate, total, total_hours
 from worktally.functions.parsing import coerce_numeric, empty_to_null
 from worktally.operators import effort
-from worktally.operators.issues import unclosed
+from worktally.operators.issues import issues_in_projects, unclosed
 from worktally.operators.keyed import lookup
 from worktally.operators.periods import expand_weeks, overlay
+from worktally.scratch import stage
 
 logger = logging.getLogger(__name__)
 
 # Prorated hours are sums of floating-point shares, so they match the register only to within this fraction.
 RECONCILIATION_TOLERANCE = 1e-9
 
+# For the same reason, a backlog of fewer hours than this is none.
+NEGLIGIBLE_HOURS = 1e-6
+
+REAL_MONTH = r"^(?!0000)\d{4}-(0[1-9]|1[0-2])\z"
+
 
 def project_overview(issues: DataFrame, projects: DataFrame) -> DataFrame:
     """One row per listed project with its issues by state, sites and hours; zeros for a project without issues."""
@@ -113,12 +120,7 @@ def capacity_utilisation(monthly: DataFrame, project_channels: DataFrame, channe
 
     ``monthly`` is read twice, so it should be a stored or staged table.
     """
-    channels = project_channels.groupBy(F.col("solucion").alias("SOLUCION")).agg(
-        F.min(empty_to_null(F.col("codigo_canal"))).alias("CODIGO_CANAL")
-    )
-    capacities = channel_capacity.groupBy(F.col("codigo_canal").alias("CODIGO_CANAL"), F.col("mes").alias("MES")).agg(
-        F.sum(coerce_numeric(F.col("hbs_capacidad"), "decimal(38,18)")).cast("double").alias("HBS_CAPACIDAD")
-    )
+    channels, capacities = _channels(project_channels), _capacities(channel_capacity)
     demand = monthly.groupBy("SOLUCION", "MES").agg(F.sum("TOTAL_HBS_RESTANTES").alias("project_hours"))
     # With the sites summed away, a channel has one row per project and month.
     channel_hours = F.sum("project_hours").over(Window.partitionBy("CODIGO_CANAL", "MES"))
@@ -137,6 +139,74 @@ def capacity_utilisation(monthly: DataFrame, project_channels: DataFrame, channe
     )
 
 
+def capacity_carryover(
+    issues: DataFrame, projects: DataFrame, project_channels: DataFrame, channel_capacity: DataFrame, today: date
+) -> DataFrame:
+    """The hours that each channel of these projects cannot staff, carried from this month to its last known one.
+
+    The first month inherits the remaining hours of overdue tasks, and capacity that a month does not use is lost. The
+    backlog is therefore how far the running balance stands above the lowest that it has been, or above 0.
+    """
+    channel, month, this_month = "CODIGO_CANAL", F.col("month"), F.lit(today.replace(day=1))
+    channels = issues_in_projects(_channels(project_channels), projects).dropna()
+    planned = effort.effort_slices(unclosed(issues), today).groupBy("SOLUCION", F.col("month_start").alias("month"))
+    overdue = unclosed(issues).where(F.col("is_task") & (F.to_date("FIN") < F.lit(today))).groupBy("SOLUCION")
+    work = _stacked(
+        planned.agg(F.sum("HBS_RESTANTES_PRORR").alias("planned")),
+        overdue.agg(this_month.alias("month"), total_hours("remaining_seconds").alias("overdue")),
+    )
+    capacity = _capacities(channel_capacity).join(channels, channel, "left_semi")
+    capacity = capacity.withColumn("month", F.when(F.col("MES").rlike(REAL_MONTH), F.col("MES").try_cast("date")))
+    first_months = channels.withColumn("month", this_month)
+    known = stage(_stacked(first_months, work.join(channels, "SOLUCION"), capacity.where(month >= this_month)))
+
+    # From here on a channel has one row per month.
+    months = known.groupBy(channel).agg(F.sequence(this_month, F.max(month), F.expr("INTERVAL 1 MONTH")).alias("month"))
+    sums = {"overdue": "overdue", "planned": "planned_hours", "HBS_CAPACIDAD": "capacity_hours"}
+    monthly = _stacked(known, months.withColumn("month", F.explode(month))).groupBy(channel, "month")
+    monthly = monthly.agg(*(total(given).alias(name) for given, name in sums.items()))
+    inherited, added, staffed = (F.col(name).cast("decimal(34,12)") for name in sums.values())
+    so_far, balance = Window.partitionBy(channel).orderBy(month), F.col("balance")
+    backlog = (balance - F.least(F.min(balance).over(so_far), F.lit(0))).cast("double")
+    return (
+        monthly.withColumn("balance", F.sum(inherited + added - staffed).over(so_far))
+        .withColumn("carried_out", F.when(backlog >= NEGLIGIBLE_HOURS, backlog).otherwise(0.0))
+        .withColumn("carried_in", or_zero(F.lag("carried_out").over(so_far)) + F.col("overdue"))
+        .withColumn("MES", month_label(month))
+        .select(channel, "MES", "carried_in", "planned_hours", "capacity_hours", "carried_out")
+    )
+
+
+def weekly_throughput(issues: DataFrame) -> DataFrame:
+    """The issues created, resolved and still open per project and week, from its first week to the last of any project.
+
+    Only closed issues count as resolved. One that was never created, or closed without a resolution at or after its
+    creation, is left out altogether.
+    """
+    created, resolved, week = F.col("CREACION"), F.when(in_state(CLOSED), F.col("RESOLUCION")), F.col("week_start")
+    kept = issues.where(F.when(in_state(CLOSED), resolved >= created).otherwise(created.isNotNull()))
+    events = kept.select(
+        "SOLUCION",
+        (elapsed_hours(created, resolved) / 24).alias("lead_days"),
+        F.posexplode(F.array_compact(F.array(created, resolved))).alias("resolves", "at"),
+    )
+    resolves = F.col("resolves") == 1
+    weekly = stage(
+        events.groupBy("SOLUCION", F.trunc("at", "week").alias("week_start")).agg(
+            F.count_if(~resolves).alias("created_issues"),
+            F.count_if(resolves).alias("resolved_issues"),
+            F.avg(F.when(resolves, F.col("lead_days"))).alias("mean_lead_days"),
+        )
+    )
+    last_week = F.date_from_unix_date(F.lit(weekly.agg(F.unix_date(F.max(week))).first()[0]).cast("int"))
+    weeks = weekly.groupBy("SOLUCION").agg(F.sequence(F.min(week), last_week, F.expr("INTERVAL 7 DAYS")).alias("weeks"))
+    weeks = weeks.select("SOLUCION", F.explode("weeks").alias("week_start"))
+    counts = ["created_issues", "resolved_issues"]
+    still_open = F.sum(F.col(counts[0]) - F.col(counts[1])).over(Window.partitionBy("SOLUCION").orderBy(week))
+    filled = weeks.join(weekly, weeks.columns, "left").fillna(0, counts)
+    return filled.select(*weeks.columns, *counts, still_open.alias("open_issues"), "mean_lead_days")
+
+
 def owner_weekly_load(issues: DataFrame, today: date) -> DataFrame:
     """The remaining hours of open tasks per owner and week, each task spread evenly over the days it has left."""
     weeks = expand_weeks(effort.effort_windows(unclosed(issues), today), "INICIO_PRORR", "FIN_PRORR")
@@ -164,3 +234,20 @@ def site_peak_concurrency(issues: DataFrame, today: date) -> DataFrame:
             F.sum(F.when(F.col("active") > 0, days)).alias("busy_days"),
         )
     )
+
+
+def _channels(project_channels: DataFrame) -> DataFrame:
+    """The channel that staffs each project: the first in code-point order of those that the sheet gives it."""
+    return project_channels.groupBy(F.col("solucion").alias("SOLUCION")).agg(
+        F.min(empty_to_null(F.col("codigo_canal"))).alias("CODIGO_CANAL")
+    )
+
+
+def _capacities(channel_capacity: DataFrame) -> DataFrame:
+    return channel_capacity.groupBy(F.col("codigo_canal").alias("CODIGO_CANAL"), F.col("mes").alias("MES")).agg(
+        F.sum(coerce_numeric(F.col("hbs_capacidad"), "decimal(38,18)")).cast("double").alias("HBS_CAPACIDAD")
+    )
+
+
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

@@ -10,6 +10,7 @@ from dataclasses import fields
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import DataFrame, SparkSession
 
 from worktally.catalog import jobs
@@ -22,6 +23,8 @@ from worktally.streaming.runner import Pace
 
 logger = logging.getLogger(__name__)
 
+RESULTS = "results"
+
 
 def instant(text: str) -> datetime:
     """An ISO date or timestamp; without an offset it is UTC."""
@@ -54,6 +57,7 @@ OPTION_KINDS = {
     Sequence[str]: {"nargs": "+"},
     Sequence[date]: {"nargs": "+", "type": date.fromisoformat, "metavar": "DATE"},
 }
+OPTION_KINDS |= {kind | None: OPTION_KINDS[kind] for kind in (str, int, datetime)}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -73,17 +77,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s [%(levelname)s] %(message)s")
     logging.getLogger("worktally").setLevel(logging.INFO)
-    owns_session = SparkSession.getActiveSession() is None
+    owns_session = not _has_session()
     spark = build_session()
     with spark if owns_session else nullcontext(), staging_scope():
         output = output_folder(spark, output)
         if "output" in parameters:
-            job(spark, folder, output=output, **options)
-        elif as_csv:
-            Workbook(spark, output).write(Tab(name, job(spark, folder, **options)))
+            # The job has the output folder for its own tables, so what it returns goes beside them.
+            options["output"], output = output, f"{output}/{RESULTS}"
+        result = job(spark, folder, **options)
+        if as_csv:
+            Workbook(spark, output).write(Tab(name, result))
         else:
-            publish_table(job(spark, folder, **options), output, name)
-    logger.info("Job %s has written its result to %s", name, output)
+            publish_table(result, output, name)
+    logger.info("Job %s has written its result to %s/%s", name, output, name)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -100,8 +106,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     parameters = inspect.signature(job).parameters
     command.add_argument("--input", required=True, help="the folder of the export")
     command.add_argument("--output", required=True, help="the folder to write to")
-    if "output" not in parameters:
-        command.add_argument("--csv", action="store_true", help="write a workbook tab rather than a Parquet table")
+    command.add_argument("--csv", action="store_true", help="write the result as a workbook tab rather than as Parquet")
     if "settings" in parameters:
         command.add_argument("--category", required=True, help="the project category that makes up the portfolio")
         command.add_argument("--as-of", required=True, type=instant, help="the instant that counts as now")
@@ -117,6 +122,14 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
 
 
+def _has_session() -> bool:
+    """Whether any thread of this program has started a session."""
+    try:
+        return bool(SparkSession.active())
+    except PySparkRuntimeError:
+        return False
+
+
 def _take(options: dict, kind: type) -> object:
     """Move the options that are the fields of a dataclass into an instance of it."""
     return kind(**{field.name: options.pop(field.name) for field in fields(kind)})

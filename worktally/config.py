@@ -1,6 +1,6 @@
 """The words a tracker uses for its work, and the parameters of one run."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 
 # The state groups that the reports print.
@@ -78,9 +78,12 @@ def _is_instant(value: object) -> bool:
     return isinstance(value, datetime) and value.tzinfo is not None
 
 
-# What a job uses when it is called without settings. The instants are pinned, so such a call is reproducible.
+# What a job uses, with a warning, when it is called without settings. Pinned instants keep such a call reproducible.
 DEFAULT_SETTINGS = Settings(
     category="ROLLOUT",
     as_of=datetime(2024, 2, 10, 12, tzinfo=UTC),
     exported_at=datetime(2024, 1, 13, tzinfo=UTC),
 )
+
+# For the jobs that take no settings, since their result depends on neither the category nor the time.
+VOCABULARY_ONLY = replace(DEFAULT_SETTINGS)

@@ -34,6 +34,11 @@ class Location:
         found = self.file_system.globStatus((self / f"*/{file_name}").hadoop_path) or []
         return sorted(status.getPath().getParent().getName() for status in found)
 
+    def entries(self, pattern: str = "*") -> list[str]:
+        """The names of the files and folders in this one that match a glob pattern, sorted."""
+        found = self.file_system.globStatus((self / pattern).hadoop_path) or []
+        return sorted(status.getPath().getName() for status in found)
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
         self.file_system.mkdirs(target.hadoop_path.getParent())

@@ -59,6 +59,16 @@ def integer_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
+def number_text(value: Column) -> Column:
+    """A variant that holds a number as it was written, and a boolean as 1 or 0; null for every other kind of value."""
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(kind == "BOOLEAN", value.cast("int").cast("string"))
+        .when((kind == "BIGINT") | kind.startswith("DECIMAL"), value.cast("string"))
+        .when(F.try_variant_get(value, '$["#number"]', "boolean"), F.try_variant_get(value, "$.value", "string"))
+    )
+
+
 def text_at(value: Column, path: str = "$") -> Column:
     """The string at a path of a variant, or the JSON of whatever else is there; null if absent or null."""
     found = F.try_variant_get(value, path, "variant")
@@ -121,6 +131,13 @@ def _leaves(value: Column) -> Column:
         items = F.filter(F.transform(list_items(item), _unwrap), lambda inner: ~F.is_variant_null(inner))
         return F.when(list_items(item).isNull(), F.array(item)).when(F.size(items) > 0, items).otherwise(empty_text)
 
-    return F.aggregate(
-        _levels(value, "["), F.array(_unwrap(value)), lambda items, _: F.flatten(F.transform(items, open_list))
-    )
+    def with_flag(items: Column) -> Column:
+        has_lists = F.exists(items, lambda item: list_items(item).isNotNull())
+        return F.struct(items.alias("items"), has_lists.alias("has_lists"))
+
+    def open_level(state: Column, _: Column) -> Column:
+        # There are as many steps as brackets, but only one per level of nesting has anything to do.
+        opened = _once(F.flatten(F.transform(state["items"], open_list)), with_flag)
+        return F.when(state["has_lists"], opened).otherwise(state)
+
+    return F.aggregate(_levels(value, "["), _once(F.array(_unwrap(value)), with_flag), open_level)["items"]

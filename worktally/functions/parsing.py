@@ -1,7 +1,10 @@
 """Strict readers of hand-typed text. What cannot be read becomes null and never fails a job."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Spark's casts also accept padding, partial dates and zone names, so the shape is checked first.
 TIME_TEXT = r"^(?!0000)\d{4}-\d{2}-\d{2}(?:T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:?\d{2})?)?\z"
@@ -18,9 +21,22 @@ def parse_number(text: Column, data_type: str = "double") -> Column:
     return F.when(text.rlike(NUMBER_TEXT), text.try_cast(data_type))
 
 
-def coerce_numeric(text: Column, data_type: str = "double") -> Column:
-    """Like :func:`parse_number`, but anything unreadable counts 0."""
-    return F.coalesce(parse_number(text, data_type), F.lit(0).cast(data_type))
+def coerce_numeric(
+    value: Column, data_type: str = "double", given: T.DataType = T.StringType(), truncate: bool = False
+) -> Column:
+    """A value of the ``given`` type as a number, cut toward zero if asked. Whatever is no finite number counts 0.
+
+    Text is read by :func:`parse_number`, true is 1, and a number keeps its value however it would be printed.
+    """
+    match given:
+        case T.StringType():
+            number = parse_number(value, data_type)
+        case T.NumericType() | T.BooleanType():
+            number = F.when(F.abs(value.cast("double")) < math.inf, value.try_cast(data_type))
+        case _:
+            number = F.lit(None)
+    number = F.coalesce(number, F.lit(0).cast(data_type))
+    return (number - number % 1).cast(data_type) if truncate else number
 
 
 def empty_to_null(text: Column) -> Column:

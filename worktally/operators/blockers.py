@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from worktally.config import BLOCKED
 from worktally.functions.measures import age_in_days
-from worktally.operators.comments import COMMENT_COLUMNS, recent_comments
+from worktally.operators.comments import COMMENT_COLUMNS, comments_for_keys, recent_or_unreadable, stage_and_warn
 from worktally.operators.issues import issues_in_state
-from worktally.operators.keyed import distinct_keys, lookup, named_in
+from worktally.operators.keyed import lookup, named_in
+from worktally.operators.relations import edges_labelled
 
 # The columns of the blocker report, in report order.
 BLOCKER_COLUMNS = (
@@ -17,8 +18,11 @@ BLOCKER_COLUMNS = (
     "INICIO_BLOQUEO", "CENTRO", "HBS_RESTANTES", "RESPONSABLE_BLOQUEO", "SERVICIO_BLOQUEO", "DIAS",
 )
 
-# The report's columns that hold on any day, and the one that the blocker's age is worked out from.
-UNAGED_COLUMNS = (*(name for name in BLOCKER_COLUMNS if name not in ("INICIO_BLOQUEO", "DIAS")), "blocker_created")
+# The columns of the dependency register. The first four describe the link and the issue that has it.
+DEPENDENCY_COLUMNS = (
+    "CLAVE_ORIGEN", "edge_pos", "SOLUCION", "ESTADO_AGRUPADO", "CLAVE_BLOQUEO", "TITULO_BLOQUEO",
+    "DESCRIPCION_BLOQUEO", "INICIO_BLOQUEO", "ACTUALIZACION_BLOQUEO", "RESPONSABLE_BLOQUEO", "SERVICIO_BLOQUEO",
+)
 
 # What an issue's columns are called when it is shown as the blocker of another.
 BLOCKER_NAMES = {
@@ -75,11 +79,13 @@ def blocker_loads(portfolio: DataFrame, issues: DataFrame) -> DataFrame:
     return loads.join(as_blockers(issues), "CLAVE_BLOQUEO")
 
 
-def affected_by(waiting: DataFrame, changed: DataFrame) -> DataFrame:
-    """The issues of ``waiting`` that are named in the ``CLAVE`` column of ``changed``, or depend on one that is."""
-    watched = waiting.select("CLAVE", F.explode(F.flatten(F.array_compact(F.array(F.array("CLAVE"), "depends_on")))))
-    touched = lookup(watched.toDF("CLAVE", "watched"), distinct_keys(changed, "CLAVE", "watched"), "watched")
-    return waiting.join(touched, "CLAVE", "left_semi")
+def dependency_links(waiting: DataFrame, issues: DataFrame, blocking_label: str) -> DataFrame:
+    """One row per blocking link of ``waiting`` to one of ``issues``. A repeated link stays, with its ``edge_pos``."""
+    links = edges_labelled(waiting.select("CLAVE", "SOLUCION", "ESTADO_AGRUPADO", F.inline("edges")), blocking_label)
+    names = BLOCKER_NAMES | {"ACTUALIZACION": "ACTUALIZACION_BLOQUEO"}
+    targets = issues.select(*names).withColumnsRenamed(names)
+    resolved = lookup(links.withColumnRenamed("CLAVE_DESTINO", "CLAVE_BLOQUEO"), targets, "CLAVE_BLOQUEO")
+    return resolved.withColumn("INICIO_BLOQUEO", F.date_trunc("day", "blocker_created"))
 
 
 def with_blockers(waiting: DataFrame, issues: DataFrame) -> DataFrame:
@@ -106,5 +112,8 @@ def blocker_report(portfolio: DataFrame, issues: DataFrame, today: date) -> Data
 
 
 def blocker_comments(portfolio: DataFrame, issues: DataFrame, comments: DataFrame, cutoff: datetime) -> DataFrame:
-    """The comments since ``cutoff`` on the blockers of the blocked portfolio issues."""
-    return recent_comments(comments, lookup_blockers(portfolio, issues), cutoff).select(*COMMENT_COLUMNS)
+    """The comments since ``cutoff`` on the blockers of the blocked portfolio issues. Warns of unreadable ones."""
+    found = comments_for_keys(recent_or_unreadable(comments, cutoff), lookup_blockers(portfolio, issues))
+    is_unreadable = F.col("FECHA_COMENTARIO").isNull()
+    found = stage_and_warn(found.select("comment_id", *COMMENT_COLUMNS).distinct(), is_unreadable.cast("int"))
+    return found.where(~is_unreadable).select(*COMMENT_COLUMNS)

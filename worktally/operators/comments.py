@@ -3,13 +3,14 @@
 import logging
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from worktally.functions.issue import project_key
 from worktally.functions.parsing import parse_utc
 from worktally.operators.columns import with_costly_column
 from worktally.operators.keyed import latest, lookup
+from worktally.scratch import stage
 
 logger = logging.getLogger(__name__)
 
@@ -48,10 +49,13 @@ def unreadable(comments: DataFrame) -> DataFrame:
     return rejected.drop("FECHA_COMENTARIO").withColumn("reason", F.lit("unreadable_time"))
 
 
-def warn_of_unreadable(comments: DataFrame) -> None:
-    """Log how many comment rows the reports will skip. Only the time column is read for this."""
-    if count := unreadable(comments).count():
+def stage_and_warn(rows: DataFrame, skipped: Column | str = "skipped") -> DataFrame:
+    """Stage rows, and log how many unreadable comments they stand for. These are counted as the rows are written."""
+    counter = Observation()
+    table = stage(rows.observe(counter, F.sum(skipped).alias("skipped")))
+    if count := counter.get["skipped"]:
         logger.warning("Skipping %d comment rows whose time is unreadable", count)
+    return table
 
 
 def comments_for_keys(comments: DataFrame, keys: DataFrame) -> DataFrame:
@@ -65,8 +69,14 @@ def written_since(comments: DataFrame, cutoff: datetime) -> DataFrame:
     ISO text sorts by time to within its offset, which is under a day. The looser test on the text reaches the
     Parquet scan and lets it skip the old part of the log unread.
     """
-    day_before = (cutoff.astimezone(UTC) - timedelta(days=1)).date().isoformat()
-    return readable(comments.where(F.col("created") >= day_before)).where(F.col("FECHA_COMENTARIO") >= F.lit(cutoff))
+    return readable(comments.where(_may_be_since(cutoff))).where(F.col("FECHA_COMENTARIO") >= F.lit(cutoff))
+
+
+def recent_or_unreadable(comments: DataFrame, cutoff: datetime) -> DataFrame:
+    """Like :func:`written_since`, with the unreadable comments too unless their time begins like an older date."""
+    created, written = F.col("created"), F.col("FECHA_COMENTARIO")
+    candidates = comments.where(_may_be_since(cutoff) | created.isNull() | (created < "2000"))
+    return with_costly_column(candidates, "FECHA_COMENTARIO", written).where(written.isNull() | (written >= cutoff))
 
 
 def recent_comments(comments: DataFrame, keys: DataFrame, cutoff: datetime) -> DataFrame:
@@ -83,3 +93,15 @@ def latest_comments(comments: DataFrame) -> DataFrame:
 def last_comment(comments: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per row of ``keys`` with that issue's latest comment, or with nulls if it has none."""
     return keys.select("CLAVE").join(latest_comments(comments), "CLAVE", "left")
+
+
+def thread_summaries(comments: DataFrame) -> DataFrame:
+    """The :func:`latest_comments`, and for every issue the number of unreadable comment rows that were ``skipped``."""
+    written = F.col("FECHA_COMENTARIO")
+    entry = F.when(written.isNotNull(), F.struct(written, "comment_id", "AUTOR_COMENTARIO", "COMENTARIO"))
+    threads = comments.groupBy("CLAVE").agg(F.max(entry).alias("last"), F.count_if(written.isNull()).alias("skipped"))
+    return threads.select("CLAVE", "last.*", "skipped").drop("comment_id").withColumnsRenamed(LAST_COMMENT_NAMES)
+
+
+def _may_be_since(cutoff: datetime) -> Column:
+    return F.col("created") >= (cutoff.astimezone(UTC) - timedelta(days=1)).date().isoformat()

@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worktally.functions.documents import json_text, list_items, normalize_value, text_at
+from worktally.functions.documents import json_text, list_items, normalize_value, number_text, text_at
+from worktally.functions.issue import project_key
 from worktally.functions.links import LINK_SIDES
-from worktally.operators.columns import unambiguous_names
+from worktally.functions.measures import total
+from worktally.functions.parsing import NUMBER_TEXT
+from worktally.operators.columns import unambiguous_names, with_costly_column
 from worktally.schemas import BUILT_IN_FIELDS, FIELD_COLUMNS
 
 # The columns that identify a raw issue.
 ENTRY = ("response_id", "page_pos", "CLAVE")
 TABLE_COLUMNS = (*ENTRY, *FIELD_COLUMNS.values())
 
-# A wide table is limited by what Spark can plan. The long form has no such limit.
-MAX_WIDE_COLUMNS = 5_000
-
 
 def field(field_id: Column | str) -> Column:
     """One member of a raw issue's ``fields``, or null. If the payload names it twice, the later counts."""
@@ -42,17 +42,40 @@ def flatten_issue_fields(raw_issues: DataFrame, catalog: DataFrame) -> DataFrame
     Where two members of an issue get the same name, the later in the payload wins. Each row can tell that from
     its own issue's member list, so the fields are never shuffled to find the winner.
     """
-    ids_by_name = catalog.groupBy("field_name").agg(F.collect_list("field_id").alias("namesakes"))
-    names = ids_by_name.withColumn("field_id", F.explode("namesakes"))
-    members = raw_issues.withColumn("member_ids", F.map_keys("fields")).select(
-        *ENTRY, "member_ids", F.posexplode("fields").alias("place", "field_id", "value")
-    )
-    later_ids = F.slice("member_ids", F.col("place") + 2, F.size("member_ids"))
-    return (
-        members.join(names, "field_id")
-        .where(~F.arrays_overlap("namesakes", later_ids))
-        .select(*ENTRY, "field_name", normalize_value(F.col("value")).alias("field_value"))
+    members = _named_members(raw_issues, catalog)
+    return members.select(*ENTRY, "field_name", normalize_value(F.col("value")).alias("field_value"))
+
+
+def field_totals(raw_issues: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every field summed as a measure per project, whatever type its values have.
+
+    Numbers, booleans and number text are ``numeric_values``; the ``other_values`` that are not null count 0. Whole
+    parts and fractions are summed apart as decimals, which is exact for 28 digits before the point and 18 after it.
+    ``whole_total`` is the sum cut toward zero, and null if that is no 64-bit integer.
+    """
+    text, number = F.col("field_value"), F.col("number")
+    values = with_costly_column(_named_members(raw_issues, catalog), "field_value", normalize_value(F.col("value")))
+    spelled = F.coalesce(number_text(F.col("value")), F.when(text.rlike(NUMBER_TEXT), text))
+    exact = number.try_cast("decimal(38,18)")
+    whole = F.coalesce(F.when(exact < 0, F.ceil(exact)), F.floor(exact), number.try_cast("decimal(28,0)"))
+    sums = (
+        with_costly_column(values, "number", spelled)
+        .groupBy(project_key(F.col("CLAVE")).alias("SOLUCION"), "field_name")
+        .agg(
+            F.count(number).alias("numeric_values"),
+            F.count(F.when(number.isNull(), text)).alias("other_values"),
+            (total(whole) + F.floor(total(exact % 1))).alias("floor"),
+            F.pmod(total(exact % 1), F.lit(1)).alias("fraction"),
+            total(F.when(whole.isNull(), number.cast("double"))).alias("vast"),
+        )
     )
+    floor, fraction, vast = F.col("floor"), F.col("fraction"), F.col("vast")
+    toward_zero = floor + ((floor < 0) & (fraction > 0)).cast("int")
+    results = {
+        "total": floor.cast("double") + fraction.cast("double") + vast,
+        "whole_total": F.when(F.abs(vast) < 1, toward_zero.try_cast("long")),
+    }
+    return sums.withColumns(results).drop("floor", "fraction", "vast")
 
 
 def known_report_fields(catalog: DataFrame) -> list[str]:
@@ -91,9 +114,7 @@ def widen(entries: DataFrame, long_form: DataFrame, wanted: DataFrame) -> DataFr
 
     Names that differ only in case are numbered apart. Each column's exact name is in its metadata.
     """
-    names = sorted(row.field_name for row in wanted.select("field_name").take(MAX_WIDE_COLUMNS + 1))
-    if len(names) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"More than {MAX_WIDE_COLUMNS} fields are filled; use the long form instead")
+    names = sorted(row.field_name for row in wanted.select("field_name").collect())
     by_name = F.map_from_entries(F.collect_list(F.struct("field_name", "field_value")))
     values = long_form.groupBy(*ENTRY).agg(by_name.alias("by_name"))
     headers = unambiguous_names([*ENTRY, *names])[len(ENTRY) :]
@@ -103,6 +124,18 @@ def widen(entries: DataFrame, long_form: DataFrame, wanted: DataFrame) -> DataFr
     )
 
 
+def _named_members(raw_issues: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per raw issue and catalog name, with the parsed ``value``."""
+    ids_by_name = catalog.groupBy("field_name").agg(F.collect_list("field_id").alias("namesakes"))
+    names = ids_by_name.withColumn("field_id", F.explode("namesakes"))
+    members = raw_issues.withColumn("member_ids", F.map_keys("fields")).select(
+        *ENTRY, "member_ids", F.posexplode("fields").alias("place", "field_id", "value")
+    )
+    later_ids = F.slice("member_ids", F.col("place") + 2, F.size("member_ids"))
+    winners = members.join(names, "field_id").where(~F.arrays_overlap("namesakes", later_ids))
+    return winners.select(*ENTRY, "field_name", "value")
+
+
 def _typed_links(links: Column) -> Column:
     def typed(link: Column) -> Column:
         def text(path: str) -> Column:

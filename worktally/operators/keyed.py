@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most rows that a key filter can have, which bounds its broadcast. Each is a word of 64 bits, and a key sets three
+# in one of them. About one other key in twenty passes a filter of 20 million keys, and more pass a fuller one.
+FILTER_WORDS = 1 << 21
+
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
@@ -33,6 +37,20 @@ def named_in(issues: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return issues.join(distinct_keys(rows, column), "CLAVE")
 
 
+def screen_by_keys(rows: DataFrame, keys: DataFrame, column: str = "CLAVE") -> DataFrame:
+    """The rows whose ``column`` is among that of ``keys``, and by chance a few others, without shuffling the rows.
+
+    The keys are broadcast as a Bloom filter, so this belongs ahead of costly work that an exact join follows.
+    """
+    code = F.xxhash64(column)
+    word = F.pmod(code, F.lit(FILTER_WORDS))
+    places = (F.shiftrightunsigned(code, shift).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    return rows.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "left_semi")
+
+
 def lookup(many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows whose keys may be hot to a table with few rows per key, so that hot keys are split over tasks.
 

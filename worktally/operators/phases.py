@@ -118,9 +118,7 @@ def _exact_amount(issues: DataFrame, measure: str) -> tuple[Column, int]:
     """A measure in a type that adds up exactly, and how much of that amount makes one unit of the measure."""
     if SECONDS_COLUMNS.get(measure) in issues.columns:
         return F.col(SECONDS_COLUMNS[measure]), SECONDS_PER_HOUR
-    match issues.schema[measure].dataType:
-        case T.IntegralType():
-            return F.col(measure), 1
-        case T.StringType():
-            return coerce_numeric(F.col(measure), "decimal(30,12)"), 1
-    return F.col(measure).try_cast("decimal(30,12)"), 1
+    given = issues.schema[measure].dataType
+    if isinstance(given, T.IntegralType):
+        return F.col(measure), 1
+    return coerce_numeric(F.col(measure), "decimal(30,12)", given), 1

@@ -5,24 +5,23 @@ from pyspark.sql import functions as F
 
 from worktally.config import BLOCKED
 from worktally.functions.issue import in_state
-from worktally.operators.comments import LAST_COMMENT_NAMES, latest_comments
+from worktally.operators.comments import LAST_COMMENT_NAMES
 from worktally.operators.issues import ISSUE_COLUMNS
 from worktally.operators.relations import attach_relations
 
 REGISTER_COLUMNS = (*ISSUE_COLUMNS, *LAST_COMMENT_NAMES.values(), "RELACIONES")
 
 
-def attach_last_comment(issues: DataFrame, comments: DataFrame) -> DataFrame:
+def attach_last_comment(issues: DataFrame, last_comments: DataFrame) -> DataFrame:
     """Add the time, author and text of the latest comment to blocked issues; all others get nulls.
 
-    The log is cut to one row per issue before the join, so a runaway thread does not skew it.
+    ``last_comments`` has at most one row per issue, so a runaway thread does not skew the join.
     """
-    last = latest_comments(comments).withColumnRenamed("CLAVE", "commented_key")
-    return issues.join(last, (F.col("CLAVE") == F.col("commented_key")) & in_state(BLOCKED), "left").drop(
-        "commented_key"
-    )
+    last = last_comments.withColumnRenamed("CLAVE", "commented_key")
+    is_shown = (F.col("CLAVE") == F.col("commented_key")) & in_state(BLOCKED)
+    return issues.join(last, is_shown, "left").drop("commented_key")
 
 
-def issue_register(issues: DataFrame, comments: DataFrame) -> DataFrame:
+def issue_register(issues: DataFrame, last_comments: DataFrame) -> DataFrame:
     """``REGISTER_COLUMNS`` for each issue, followed by the ``source_pos`` to sort a published register by."""
-    return attach_last_comment(attach_relations(issues), comments).select(*REGISTER_COLUMNS, "source_pos")
+    return attach_last_comment(attach_relations(issues), last_comments).select(*REGISTER_COLUMNS, "source_pos")

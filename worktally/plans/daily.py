@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worktally.analyses.audits import search_completeness
-from worktally.config import DEFAULT_SETTINGS, Settings
+from worktally.config import BLOCKED, DEFAULT_SETTINGS, Settings
 from worktally.operators import blockers, columns, effort, fields, phases, register
-from worktally.operators.comments import COMMENT_COLUMNS, unreadable, warn_of_unreadable
-from worktally.operators.issues import clean, current_issues
+from worktally.operators.comments import COMMENT_COLUMNS, latest_comments, stage_and_warn, thread_summaries, unreadable
+from worktally.operators.issues import clean, current_issues, issues_in_state
+from worktally.operators.keyed import screen_by_keys
 from worktally.operators.relations import attach_relations
 from worktally.scratch import output_folder, stage, staging_scope
 from worktally.session import in_parallel
@@ -50,11 +51,7 @@ def daily_reports(
     tracker = Tracker(spark, folder, settings)
     workbook = Workbook(spark, output_folder(spark, output))
     with staging_scope():
-        issues, comments = tracker.issues, tracker.comments
-        tabs, _ = in_parallel(
-            spark, [partial(_report_tabs, tracker, issues, comments), partial(warn_of_unreadable, comments)]
-        )
-        sizes = _publish(workbook, tabs)
+        sizes = _publish(workbook, _report_tabs(tracker, tracker.issues, tracker.comments, tracker.comments_on_blocked))
     return columns.literal_table(spark, sizes, "tab_name string, row_count bigint, column_count int")
 
 
@@ -82,7 +79,8 @@ def daily_reports_from_payloads(
                 partial(_fetched_comments, tracker, quarantine),
             ],
         )
-        sizes = _publish(Workbook(spark, output), _report_tabs(tracker, issues, comments))
+        on_blocked = screen_by_keys(comments, issues_in_state(issues, BLOCKED))
+        sizes = _publish(Workbook(spark, output), _report_tabs(tracker, issues, comments, on_blocked))
     counts = [*((name, rows) for name, rows, _ in sizes), (BAD_PAGES, bad_pages), (BAD_COMMENT_CALLS, bad_calls)]
     return columns.literal_table(spark, counts, "dataset string, row_count bigint")
 
@@ -93,18 +91,41 @@ def write_report(
     """Replace only the register tab of the workbook in ``output``, and return that tab as read back."""
     tracker = Tracker(spark, folder, settings)
     workbook = Workbook(spark, output_folder(spark, output))
-    tab = _register_tab(register.issue_register(tracker.portfolio, tracker.comments))
+    tab = _register_tab(register.issue_register(tracker.portfolio, latest_comments(tracker.comments_on_blocked)))
     workbook.write(tab)
     return workbook.read(tab.name, tab.header)
 
 
 def read_report(
-    spark: SparkSession, folder: str, *, tab: str = sheets.FOLLOWUP_TAB, header: Sequence[str] = sheets.FOLLOWUP_COLUMNS
+    spark: SparkSession, folder: str, *, tab: str = sheets.FOLLOWUP_TAB, header: Sequence[str] = ()
+) -> DataFrame:
+    """One tab of all team workbooks as a table of text; by default the follow-up notes.
+
+    Without a ``header``, the notes have their five usual columns and any other tab has those that its headers name.
+    """
+    sheet_rows = Export(spark, folder).table("sheet_rows")
+    sheets.warn_of_missing_tabs(sheet_rows, tab)
+    if header or tab == sheets.FOLLOWUP_TAB:
+        return sheets.read_tab(sheet_rows, tab, header or sheets.FOLLOWUP_COLUMNS)
+    return sheets.read_whole_tab(sheet_rows, tab)
+
+
+def import_workbooks(
+    spark: SparkSession, folder: str, *, output: str | None = None, workbook: int | None = None, tab: str | None = None
 ) -> DataFrame:
-    """One tab of all team workbooks as a table of text; by default the follow-up notes."""
+    """Every cell of the team workbooks under the name that its own tab's header gives it.
+
+    ``workbook`` and ``tab`` narrow this down. A chosen tab is also written as the table ``imported_tab``, with the
+    columns of its header.
+    """
     sheet_rows = Export(spark, folder).table("sheet_rows")
+    if workbook is not None:
+        sheet_rows = sheet_rows.where(F.col("workbook_id") == workbook)
     sheets.warn_of_missing_tabs(sheet_rows, tab)
-    return sheets.read_tab(sheet_rows, tab, header)
+    if tab is None:
+        return sheets.named_cells(sheet_rows)
+    publish_table(sheets.read_whole_tab(sheet_rows, tab), output_folder(spark, output), "imported_tab")
+    return sheets.named_cells(sheet_rows.where(F.col("tab_name") == tab))
 
 
 def format_for_export(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -121,18 +142,19 @@ def format_for_export(spark: SparkSession, folder: str, settings: Settings = DEF
     return columns.format_for_export(timing)
 
 
-def _report_tabs(tracker: Tracker, issues: DataFrame, comments: DataFrame) -> list[Tab]:
+def _report_tabs(tracker: Tracker, issues: DataFrame, comments: DataFrame, on_blocked: DataFrame) -> list[Tab]:
     """The five tabs, from the comment log and from the cleaned issues of all projects, which are computed once."""
     # The issues have just been shuffled by key, so here the last comments can be joined without moving them again.
-    issues = stage(register.attach_last_comment(issues, comments))
+    issues = stage_and_warn(register.attach_last_comment(issues, thread_summaries(on_blocked)))
     portfolio, settings = tracker.in_portfolio(issues), tracker.settings
     on_blockers = blockers.blocker_comments(portfolio, issues, comments, settings.comment_cutoff)
+    blocked = blockers.blocker_report(portfolio, issues, settings.today)
     return [
         _register_tab(attach_relations(portfolio)),
         Tab(PHASES_TAB, phases.phase_matrix(portfolio, settings.vocabulary.phases), effort.SITE),
-        Tab(BLOCKERS_TAB, blockers.blocker_report(portfolio, issues, settings.today), ["CLAVE", "CLAVE_BLOQUEO"]),
+        Tab(BLOCKERS_TAB, blocked.sortWithinPartitions("CLAVE", "CLAVE_BLOQUEO")),
         Tab(EFFORT_TAB, effort.monthly_effort(portfolio, settings.today), effort.SITE_MONTH),
-        Tab(COMMENTS_TAB, on_blockers, COMMENT_COLUMNS),
+        Tab(COMMENTS_TAB, on_blockers.sortWithinPartitions(*COMMENT_COLUMNS)),
     ]
 
 

@@ -10,7 +10,7 @@ from worktally.tracker import Tracker
 def unlinked_mentions(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Likely unrecorded blockers: issues that the comments of a blocked issue mention but that it has no link to."""
     tracker = Tracker(spark, folder, settings)
-    return discussion.unlinked_mentions(tracker.portfolio, tracker.issues, tracker.comments)
+    return discussion.unlinked_mentions(tracker.issues, tracker.portfolio_projects, tracker.comments)
 
 
 def first_response_times(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Batch jobs that bring stored tables up to date with the changes that have arrived since their last run."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from worktally.config import DEFAULT_SETTINGS, Settings
@@ -9,7 +11,10 @@ from worktally.operators.issues import CLEAN_COLUMNS
 from worktally.operators.keyed import lookup
 from worktally.operators.versions import surviving
 from worktally.scratch import output_folder, stage, staging_scope
+from worktally.sources.archive import CommentArchive
+from worktally.sources.export import Export
 from worktally.sources.issue_table import merge_arrivals, open_issue_table
+from worktally.sources.results import declare_result, read_result
 from worktally.sources.stored import StoredTable, pin_parameters
 from worktally.tracker import Tracker
 
@@ -31,8 +36,9 @@ def issue_upsert(
     home = Location(spark, output_folder(spark, output)) / "issue_upsert"
     pin_parameters(home, vocabulary=settings.vocabulary)
     issues = open_issue_table(home / "issues", tracker.issues, CLEAN_COLUMNS)
+    declare_result(home, issues, [*CLEAN_COLUMNS, "update_id"], unless="is_deleted")
     merge_arrivals(issues, tracker.updates, batches)
-    return surviving(issues.read()).select(*CLEAN_COLUMNS, "update_id")
+    return read_result(spark, home.path)
 
 
 def incremental_monthly_effort(
@@ -49,6 +55,7 @@ def incremental_monthly_effort(
     exported = effort.monthly_effort(issues.read(through=0), settings.today)
     report = StoredTable(home / "report", exported.schema, effort.SITE)
     report.load(exported)
+    declare_result(home, report)
 
     merge_arrivals(issues, tracker.in_portfolio(tracker.updates), batches=1)
     # The report takes the number of the issue batch it reflects, so after a stop it catches up from where it was.
@@ -59,3 +66,17 @@ def incremental_monthly_effort(
             at_sites = lookup(surviving(issues.read()), sites, effort.SITE, "left_semi")
             report.commit(issues.last_batch, effort.monthly_effort(at_sites, settings.today), cleared=sites)
     return report.read()
+
+
+def comment_archive(
+    spark: SparkSession, folder: str, *, output: str | None = None, batches: int = 3, since: datetime | None = None
+) -> DataFrame:
+    """Keep the comment log as a typed archive by month, with each comment once however often it was delivered.
+
+    What has arrived since the last run is added in up to ``batches`` batches. Returns the archive together with its
+    quarantine or, with ``since``, only the comments from then on, for which no older month is read.
+    """
+    delivered = Export(spark, folder).table("issue_comments")
+    archive = CommentArchive(Location(spark, output_folder(spark, output)) / "comment_archive")
+    archive.take_in(delivered, batches)
+    return archive.read() if since is None else archive.written_since(since)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from worktally.config import DEFAULT_SETTINGS, Settings
 from worktally.operators import fields
 from worktally.operators.comments import readable, unreadable
+from worktally.operators.keyed import latest
 from worktally.scratch import output_folder, stage, staging_scope
 from worktally.session import in_parallel
 from worktally.sources import responses
@@ -74,6 +75,13 @@ def flatten_issue_fields(spark: SparkSession, folder: str) -> DataFrame:
     return fields.flatten_issue_fields(_raw_issues(export), export.catalog("field_catalog"))
 
 
+def field_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the fetched issues' latest versions totalled per project, with what is no number counting 0."""
+    export = Export(spark, folder)
+    newest = latest(_raw_issues(export), ["CLAVE"], ["response_id", "page_pos"])
+    return fields.field_totals(newest, export.catalog("field_catalog"))
+
+
 def issues_to_table(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Flatten the fetched issues into the table ``flat_issues``, which has the report's columns and the links."""
     export = Export(spark, folder)

@@ -31,6 +31,18 @@ def capacity_utilisation(spark: SparkSession, folder: str, settings: Settings =
     )
 
 
+def capacity_carryover(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The hours that each channel cannot staff, overdue ones included, carried on until its backlog clears."""
+    tracker = Tracker(spark, folder, settings)
+    sheets = tracker.export.catalog("project_channels"), tracker.export.catalog("channel_capacity")
+    return workload.capacity_carryover(tracker.portfolio, tracker.portfolio_projects, *sheets, settings.today)
+
+
+def weekly_throughput(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The issues created and resolved per project and week, with the open backlog and the time to resolve."""
+    return workload.weekly_throughput(Tracker(spark, folder, settings).portfolio)
+
+
 def owner_weekly_load(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The remaining hours per owner and week, to show who is overloaded and when."""
     return workload.owner_weekly_load(Tracker(spark, folder, settings).portfolio, settings.today)

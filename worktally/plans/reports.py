@@ -14,8 +14,8 @@ from worktally.tracker import Tracker
 def issue_register(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Every portfolio issue with its cleaned fields, its links as text and, if it is blocked, its last comment."""
     tracker = Tracker(spark, folder, settings)
-    comments.warn_of_unreadable(tracker.comments)
-    return register.issue_register(tracker.portfolio, tracker.comments).drop("source_pos")
+    last_comments = comments.stage_and_warn(comments.thread_summaries(tracker.comments_on_blocked))
+    return register.issue_register(tracker.portfolio, last_comments).drop("source_pos")
 
 
 def monthly_effort(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -37,7 +37,6 @@ def blocker_report(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 def blocker_comments(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """What was said on the current blockers within the look-back."""
     tracker = Tracker(spark, folder, settings)
-    comments.warn_of_unreadable(tracker.comments)
     return blockers.blocker_comments(tracker.portfolio, tracker.issues, tracker.comments, settings.comment_cutoff)
 
 
@@ -56,6 +55,13 @@ def relation_summary(spark: SparkSession, folder: str, settings: Settings = DEFA
     return relations.relation_summary(Tracker(spark, folder, settings).issues)
 
 
+def dependency_register(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every dependency link of the portfolio's issues, blocked or not and repeats included, with its blocker."""
+    tracker = Tracker(spark, folder, settings)
+    links = blockers.dependency_links(tracker.portfolio, tracker.issues, settings.vocabulary.blocking_label)
+    return links.withColumnRenamed("CLAVE", "CLAVE_ORIGEN").select(*blockers.DEPENDENCY_COLUMNS)
+
+
 def last_comment(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The latest comment of every portfolio issue, blocked or not."""
     tracker = Tracker(spark, folder, settings)

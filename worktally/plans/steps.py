@@ -140,7 +140,7 @@ def attach_relations(spark: SparkSession, folder: str, settings: Settings = DEFA
 def attach_last_comment(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each portfolio issue with its last comment if it is blocked."""
     tracker = Tracker(spark, folder, settings)
-    attached = register.attach_last_comment(tracker.portfolio, tracker.comments)
+    attached = register.attach_last_comment(tracker.portfolio, comments.latest_comments(tracker.comments_on_blocked))
     return attached.select("CLAVE", "ESTADO_AGRUPADO", *comments.LAST_COMMENT_NAMES.values())
 
 
@@ -240,10 +240,10 @@ def merge_phase_buckets(
     return crosstab.side_by_side(pivots, effort.SITE)
 
 
-def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
+def coerce_numeric(spark: SparkSession, folder: str, *, truncate: bool = False) -> DataFrame:
     """The hand-typed hours of the follow-up notes as numbers that can be summed, 0 where they are unreadable."""
     notes = read_tab(Export(spark, folder).table("sheet_rows"), FOLLOWUP_TAB, ["HORAS"])
-    return notes.withColumn("hours", parsing.coerce_numeric(F.col("HORAS")))
+    return notes.withColumn("hours", parsing.coerce_numeric(F.col("HORAS"), truncate=truncate))
 
 
 # Blockers and their comments
@@ -274,9 +274,11 @@ def blocker_age(spark: SparkSession, folder: str, settings: Settings = DEFAULT_S
 
 
 def resolve_blocker_edges(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Each pair of a blocked portfolio issue and a blocker of it that the export has, with the blocker's state."""
+    """Each link, repeats included, from a blocked portfolio issue to a blocker that the export has, with its state."""
     tracker = Tracker(spark, folder, settings)
-    return blockers.blocked_pairs(tracker.portfolio, tracker.issues).select("CLAVE", "CLAVE_BLOQUEO", "blocker_state")
+    blocked = issues.issues_in_state(tracker.portfolio, BLOCKED)
+    links = blockers.dependency_links(blocked, tracker.issues, settings.vocabulary.blocking_label)
+    return links.select("CLAVE", "edge_pos", "CLAVE_BLOQUEO", "blocker_state")
 
 
 def blocked_with_blockers(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

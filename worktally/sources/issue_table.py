@@ -1,15 +1,12 @@
 """The stored table of the newest version of every issue, which starts as the export and takes in the updates."""
 
-import json
-import math
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from worktally.files import Location
 from worktally.operators.versions import VERSION_ORDER, export_versions, version_columns
+from worktally.sources.arrivals import pending_arrivals
 from worktally.sources.stored import StoredTable
 
 
@@ -22,21 +19,6 @@ def open_issue_table(location: Location, issues: DataFrame, columns: Sequence[st
 
 
 def merge_arrivals(table: StoredTable, updates: DataFrame, batches: int) -> None:
-    """Merge the updates of the arrival days that the table has not seen whole, oldest first.
-
-    Each batch is committed together with a fingerprint of the days in it. A day is merged again only if rows were
-    added to it since, and merging a row again changes nothing.
-    """
-    if batches < 1:
-        raise ValueError("batches must be at least 1")
-    checksum = F.sum(F.xxhash64("update_id").cast("decimal(20)"))
-    days = updates.groupBy(F.unix_date(F.to_date("received_at")).alias("day"))
-    # One short row per calendar day.
-    arrived = days.agg(F.concat_ws(":", F.count("*"), checksum)).collect()
-    merged = {tuple(day) for note in table.notes() for day in json.loads(note)}
-    pending = sorted({tuple(day) for day in arrived} - merged)
-
-    for chunk in batched(pending, max(1, math.ceil(len(pending) / batches))):
-        start, end = (F.date_from_unix_date(F.lit(day)).cast("timestamp") for day in (chunk[0][0], chunk[-1][0] + 1))
-        rows = updates.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-        table.merge(table.last_batch + 1, rows, VERSION_ORDER, note=json.dumps(chunk))
+    """Merge the updates of the arrival days that the table has not seen whole. Merging a row again changes nothing."""
+    for rows, note in pending_arrivals(table, updates, "update_id", batches):
+        table.merge(table.last_batch + 1, rows, VERSION_ORDER, note)

@@ -43,6 +43,16 @@ def new_draft(spark: SparkSession, folder: str, name: str) -> Draft:
     return Draft(Location(spark, folder), checked_name(name), edition)
 
 
+def last_edition(folder: Location, name: str) -> Location:
+    """Where a dataset can be read. If a job stopped between its two renames, that is the edition it had moved away."""
+    current, previous = folder / checked_name(name), folder / f"_previous/{name}"
+    if not current.exists():
+        for replaced in reversed(previous.entries("replaced-*")):
+            if (folder / f"_drafts/{replaced.removeprefix('replaced-')}").exists():
+                return previous / replaced
+    return current
+
+
 def checked_name(name: str) -> str:
     """The name, if it is that of one visible entry of a folder and so cannot reach another dataset."""
     if not name or name[0] in "._" or PATH_SYNTAX & set(name):

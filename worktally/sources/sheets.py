@@ -1,11 +1,16 @@
-"""Reading one tab out of many hand-kept workbooks that are stored as rows of cells."""
+"""Reading the tabs of many hand-kept workbooks that are stored as rows of cells.
+
+A tab's lowest row is its header, so each workbook may order its columns as it likes. A missing column, a short row
+or a null cell gives empty text.
+"""
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worktally.operators.columns import unambiguous_names
 from worktally.operators.keyed import lookup
 
 logger = logging.getLogger(__name__)
@@ -14,33 +19,73 @@ logger = logging.getLogger(__name__)
 FOLLOWUP_TAB = "SEGUIMIENTO"
 FOLLOWUP_COLUMNS = ("CLAVE", "FECHA", "REVISOR", "HORAS", "NOTA")
 
+TAB = ("workbook_id", "tab_name")
+
 
 def read_tab(sheet_rows: DataFrame, tab_name: str, columns: Sequence[str]) -> DataFrame:
     """The data rows of a tab in every workbook, as ``workbook_id``, ``row_no`` and the wanted text columns.
 
-    A tab's lowest row is its header, so each workbook may order its columns as it likes. Names match exactly and
-    the leftmost of a repeated name counts. A missing column, a short row or a null cell gives empty text.
+    Names match exactly, and the leftmost of a repeated name counts.
+    """
+    return _pick_columns(sheet_rows.where(F.col("tab_name") == tab_name), [(name, 0) for name in columns])
+
+
+def read_whole_tab(sheet_rows: DataFrame, tab_name: str) -> DataFrame:
+    """Like :func:`read_tab` with every column that the tab has in some workbook, leftmost first.
+
+    A column without a name is called ``unnamed``, and names that repeat or differ only in case are numbered apart.
     """
     rows = sheet_rows.where(F.col("tab_name") == tab_name)
-    places = [F.array_position("header", name).cast("int") - 1 for name in columns]
-    layouts = (
-        rows.groupBy("workbook_id")
-        .agg(F.min("row_no").alias("header_row"), F.min_by("cells", "row_no").alias("header"))
-        .select("workbook_id", "header_row", F.array(*places).alias("places"))
-    )
-    cells = [
-        F.coalesce(F.get("cells", F.col("places")[index]), F.lit("")).alias(name) for index, name in enumerate(columns)
-    ]
-    return (
-        lookup(rows, layouts, "workbook_id")
-        .where(F.col("row_no") > F.col("header_row"))
-        .select("workbook_id", "row_no", *cells)
-    )
-
-
-def warn_of_missing_tabs(sheet_rows: DataFrame, tab_name: str) -> None:
-    """Log how many workbooks lack the tab or have only its header. No cells are read for this."""
-    sizes = sheet_rows.groupBy("workbook_id").agg(F.count_if(F.col("tab_name") == tab_name).alias("size"))
-    missing, empty = sizes.agg(F.count_if(F.col("size") == 0), F.count_if(F.col("size") == 1)).first()
-    if missing or empty:
+    headings = _layouts(rows).select("header", F.posexplode("header").alias("place", "name"))
+    namesakes_before = F.size(F.filter(F.slice("header", 1, F.col("place")), lambda name: name == F.col("name")))
+    columns = headings.groupBy("name", namesakes_before).agg(F.min("place")).collect()
+    return _pick_columns(rows, [column[:2] for column in sorted(columns, key=lambda column: column[::-1])])
+
+
+def named_cells(sheet_rows: DataFrame) -> DataFrame:
+    """One row per data row and ``column_no`` up to its tab's longest row, with ``column_name`` and ``cell_text``."""
+    rows, place = _data_rows(sheet_rows, _layouts(sheet_rows)), F.col("place")
+    cells = rows.select("*", F.posexplode("header").alias("place", "column_name"))
+    return cells.select(*TAB, "row_no", (place + 1).alias("column_no"), "column_name", _cell(place).alias("cell_text"))
+
+
+def warn_of_missing_tabs(sheet_rows: DataFrame, tab_name: str | None) -> None:
+    """Log how many workbooks lack the tab, and how many tabs of that or any name are only a header."""
+    wanted = F.lit(True) if tab_name is None else F.col("tab_name") == tab_name
+    counts = F.count_distinct("workbook_id"), F.count_if(wanted), F.count_if(wanted & (F.col("count") == 1))
+    workbooks, found, empty = sheet_rows.groupBy(*TAB).count().agg(*counts).first()
+    if not workbooks:
+        logger.warning("No workbook was found")
+    elif tab_name is not None and (found < workbooks or empty):
+        missing = workbooks - found
         logger.warning("Tab %s is missing from %d workbooks and has no data rows in %d", tab_name, missing, empty)
+    elif empty:
+        logger.warning("%d tabs have no data rows", empty)
+
+
+def _layouts(sheet_rows: DataFrame) -> DataFrame:
+    """Each tab's ``header_row`` and its ``header``, filled up with empty names to the length of its longest row."""
+    blanks = F.array_repeat(F.lit(""), F.max(F.size("cells")))
+    header = F.zip_with(F.min_by("cells", "row_no"), blanks, lambda name, blank: F.coalesce(name, blank))
+    return sheet_rows.groupBy(*TAB).agg(F.min("row_no").alias("header_row"), header.alias("header"))
+
+
+def _data_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    return lookup(sheet_rows, layouts, TAB).where(F.col("row_no") > F.col("header_row"))
+
+
+def _cell(place: Column) -> Column:
+    return F.coalesce(F.get("cells", place), F.lit(""))
+
+
+def _pick_columns(rows: DataFrame, columns: Sequence[tuple[str, int]]) -> DataFrame:
+    """Each wanted column is given by its name and by the number of columns of that name to its left."""
+
+    def place(name: str, namesakes_before: int) -> Column:
+        places = F.array_compact(F.transform("header", lambda heading, index: F.when(heading == name, index)))
+        return F.get(places, namesakes_before)
+
+    places = F.array(*(place(*column) for column in columns)).alias("places")
+    table = _data_rows(rows, _layouts(rows).select(*TAB, "header_row", places))
+    table = table.select("workbook_id", "row_no", *(_cell(F.col("places")[index]) for index in range(len(columns))))
+    return table.toDF(*unambiguous_names(["workbook_id", "row_no", *(name or "unnamed" for name, _ in columns)]))

@@ -4,10 +4,15 @@ A batch writes only the rows it changes, into a new folder that counts once a ma
 stops midway is thus invisible, one that is run again is skipped, and nothing is ever rewritten in place. Reading
 lays the batches over the last snapshot. When they become many they are folded into one rollup, and only when they
 have also become large is the whole table written again as a new snapshot.
+
+Snapshots and rollups are sorted by a hash of the key, its slot, and list the slots of each file. Looking up the keys
+of a batch opens only the files that can hold them, so a batch costs what it changes and not what the table holds.
 """
 
 import json
+import time
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,11 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from worktally.files import Location
-from worktally.operators.keyed import latest
+from worktally.operators.keyed import latest, lookup
 
 COMMIT_MARKER = "_COMMITTED"
 BATCH, ROLLUP, SNAPSHOT = "batch", "rollup", "snapshot"
-BOOKKEEPING = [T.StructField("_batch", T.LongType()), T.StructField("_cleared", T.BooleanType())]
+BOOKKEEPING = [
+    T.StructField("_batch", T.LongType()),
+    T.StructField("_cleared", T.BooleanType()),
+    T.StructField("_slot", T.IntegerType()),
+]
+
+SLOTS = 1 << 20
+SLOTS_OF_FILES = "_SLOTS"
+
+# Up to this many slots are also handed to the scan as a filter, so that it skips pages within the files.
+MAX_PUSHED_SLOTS = 1_000
 
 # The changes are folded into a new snapshot once they have this share of the size of the last one.
 SNAPSHOT_AT_SHARE = 0.25
@@ -39,13 +54,26 @@ class StoredTable:
 
     With a ``key``, which must never be null, the rows that a batch has for a key replace all earlier rows of that
     key. Without one, the table is a log that batches append to. A reader sees the table as it was when opened.
+
+    Rows are looked up by the columns ``lookup_by``, by default the key. A log may instead keep a folder for each value
+    of the text column ``part_by``, which must be usable as a folder name.
     """
 
-    def __init__(self, location: Location, schema: T.StructType, key: Sequence[str] = (), max_folders: int = 32):
+    def __init__(
+        self,
+        location: Location,
+        schema: T.StructType,
+        key: Sequence[str] = (),
+        max_folders: int = 32,
+        lookup_by: Sequence[str] = (),
+        part_by: str | None = None,
+    ):
         self.location = location
         self.schema = schema
         self.key = list(key)
         self.max_folders = max_folders
+        self.lookup_by = list(lookup_by or key)
+        self.part_by = part_by
         folders = location.folders_holding(COMMIT_MARKER)
         self._commits = sorted(Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in folders)
 
@@ -59,6 +87,10 @@ class StoredTable:
         if not self._commits:
             self._write(SNAPSHOT, 0, self._marked(rows))
 
+    def rewrite(self, rows: DataFrame, note: str) -> None:
+        """Replace the whole contents without counting a batch."""
+        self._write(SNAPSHOT, max(self.last_batch, 0), self._marked(rows), note)
+
     def commit(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None, note: str = "") -> None:
         """Add a batch, unless it is there already. The keys in ``cleared`` lose their rows even if it has none."""
         if batch > self.last_batch:
@@ -74,17 +106,22 @@ class StoredTable:
         is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
         self.commit(batch, latest(rows, self.key, version).join(stored, self.key, "left").where(is_newer), note=note)
 
-    def append_new(self, batch: int, rows: DataFrame, identity: str) -> DataFrame:
+    def append_new(self, batch: int, rows: DataFrame, identity: str, note: str = "") -> DataFrame:
         """Append to a log one row for each ``identity`` that it does not hold yet, and return the appended rows.
 
         Only the batch's range of identities is looked up. Where these grow with time, as delivery numbers do, the
-        Parquet statistics rule out nearly all of the log.
+        Parquet statistics rule out nearly all of the log. Rows of one identity must agree in ``lookup_by``.
         """
         fresh = rows.select(*self.schema.names).dropDuplicates([identity])
         if self._commits:
             low, high = rows.agg(F.min(identity), F.max(identity)).first()
-            fresh = fresh.join(self.read().where(F.col(identity).between(low, high)), identity, "left_anti")
-        self.commit(batch, fresh)
+            held = self.rows_for(rows) if self.lookup_by else self.read()
+            fresh = fresh.join(held.where(F.col(identity).between(low, high)), identity, "left_anti")
+        self.commit(batch, fresh, note=note)
+        return self.written_by(batch)
+
+    def written_by(self, batch: int) -> DataFrame:
+        """The rows that one batch committed."""
         return self._live([commit for commit in self._commits if (commit.batch, commit.kind) == (batch, BATCH)])
 
     def read(self, through: int | None = None) -> DataFrame:
@@ -96,8 +133,18 @@ class StoredTable:
         return self._live(later).unionByName(self._live(base).join(self._scan(later), self.key, "left_anti"))
 
     def rows_for(self, keys: DataFrame, through: int | None = None) -> DataFrame:
-        """The rows of the keys in ``keys``. If those are few, the table is scanned but not shuffled."""
-        return self.read(through).join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        """The rows that agree in ``lookup_by`` with a row of ``keys``, which is read twice."""
+        keys = keys.select(*self.lookup_by)
+        slots = keys.agg(F.sort_array(F.collect_set(self._slot()))).first()[0]
+        commits = self._needed(through)
+        found = lookup(self._scan(commits, slots), keys.distinct(), self.lookup_by, "left_semi")
+        return self._live(commits, found)
+
+    def parts_from(self, first: str) -> DataFrame:
+        """The rows whose ``part_by`` is ``first`` or sorts after it. The folders of the others are not opened."""
+        folders = [self.location / commit.folder for commit in self._needed()]
+        parts = [(folder, part) for folder in folders for part in folder.entries("part=*") if part >= f"part={first}"]
+        return self._read([f"{folder.path}/{part}" for folder, part in parts]).select(*self.schema.names)
 
     def changes_since(self, batch: int) -> DataFrame:
         """For the keys that changed after ``batch``, their rows then with ``sign`` -1 and their rows now with 1."""
@@ -105,9 +152,10 @@ class StoredTable:
         before = self.rows_for(self._scan(later), through=batch).withColumn("sign", F.lit(-1))
         return before.unionByName(self._live(later).withColumn("sign", F.lit(1)))
 
-    def notes(self) -> list[str]:
-        """The notes that were committed with batches, oldest first."""
-        notes = ((self.location / f"{commit.folder}/{COMMIT_MARKER}").read_text() for commit in self._commits)
+    def notes(self, kind: str = BATCH) -> list[str]:
+        """The notes that were committed with batches, or with snapshots, oldest first."""
+        commits = [commit for commit in self._commits if commit.kind == kind]
+        notes = ((self.location / f"{commit.folder}/{COMMIT_MARKER}").read_text() for commit in commits)
         return [note for note in notes if note]
 
     def _needed(self, through: int | None = None) -> list[Commit]:
@@ -129,19 +177,40 @@ class StoredTable:
         else:
             self._write(SNAPSHOT, self.last_batch, self._marked(self.read()))
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.location.spark.read.schema(T.StructType(self.schema.fields + BOOKKEEPING))
-        return reader.parquet(*(f"{self.location.path}/{commit.folder}" for commit in commits))
+    def _slot(self) -> Column:
+        if not self.lookup_by:
+            return F.lit(0)
+        values = (F.col(name).cast(self.schema[name].dataType) for name in self.lookup_by)
+        return F.pmod(F.xxhash64(*values), F.lit(SLOTS)).cast("int")
 
-    def _newest(self, commits: Sequence[Commit]) -> DataFrame:
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.location.spark.read.schema(T.StructType(self.schema.fields + BOOKKEEPING))
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _scan(self, commits: Sequence[Commit], slots: Sequence[int] | None = None) -> DataFrame:
+        """The stored rows of these commits; with sorted ``slots``, only from where rows of those can be."""
+        paths = []
+        for folder in (self.location / commit.folder for commit in commits):
+            if slots is not None and (listing := folder / SLOTS_OF_FILES).exists():
+                for file, low, high in json.loads(listing.read_text()):
+                    if bisect_left(slots, low) < bisect_right(slots, high):
+                        paths.append(f"{folder.path}/{file}")
+            else:
+                paths.append(folder.path)
+        if slots is None or len(slots) > MAX_PUSHED_SLOTS:
+            return self._read(paths)
+        return self._read(paths).where(F.col("_slot").isin(slots) | F.col("_slot").isNull())
+
+    def _newest(self, commits: Sequence[Commit], rows: DataFrame | None = None) -> DataFrame:
         """What the last of these commits to mention each key says about it, be it rows or that it is cleared."""
+        rows = self._scan(commits) if rows is None else rows
         if not self.key or len(commits) < 2:
-            return self._scan(commits)
+            return rows
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
-        return self._scan(commits).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _live(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._newest(commits).where(~F.col("_cleared")).select(*self.schema.names)
+    def _live(self, commits: Sequence[Commit], rows: DataFrame | None = None) -> DataFrame:
+        return self._newest(commits, rows).where(~F.col("_cleared")).select(*self.schema.names)
 
     def _marked(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         rows = rows.select(*self.schema.names, F.lit(False).alias("_cleared"))
@@ -150,9 +219,19 @@ class StoredTable:
         return rows.unionByName(cleared.select(*self.key, F.lit(True).alias("_cleared")), allowMissingColumns=True)
 
     def _write(self, kind: str, batch: int, marked_rows: DataFrame, note: str = "") -> None:
-        commit = Commit(batch, kind, f"{batch:010d}-{kind}-{uuid.uuid4().hex}")
+        commit = Commit(batch, kind, f"{batch:010d}-{kind}-t{time.time_ns()}-{uuid.uuid4().hex}")
         folder = self.location / commit.folder
-        marked_rows.withColumn("_batch", F.lit(batch).cast("long")).write.parquet(folder.path)
+        rows = marked_rows.withColumns({"_batch": F.lit(batch).cast("long"), "_slot": self._slot()})
+        if self.part_by:
+            rows.withColumn("part", F.col(self.part_by)).write.partitionBy("part").parquet(folder.path)
+        elif self.lookup_by and kind != BATCH:
+            # The second hash lets the rows of one hot key spread over several files.
+            spread = rows.repartitionByRange("_slot", F.xxhash64(*self.schema.names))
+            spread.sortWithinPartitions("_slot").write.parquet(folder.path)
+            files = self._read([folder.path]).groupBy("_metadata.file_name").agg(F.min("_slot"), F.max("_slot"))
+            (folder / SLOTS_OF_FILES).create_text(json.dumps(files.collect()))
+        else:
+            rows.write.parquet(folder.path)
         (folder / COMMIT_MARKER).create_text(note)
         self._commits.append(commit)
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from worktally.files import Location
 from worktally.operators.columns import format_for_export, named
 from worktally.session import in_parallel, prepare
-from worktally.sources.publish import Draft, checked_name, new_draft
+from worktally.sources.publish import Draft, last_edition, new_draft
 
 logger = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ class Workbook:
 
         If the ``header`` is known, reading fails on any file that has another.
         """
-        tab = self.folder / checked_name(name)
+        tab = last_edition(self.folder, name)
         schema = T.StructType([T.StructField(column, T.StringType()) for column in header])
         if not tab.exists() or tab.size_in_bytes() == 0:
             logger.warning("Tab %s of %s is missing or empty", name, self.folder.path)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worktally.analyses import discussion
-from worktally.config import BLOCKED, DEFAULT_SETTINGS, Settings
+from worktally.config import BLOCKED, DEFAULT_SETTINGS, VOCABULARY_ONLY, Settings
 from worktally.operators.blockers import blocker_loads
 from worktally.operators.comments import COMMENT_COLUMNS, readable, unreadable
-from worktally.operators.keyed import distinct_keys, lookup
+from worktally.operators.keyed import lookup
 from worktally.scratch import stage, staging_scope
 from worktally.sources.stored import not_before, pin_parameters
 from worktally.streaming.runner import Pace, StreamJob
@@ -35,7 +35,7 @@ def stream_last_comment(
     spark: SparkSession, folder: str, *, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each issue's latest comment and its number of comments current. Unreadable comments are set aside."""
-    job = StreamJob("stream_last_comment", spark, folder, DEFAULT_SETTINGS, output, pace)
+    job = StreamJob("stream_last_comment", spark, folder, VOCABULARY_ONLY, output, pace)
     comments = job.comments()
     rejected = job.table("unreadable_comments", unreadable(comments).schema)
     counted = job.table("counted_comments", "comment_id bigint, CLAVE string")
@@ -47,8 +47,8 @@ def stream_last_comment(
         fresh = counted.append_new(batch, delivered, "comment_id")
         threads.commit(batch, discussion.advance_threads(threads.rows_for(delivered), delivered, fresh))
 
-    job.run(comments, update)
-    return threads.read().drop("comment_id")
+    job.deliver(threads, [name for name in threads.schema.names if name != "comment_id"])
+    return job.run(comments, update)
 
 
 def stream_blocker_comments(
@@ -61,6 +61,7 @@ def stream_blocker_comments(
 ) -> DataFrame:
     """Append each recent comment on a blocker to a feed, once. The blockers are those of the export at the start."""
     job = StreamJob("stream_blocker_comments", spark, folder, settings, output, pace)
+    pin_parameters(job.home, category=settings.category, cutoff=settings.comment_cutoff, vocabulary=settings.vocabulary)
     at = F.col("FECHA_COMENTARIO")
     comments = job.comments().where(at.isNull() | (at >= F.lit(settings.comment_cutoff)))
     rejected = job.table("unreadable_comments", unreadable(comments).schema)
@@ -77,8 +78,8 @@ def stream_blocker_comments(
             feed.append_new(batch, on_blockers(rows), "comment_id")
 
         feed = job.table("feed", on_blockers(comments).schema)
-        job.run(comments, append)
-    return feed.read()
+        job.deliver(feed)
+        return job.run(comments, append)
 
 
 def stream_comment_activity(
@@ -91,20 +92,19 @@ def stream_comment_activity(
 ) -> DataFrame:
     """Track each portfolio project's comments in a window as long as the look-back that slides day by day."""
     job = StreamJob("stream_comment_activity", spark, folder, settings, output, pace)
-    pin_parameters(job.home, look_back_days=settings.look_back_days)
+    pin_parameters(job.home, category=settings.category, look_back_days=settings.look_back_days)
     length, day = timedelta(days=settings.look_back_days), F.col("day")
     tallies = discussion.daily_tallies(readable(job.comments()))
     days = job.table("days", tallies.schema, ["SOLUCION", "day", "id_range"])
     windows = job.table("windows", ACTIVITY_SCHEMA, ["SOLUCION", "window_start"])
 
     def slide(batch: int, changed: DataFrame) -> None:
-        days.commit(batch, changed)
+        days.commit(batch, job.tracker.in_portfolio(changed))
         activity = discussion.sliding_activity(not_before(days.read(), "day", changed, day - F.lit(length)), length)
         windows.commit(batch, not_before(activity, "window_end", changed, day))
 
-    job.run(tallies, slide, mode="update")
-    # All projects are counted, so one that joins the portfolio later brings its history along.
-    return job.tracker.in_portfolio(windows.read())
+    job.deliver(windows)
+    return job.run(tallies, slide, mode="update")
 
 
 def stream_comment_sessions(
@@ -120,22 +120,21 @@ def stream_comment_sessions(
     A late comment can extend a stored session or join two. Spark's own session windows cannot emit such
     corrections, so each batch is merged with the stored sessions of its issues.
     """
-    job = StreamJob("stream_comment_sessions", spark, folder, DEFAULT_SETTINGS, output, pace)
+    job = StreamJob("stream_comment_sessions", spark, folder, VOCABULARY_ONLY, output, pace)
     pin_parameters(job.home, gap=gap)
     comments = readable(job.comments()).select("comment_id", "CLAVE", "FECHA_COMENTARIO", "login")
     log = job.table("comments", comments.schema)
-    sessions = job.table("sessions", SESSION_SCHEMA, ["CLAVE", "first_at"])
+    sessions = job.table("sessions", SESSION_SCHEMA, ["CLAVE", "first_at"], lookup_by=["CLAVE"])
 
     def extend(batch: int, rows: DataFrame) -> None:
         fresh = log.append_new(batch, rows, "comment_id")
-        stored = lookup(sessions.read(), distinct_keys(fresh, "CLAVE"), "CLAVE", "left_semi")
-        stored = not_before(stored, "last_at", fresh, F.col("FECHA_COMENTARIO") - F.lit(gap))
+        stored = not_before(sessions.rows_for(fresh), "last_at", fresh, F.col("FECHA_COMENTARIO") - F.lit(gap))
         spans = stage(discussion.link_new_spans(discussion.slot_spans(fresh, gap), stored, gap))
         members = not_before(log.read(), "FECHA_COMENTARIO", spans, F.col("first_at"))
         sessions.commit(batch, discussion.sessions(spans, members, gap), cleared=spans.where("NOT is_new"))
 
-    job.run(comments, extend)
-    return sessions.read()
+    job.deliver(sessions)
+    return job.run(comments, extend)
 
 
 def stream_block_followups(
@@ -169,5 +168,5 @@ def stream_block_followups(
         nearby = discussion.events_around(not_before(events, "at", arrived, at - F.lit(within)), arrived, within)
         followups.commit(batch, discussion.count_followups(nearby, within))
 
-    job.run(arrivals, recount)
-    return followups.read()
+    job.deliver(followups)
+    return job.run(arrivals, recount)

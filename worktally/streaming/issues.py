@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worktally.analyses.history import block_alerts
-from worktally.config import BLOCKED, DEFAULT_SETTINGS, Settings
+from worktally.config import BLOCKED, DEFAULT_SETTINGS, VOCABULARY_ONLY, Settings
+from worktally.functions.measures import age_in_days
 from worktally.operators import blockers, fields, phases
 from worktally.operators.effort import SITE
 from worktally.operators.issues import CLEAN_COLUMNS, issues_in_state
@@ -13,7 +14,7 @@ from worktally.operators.versions import VERSION_ORDER, export_versions, survivi
 from worktally.scratch import stage
 from worktally.sources import responses
 from worktally.sources.issue_table import open_issue_table
-from worktally.sources.stored import pin_parameters
+from worktally.sources.stored import SNAPSHOT, pin_parameters
 from worktally.streaming.runner import Pace, StreamJob
 
 ALERT_SCHEMA = """
@@ -26,8 +27,9 @@ def stream_page_ingest(
     spark: SparkSession, folder: str, *, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the newest flat row of every issue as search responses land, setting failed calls aside."""
-    job = StreamJob("stream_page_ingest", spark, folder, DEFAULT_SETTINGS, output, pace)
+    job = StreamJob("stream_page_ingest", spark, folder, VOCABULARY_ONLY, output, pace)
     field_ids = fields.known_report_fields(job.tracker.export.table("field_catalog"))
+    pin_parameters(job.home, field_ids=field_ids)
 
     def flat_issues(parsed: DataFrame) -> DataFrame:
         flat = fields.issues_to_table(responses.raw_issues(responses.good_responses(parsed)), field_ids)
@@ -41,8 +43,8 @@ def stream_page_ingest(
         bad_pages.commit(batch, responses.bad_responses(parsed))
         issues.merge(batch, stage(flat_issues(parsed)), ["response_id", "page_pos"])
 
-    job.run(pages, ingest)
-    return issues.read()
+    job.deliver(issues)
+    return job.run(pages, ingest)
 
 
 def stream_issue_upsert(
@@ -61,8 +63,8 @@ def stream_issue_upsert(
     def upsert(batch: int, updates: DataFrame) -> None:
         issues.merge(batch, updates, VERSION_ORDER)
 
-    job.run(job.updates().select(*issues.schema.names), upsert)
-    return surviving(issues.read()).select(*CLEAN_COLUMNS, "update_id")
+    job.deliver(issues, [*CLEAN_COLUMNS, "update_id"], unless="is_deleted")
+    return job.run(job.updates().select(*issues.schema.names), upsert)
 
 
 def stream_phase_matrix(
@@ -75,24 +77,28 @@ def stream_phase_matrix(
 ) -> DataFrame:
     """Keep the phase matrix current as issues are created, changed and deleted.
 
-    The stored cells are exact seconds. A batch takes out what its issues counted before and adds what they count
-    now, so no site is ever summed again from its tasks.
+    Behind the matrix are totals in exact seconds. A batch takes out what its issues counted before and adds what they
+    count now, so no site is ever summed again from its tasks.
     """
     job = StreamJob("stream_phase_matrix", spark, folder, settings, output, pace)
-    pin_parameters(job.home, category=settings.category, vocabulary=settings.vocabulary)
+    pin_parameters(job.home, category=settings.category, vocabulary=settings.vocabulary, stores="matrix")
     phase_names = settings.vocabulary.phases
     issues = open_issue_table(job.home / "issues", job.tracker.portfolio, phases.MATRIX_INPUTS)
     exported = phases.matrix_totals(issues.read(through=0), phase_names)
     totals = job.table("totals", exported.schema, SITE)
     totals.load(exported)
+    first_matrix = phases.matrix_from_totals(totals.read(through=0), phase_names)
+    matrix = job.table("matrix", first_matrix.schema, SITE)
+    matrix.load(first_matrix)
 
     def refresh(batch: int, updates: DataFrame) -> None:
         issues.merge(batch, job.tracker.in_portfolio(updates), VERSION_ORDER)
         change = stage(phases.matrix_totals(surviving(issues.changes_since(batch - 1)), phase_names, F.col("sign")))
         totals.commit(batch, phases.add_totals(totals.rows_for(change), change))
+        matrix.commit(batch, phases.matrix_from_totals(totals.written_by(batch), phase_names), cleared=change)
 
-    job.run(job.updates().select(*issues.schema.names), refresh)
-    return phases.matrix_from_totals(totals.read(), phase_names)
+    job.deliver(matrix)
+    return job.run(job.updates().select(*issues.schema.names), refresh)
 
 
 def stream_blocker_report(
@@ -105,30 +111,42 @@ def stream_blocker_report(
 ) -> DataFrame:
     """Keep the blocker report current as blocked issues, their links or their blockers change.
 
-    A batch rebuilds the rows of the issues that it changes and of those that depend on one. Ages are worked out on
-    reading, so the stored report stays valid from one day to the next.
+    A batch rebuilds the rows of the issues that it changes and of the blocked issues that wait for one, which a stored
+    index names. Started with another day as today, the job first brings the stored ages up to that day.
     """
     job = StreamJob("stream_blocker_report", spark, folder, settings, output, pace)
-    pin_parameters(job.home, category=settings.category, vocabulary=settings.vocabulary)
+    pin_parameters(job.home, category=settings.category, vocabulary=settings.vocabulary, stores="aged report")
     issues = open_issue_table(job.home / "issues", job.tracker.issues, blockers.BLOCKER_INPUTS)
 
     def blocked(current: DataFrame) -> DataFrame:
         return job.tracker.in_portfolio(issues_in_state(current, BLOCKED))
 
-    exported = issues.read(through=0)
-    first_report = blockers.with_blockers(blocked(exported), exported)
-    report = job.table("report", first_report.select(*blockers.UNAGED_COLUMNS).schema, ["CLAVE"])
-    report.load(first_report)
+    def report_of(waiting: DataFrame, known: DataFrame) -> DataFrame:
+        aged = blockers.with_blocker_age(blockers.with_blockers(waiting, known), settings.today)
+        return aged.select(*blockers.BLOCKER_COLUMNS)
+
+    exported, today = issues.read(through=0), settings.today.isoformat()
+    waits = job.table("waits", "CLAVE_BLOQUEO string, CLAVE string", ["CLAVE_BLOQUEO", "CLAVE"], ["CLAVE_BLOQUEO"])
+    waits.load(blockers.dependencies(blocked(surviving(issues.read()))))
+    first_report = report_of(blocked(exported), exported)
+    report = job.table("report", first_report.schema, ["CLAVE"])
+    if report.last_batch < 0:
+        report.rewrite(first_report, today)
+    elif report.notes(SNAPSHOT)[-1:] != [today]:
+        report.rewrite(report.read().withColumn("DIAS", age_in_days(F.col("INICIO_BLOQUEO"), settings.today)), today)
 
     def refresh(batch: int, updates: DataFrame) -> None:
         issues.merge(batch, updates, VERSION_ORDER)
-        current, changed = surviving(issues.read()), updates.select("CLAVE")
-        affected = stage(blockers.affected_by(blocked(current), changed))
+        links = stage(blockers.dependencies(blocked(surviving(issues.changes_since(batch - 1)))))
+        waits.commit(batch, links.where(F.col("sign") > 0), cleared=links.where(F.col("sign") < 0))
+        changed = issues.written_by(batch).select("CLAVE")
+        touched = stage(changed.union(waits.rows_for(changed.toDF("CLAVE_BLOQUEO")).select("CLAVE")))
+        affected = stage(blocked(surviving(issues.rows_for(touched))))
         needed = surviving(issues.rows_for(affected.select(F.explode("depends_on").alias("CLAVE"))))
-        report.commit(batch, blockers.with_blockers(affected, needed), cleared=changed.distinct())
+        report.commit(batch, report_of(affected, needed), cleared=changed)
 
-    job.run(job.updates().select(*issues.schema.names), refresh)
-    return blockers.with_blocker_age(report.read(), settings.today).select(*blockers.BLOCKER_COLUMNS)
+    job.deliver(report)
+    return job.run(job.updates().select(*issues.schema.names), refresh)
 
 
 def stream_block_alerts(
@@ -147,19 +165,19 @@ def stream_block_alerts(
     job = StreamJob("stream_block_alerts", spark, folder, settings, output, pace)
     pin_parameters(job.home, category=settings.category, vocabulary=settings.vocabulary)
     states = job.updates().select(*version_columns("SOLUCION", "state"))
-    versions = job.table("versions", states.schema)
+    versions = job.table("versions", states.schema, lookup_by=["CLAVE"])
     versions.load(export_versions(job.tracker.portfolio))
     alerts = job.table("alerts", ALERT_SCHEMA, ["update_id"])
 
     def revise(batch: int, updates: DataFrame) -> None:
         fresh = versions.append_new(batch, job.tracker.in_portfolio(updates), "update_id")
         starts = fresh.groupBy("CLAVE").agg(F.min("changed_at").alias("redo_from"))
-        history = lookup(versions.read(), starts, "CLAVE")
+        history = lookup(versions.rows_for(fresh), starts, "CLAVE")
         is_redone = F.coalesce(F.col("changed_at") >= F.col("redo_from"), F.lit(False))
         redone = history.where(is_redone)
         # The last earlier version stands in as the export row: it sets the state before and raises no alert.
         earlier = latest(history.where(~is_redone), ["CLAVE"], VERSION_ORDER).withColumn("update_id", F.lit(None))
         alerts.commit(batch, block_alerts(redone.unionByName(earlier)), cleared=redone)
 
-    job.run(states, revise)
-    return alerts.read()
+    job.deliver(alerts)
+    return job.run(states, revise)

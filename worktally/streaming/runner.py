@@ -15,6 +15,7 @@ from worktally.files import Location
 from worktally.operators.comments import comment_log
 from worktally.operators.versions import clean_updates
 from worktally.scratch import output_folder, stage, staging_scope
+from worktally.sources.results import declare_result, read_result
 from worktally.sources.stored import StoredTable
 from worktally.tracker import Tracker
 
@@ -54,12 +55,19 @@ class StreamJob:
         """The stream of cleaned issue versions."""
         return clean_updates(self.source("issue_updates"), self.tracker.settings.vocabulary)
 
-    def table(self, name: str, schema: T.StructType | str, key: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, schema: T.StructType | str, key: Sequence[str] = (), lookup_by: Sequence[str] = ()
+    ) -> StoredTable:
         """One of the job's stored tables."""
-        return StoredTable(self.home / name, T.StructType.fromDDL(schema) if isinstance(schema, str) else schema, key)
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return StoredTable(self.home / name, schema, key, lookup_by=lookup_by)
 
-    def run(self, stream: DataFrame, handle: Callable[[int, DataFrame], None], mode: str = "append") -> None:
-        """Pass each micro-batch of ``stream`` to ``handle`` with its number, counted from 1, at the job's pace."""
+    def deliver(self, table: StoredTable, columns: Sequence[str] = (), unless: str | None = None) -> None:
+        """Name the table that holds the job's result, so that readers find it."""
+        declare_result(self.home, table, columns, unless)
+
+    def run(self, stream: DataFrame, handle: Callable[[int, DataFrame], None], mode: str = "append") -> DataFrame:
+        """Pass each micro-batch to ``handle`` with its number, counted from 1, and return the result as stored."""
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             # Staging runs the batch's plan exactly once, and hands the rows back to the job's own session, where
@@ -74,3 +82,4 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        return read_result(self.spark, self.home.path)

@@ -1,21 +1,27 @@
 """The cleaned views of an export that the jobs share."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worktally.config import DEFAULT_SETTINGS, Settings
+from worktally.config import BLOCKED, DEFAULT_SETTINGS, VOCABULARY_ONLY, Settings
 from worktally.operators import issues, versions
 from worktally.operators.comments import comment_log
+from worktally.operators.keyed import screen_by_keys
 from worktally.sources.export import Export
 
+logger = logging.getLogger(__name__)
+
 
 class Tracker:
     """Lazy, typed tables over an export, raw or prepared. Each input is listed once, so all show one snapshot."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = VOCABULARY_ONLY):
         if not isinstance(settings, Settings):
             raise ValueError("Settings are required")
+        if settings is DEFAULT_SETTINGS:
+            logger.warning("No settings were given; reporting on %s as of %s", settings.category, settings.as_of)
         self.export = Export(spark, folder)
         self.settings = settings
 
@@ -58,6 +64,12 @@ class Tracker:
         """The typed comment log as delivered, with its repeats and unreadable times."""
         return comment_log(self.export.table("issue_comments"))
 
+    @cached_property
+    def comments_on_blocked(self) -> DataFrame:
+        """The log cut down, without a shuffle, to little more than the comments on blocked portfolio issues."""
+        every_copy = self.issues if self.export.prepared else self.cleaned_rows
+        return screen_by_keys(self.comments, self.in_portfolio(issues.issues_in_state(every_copy, BLOCKED)))
+
     @cached_property
     def updates(self) -> DataFrame:
         """The cleaned issue versions that were delivered after the export, with their repeats."""
