@@ -1,5 +1,6 @@
 """Strict parsing of JSON documents, and reducing JSON values of any shape and depth to text."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -113,14 +114,20 @@ def _label_member(value: Column) -> Column:
     return F.coalesce(*(F.try_variant_get(value, f"$.{name}", "variant") for name in LABEL_MEMBERS))
 
 
-def _levels(value: Column, bracket: str) -> Column:
-    """An array at least as long as ``value`` nests this bracket. Folding over it stands in for recursion."""
-    return F.array_repeat(F.lit(0), F.regexp_count(F.to_json(value), F.lit("\\" + bracket)))
+def _levels(value: Column, brackets: str) -> Column:
+    """An array as long as ``value`` nests this pair of brackets. Folding over it stands in for recursion."""
+
+    def step(depth: Column, token: Column) -> Column:
+        now = depth[0] + F.when(token == brackets[0], 1).when(token == brackets[1], -1).otherwise(0)
+        return F.array(now, F.greatest(now, depth[1]))
+
+    tokens = F.regexp_extract_all(F.to_json(value), F.lit(f"{_STRING}|([{re.escape(brackets)}])"), 1)
+    return F.array_repeat(F.lit(0), F.aggregate(tokens, F.lit([0, 0]), step)[1])
 
 
 def _unwrap(value: Column) -> Column:
     """Follow label members inward until reaching a value that has none."""
-    return F.aggregate(_levels(value, "{"), value, lambda inner, _: F.coalesce(_label_member(inner), inner))
+    return F.aggregate(_levels(value, "{}"), value, lambda inner, _: F.coalesce(_label_member(inner), inner))
 
 
 def _leaves(value: Column) -> Column:
@@ -131,13 +138,6 @@ def _leaves(value: Column) -> Column:
         items = F.filter(F.transform(list_items(item), _unwrap), lambda inner: ~F.is_variant_null(inner))
         return F.when(list_items(item).isNull(), F.array(item)).when(F.size(items) > 0, items).otherwise(empty_text)
 
-    def with_flag(items: Column) -> Column:
-        has_lists = F.exists(items, lambda item: list_items(item).isNotNull())
-        return F.struct(items.alias("items"), has_lists.alias("has_lists"))
-
-    def open_level(state: Column, _: Column) -> Column:
-        # There are as many steps as brackets, but only one per level of nesting has anything to do.
-        opened = _once(F.flatten(F.transform(state["items"], open_list)), with_flag)
-        return F.when(state["has_lists"], opened).otherwise(state)
-
-    return F.aggregate(_levels(value, "["), _once(F.array(_unwrap(value)), with_flag), open_level)["items"]
+    return F.aggregate(
+        _levels(value, "[]"), F.array(_unwrap(value)), lambda items, _: F.flatten(F.transform(items, open_list))
+    )
