@@ -93,7 +93,8 @@ def test_a_backfill_continues_with_unfinished_days_and_redoes_only_what_is_asked
 
 
 def test_the_archive_resumes_after_a_stop_and_stores_each_comment_once(spark, export, output):
-    delivered = messy_tables(seed=2)["issue_comments"]
+    log = messy_tables(seed=2)["issue_comments"]
+    delivered = [row | {"received_at": at(f"2024-02-0{1 + number % 9}")} for number, row in enumerate(log)]
     folder = export(issue_comments=delivered[::2])
     with stop_before_commit("months", batch=2), pytest.raises(SimulatedStop):
         incremental.comment_archive(spark, folder, output=output)

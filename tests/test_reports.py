@@ -7,7 +7,7 @@ import pytest
 
 from tests.checks import assert_same_rows, rows
 from tests.exports import ACTIVE, BLOCKED, CLOSED, MILESTONE, OPEN, at, comment, issue, link, ranked, write_export
-from worktally.config import DEFAULT_SETTINGS, Vocabulary
+from worktally.config import DEFAULT_SETTINGS, Settings, Vocabulary
 from worktally.plans import reports
 
 EFFORT = ("ID", "MES", "BACKLOG", "TOTAL_HBS_RESTANTES", "BACKLOG_EST", "BLOQUEADA_EST", "CERRADA_EST")
@@ -45,7 +45,7 @@ def example(tmp_path_factory) -> str:
 
 
 def test_register(spark, example, caplog):
-    register = reports.issue_register(spark, example)
+    register = reports.issue_register(spark, example, Settings("ROLLOUT", at("2024-02-10T12:00")))
 
     assert len(register.columns) == 27
     assert rows(register, "CLAVE", "FASE", "CLAVE_MCMI", "DIAS", "ULTIMO_COMENTARIO", "RELACIONES") == [
