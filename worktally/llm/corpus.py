@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worktally.operators.keyed import latest
-from worktally.scratch import stage
+from worktally.scratch import restage, stage
 from worktally.session import prepare
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -32,13 +32,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare_for_text(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and release the shuffle files behind them, which nothing needs any more."""
+def settle(rows: DataFrame, superseded: DataFrame | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder, and release their shuffle files and a settled table that they supersede."""
     conf = rows.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP)
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return stage(rows)
+        return stage(rows) if superseded is None else restage(superseded, rows)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
 

@@ -11,7 +11,7 @@ ranks rise in step with the positions. One row therefore holds a whole run: ``le
 on, with the ranks from ``rank`` on. ``position - origin`` is the offset in the document.
 """
 
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,9 @@ POSITIONS_PER_PARTITION = 1 << 40
 # Runs are cut where their rank passes a multiple of this, so only runs on one page can share a pair of ranks.
 RANKS_PER_PAGE = 256
 
+# Only the first ranking shuffles a record for each position. It does so in this many parts, to hold less disk at once.
+FIRST_RANKING_PARTS = 2
+
 RUNS = "doc_id long, origin long, position long, length long, rank long"
 PREFIX = np.dtype([("fingerprint", "u8"), ("position", "i8")])
 EARLIER = np.dtype([("position", "i8"), ("distance", "i8")])
@@ -69,7 +72,9 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 100, first_widt
     if not 1 <= min_bytes <= PIECE_BYTES or first_width < 1:
         raise ValueError(f"min_bytes must be from 1 to {PIECE_BYTES}, and first_width at least 1")
     texts = utf8_texts(documents)
-    originals, copies = _split_off_copies(settle(suspect_regions(texts, min_bytes)))
+    regions = settle(suspect_regions(texts, min_bytes))
+    copies = settle(_copies(regions))
+    originals = regions.join(copies.hint("shuffle_hash"), ["doc_id", "start"], "left_anti")
     repeats = suffix_ranks(originals, min_bytes, first_width).where(F.col("rank") < F.col("position"))
     start = F.col("position") - F.col("origin")
     spans = repeats.select("doc_id", start.alias("start"), (start + F.col("length") + min_bytes - 1).alias("end"))
@@ -85,22 +90,22 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 100, first_widt
 def suffix_ranks(regions: DataFrame, final_width: int, first_width: int) -> DataFrame:
     """Runs that rank the suffixes of the regions by their first ``final_width`` bytes. Unique ones may be missing."""
     width = min(first_width, final_width)
-    runs = settle(_first_ranks(settle(_number_positions(regions)), width))
+    numbered = settle(_number_positions(regions))
+    runs = settle(_first_ranks(numbered, width), superseded=numbered)
     while width < final_width and not runs.isEmpty():
         offset = min(width, final_width - width)
-        runs = settle(_rerank(settle(_pair_up(runs, offset))))
+        pairs = settle(_pair_up(runs, offset), superseded=runs)
+        runs = settle(_rerank(pairs), superseded=pairs)
         width += offset
     return runs
 
 
-def _split_off_copies(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first of each set of identical regions, and the spans of the others, whose ranks could only repeat its."""
-    regions = regions.withColumns({"digest": F.unhex(F.sha2("data", 256)), "place": F.struct("doc_id", "start")})
-    firsts = regions.groupBy("digest").agg(F.min("place").alias("first"))
-    end = (F.col("start") + F.length("data")).alias("end")
-    data = F.when(F.col("place") == F.col("first"), F.col("data")).alias("data")
-    regions = settle(lookup(regions, firsts, "digest").select("doc_id", "start", end, data))
-    return regions.where(F.col("data").isNotNull()).drop("end"), regions.where(F.col("data").isNull()).drop("data")
+def _copies(regions: DataFrame) -> DataFrame:
+    """The spans of the regions that are identical to an earlier one. Their ranks could only repeat that one's."""
+    end, place = (F.col("start") + F.length("data")).alias("end"), F.struct("doc_id", "start")
+    regions = regions.select("doc_id", "start", end, F.unhex(F.sha2("data", 256)).alias("digest"))
+    firsts = regions.groupBy("digest").agg(F.min(place).alias("first"))
+    return lookup(regions, firsts, "digest").where(place != F.col("first")).select("doc_id", "start", "end")
 
 
 def _number_positions(regions: DataFrame) -> DataFrame:
@@ -121,13 +126,18 @@ def _number_positions(regions: DataFrame) -> DataFrame:
 
 def _first_ranks(regions: DataFrame, width: int) -> DataFrame:
     """Runs for the first width. Each bucket of regions asks about each of its distinct prefixes once."""
-    buckets = bucket_count(regions.sparkSession, total_bytes(regions))
+    buckets = bucket_count(regions.sparkSession, total_bytes(regions) / FIRST_RANKING_PARTS)
+
+    def questions(part: int) -> DataFrame:
+        def ask(table: pa.Table) -> pa.Table:
+            _, positions, fingerprints = _prefixes(table, width)
+            chosen = np.flatnonzero(fingerprints.astype(np.uint8) % FIRST_RANKING_PARTS == part)
+            positions, fingerprints = positions[chosen], fingerprints[chosen]
+            first = positions == least_per_key(fingerprints, positions)
+            prefixes = as_records(PREFIX, fingerprints[first], positions[first])
+            return pa.table(pack(prefixes, buckets_of(prefixes["fingerprint"], buckets)))
 
-    def ask(table: pa.Table) -> pa.Table:
-        _, positions, fingerprints = _prefixes(table.sort_by("position"), width)
-        first = positions == least_per_key(fingerprints, positions)
-        prefixes = as_records(PREFIX, fingerprints[first], positions[first])
-        return pa.table(pack(prefixes, buckets_of(prefixes["fingerprint"], buckets)))
+        return regions.select("bucket", "position", "data").groupBy("bucket").applyInArrow(ask, PARCELS)
 
     def answer(prefixes: np.ndarray) -> pa.RecordBatch:
         distances = prefixes["position"] - least_per_key(prefixes["fingerprint"], prefixes["position"])
@@ -145,8 +155,8 @@ def _first_ranks(regions: DataFrame, width: int) -> DataFrame:
         lengths = np.diff(heads, append=len(positions))
         return pa.table(owners | {"position": positions[heads], "length": lengths, "rank": ranks[heads]})
 
-    questions = regions.select("bucket", "position", "data").groupBy("bucket").applyInArrow(ask, PARCELS)
-    answers = per_bucket(questions, buckets, PREFIX, answer, PARCELS)
+    parts = (per_bucket(questions(part), buckets, PREFIX, answer, PARCELS) for part in range(FIRST_RANKING_PARTS))
+    answers = reduce(DataFrame.union, map(settle, parts))
     return regions.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(rank, RUNS)
 
 
