@@ -53,6 +53,14 @@ def rolling_fingerprints(pieces: Sequence[bytes], width: int) -> np.ndarray:
     return scramble((sums[width:] - sums[:count]) * inverse_powers)
 
 
+def row_fingerprints(*columns: np.ndarray) -> np.ndarray:
+    """A fingerprint of each row of some integer columns."""
+    state = np.zeros(len(columns[0]), np.uint64)
+    for values in columns:
+        state = scramble(state + GOLDEN + values.astype(np.uint64))
+    return state
+
+
 def buckets_of(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
     """A bucket for each fingerprint, chosen by its high half."""
     return (fingerprints >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)

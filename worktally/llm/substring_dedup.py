@@ -18,6 +18,7 @@ from operator import itemgetter
 from os.path import commonprefix
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,12 +46,13 @@ from worktally.llm.corpus import (
     utf8_texts,
     with_spans,
 )
-from worktally.llm.hashing import GOLDEN, buckets_of, least_per_key, rolling_fingerprints, scramble
+from worktally.llm.hashing import buckets_of, least_per_key, rolling_fingerprints, row_fingerprints
 
 # Only sizes the directory's buckets. Text of one-letter words makes them three times as large.
 USUAL_BYTES_PER_WORD = 6
 
 WINDOW = np.dtype([("fingerprint", "u8"), ("doc_id", "i8"), ("block", "i4")])
+MEETING = np.dtype([("doc_id", "i8"), ("block", "i4"), ("reference_id", "i8"), ("reference_block", "i4")])
 MEETINGS = "doc_id long, block int, reference_id long, reference_block int"
 
 
@@ -143,7 +145,9 @@ def _meetings(texts: DataFrame, min_words: int, block_words: int) -> DataFrame:
     """Each block with blocks of earlier documents that between them hold all of its windows that any such does."""
     buckets = bucket_count(texts.sparkSession, total_bytes(texts) / USUAL_BYTES_PER_WORD)
     deal = partial(_deal_windows, min_words=min_words, block_words=block_words, buckets=buckets)
-    return per_bucket(texts.mapInArrow(deal, PARCELS), buckets, WINDOW, _first_holders, MEETINGS).distinct()
+    pair_up = partial(_pair_with_first_holders, buckets=buckets)
+    meetings = per_bucket(texts.mapInArrow(deal, PARCELS), buckets, WINDOW, pair_up, PARCELS)
+    return per_bucket(meetings, buckets, MEETING, _distinct, MEETINGS)
 
 
 def _deal_windows(batches: Batches, min_words: int, block_words: int, buckets: int) -> Batches:
@@ -169,23 +173,26 @@ def _deal_windows(batches: Batches, min_words: int, block_words: int, buckets: i
 
 def _couples(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     """Both blocks of each distinct couple, under a fingerprint of the couple."""
-    names = np.zeros(len(later), np.uint64)
-    for part in (later["doc_id"], later["block"], earlier["doc_id"], earlier["block"]):
-        names = scramble(names + GOLDEN + part.astype(np.uint64))
+    names = row_fingerprints(later["doc_id"], later["block"], earlier["doc_id"], earlier["block"])
     names, rows = np.unique(names, return_index=True)
     couples = np.concatenate([later[rows], earlier[rows]])
     couples["fingerprint"] = np.tile(names, 2)
     return couples
 
 
-def _first_holders(windows: np.ndarray) -> pa.RecordBatch:
+def _pair_with_first_holders(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """At most one meeting per repeated window. Many buckets find the same one, so they are dealt anew by block."""
     windows = windows[np.lexsort((windows["block"], windows["doc_id"]))]
     doc_id, block = windows["doc_id"], windows["block"]
     first = least_per_key(windows["fingerprint"], np.arange(len(windows)))
     later = np.flatnonzero(doc_id != doc_id[first])
-    later = later[changes(doc_id[later], block[later], doc_id[first[later]], block[first[later]])]
-    references = {"reference_id": doc_id[first[later]], "reference_block": block[first[later]]}
-    return pa.record_batch({"doc_id": doc_id[later], "block": block[later]} | references)
+    columns = doc_id[later], block[later], doc_id[first[later]], block[first[later]]
+    meetings = as_records(MEETING, *columns)[changes(*columns)]
+    return pack(meetings, buckets_of(row_fingerprints(meetings["doc_id"], meetings["block"]), buckets))
+
+
+def _distinct(meetings: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pandas(pd.DataFrame(meetings).drop_duplicates(), preserve_index=False)
 
 
 def _blocks_that_meet(texts: DataFrame, meetings: DataFrame, min_words: int, block_words: int) -> DataFrame:
