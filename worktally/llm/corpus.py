@@ -64,6 +64,11 @@ def utf8_texts(documents: DataFrame) -> DataFrame:
     return one_per_id(documents, "doc_id", ["text"]).select("doc_id", utf8("text").alias("data"))
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """The texts of each partition by id, for tasks that combine neighbouring rows and must do the same if repeated."""
+    return texts.sortWithinPartitions("doc_id")
+
+
 def total_bytes(texts: DataFrame) -> int:
     """The size of the column ``data``, by which the number of tasks is chosen."""
     return texts.select(F.sum(F.length("data"))).first()[0] or 0

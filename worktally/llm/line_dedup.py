@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from itertools import accumulate, pairwise
 
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worktally.llm.batches import map_rows
@@ -88,10 +88,11 @@ def _read_again(texts: DataFrame, chunks: DataFrame) -> DataFrame:
     suspects = lookup(chunks, recurring, "hash").groupBy("doc_id")
     suspects = settle(suspects.agg(F.collect_list(F.struct("start", "end")).alias("chunks")))
 
-    def with_content(chunk: Column) -> Column:
-        return chunk.withField("content", F.substring("data", chunk["start"] + 1, chunk["end"] - chunk["start"]))
+    def cut_out(rows):
+        for doc_id, data, spans in rows:
+            yield from ((doc_id, span["start"], span["end"], data[span["start"] : span["end"]]) for span in spans)
 
-    return beside_texts(texts, suspects).select("doc_id", F.inline(F.transform("chunks", with_content)))
+    return map_rows(beside_texts(texts, suspects), cut_out, "doc_id long, start long, end long, content binary")
 
 
 def _later_copies(suspects: DataFrame) -> DataFrame:

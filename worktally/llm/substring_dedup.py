@@ -23,23 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worktally.llm.batches import (
-    BLOCK_SIZE,
-    PARCELS,
-    Batches,
-    as_records,
-    bucket_count,
-    changes,
-    in_blocks,
-    map_rows,
-    pack,
-    per_bucket,
-    rows_of,
-)
+from worktally.llm.batches import BLOCK_SIZE, Batches, changes, in_blocks, map_rows, rows_of
 from worktally.llm.corpus import (
     SPANS,
     beside_texts,
     between_spans,
+    in_fixed_order,
     merge_spans,
     settle,
     total_bytes,
@@ -47,6 +36,7 @@ from worktally.llm.corpus import (
     with_spans,
 )
 from worktally.llm.hashing import buckets_of, least_per_key, rolling_fingerprints, row_fingerprints
+from worktally.llm.parcels import PARCELS, Route, as_records, bucket_count
 
 # Only sizes the directory's buckets. Text of one-letter words makes them three times as large.
 USUAL_BYTES_PER_WORD = 6
@@ -144,13 +134,14 @@ def remove_copied_passages(documents: DataFrame, min_words: int = 50, block_word
 def _meetings(texts: DataFrame, min_words: int, block_words: int) -> DataFrame:
     """Each block with blocks of earlier documents that between them hold all of its windows that any such does."""
     buckets = bucket_count(texts.sparkSession, total_bytes(texts) / USUAL_BYTES_PER_WORD)
-    deal = partial(_deal_windows, min_words=min_words, block_words=block_words, buckets=buckets)
-    pair_up = partial(_pair_with_first_holders, buckets=buckets)
-    meetings = per_bucket(texts.mapInArrow(deal, PARCELS), buckets, WINDOW, pair_up, PARCELS)
-    return per_bucket(meetings, buckets, MEETING, _distinct, MEETINGS)
+    directory, homeward = Route(WINDOW, buckets), Route(MEETING, buckets)
+    deal = partial(_deal_windows, min_words=min_words, block_words=block_words, route=directory)
+    windows = in_fixed_order(texts).mapInArrow(deal, PARCELS)
+    meetings = directory.per_bucket(windows, partial(_pair_with_first_holders, route=homeward), PARCELS)
+    return homeward.per_bucket(meetings, _distinct, MEETINGS)
 
 
-def _deal_windows(batches: Batches, min_words: int, block_words: int, buckets: int) -> Batches:
+def _deal_windows(batches: Batches, min_words: int, block_words: int, route: Route) -> Batches:
     """Send a window only for the first of a group of documents that has it, so that none crowds its bucket.
 
     A later holder within the group need not ask the directory, as it can be parsed against that first one. The two
@@ -158,7 +149,6 @@ def _deal_windows(batches: Batches, min_words: int, block_words: int, buckets: i
     """
     documents = ((doc_id, rolling_fingerprints(data.split(), min_words)) for doc_id, data in rows_of(batches))
     for group in in_blocks(documents, lambda document: 1 + len(document[1]), BLOCK_SIZE // 2):
-        group.sort(key=itemgetter(0))
         windows = np.concatenate(
             [as_records(WINDOW, found, doc_id, np.arange(len(found)) // block_words) for doc_id, found in group]
         )
@@ -168,7 +158,7 @@ def _deal_windows(batches: Batches, min_words: int, block_words: int, buckets: i
         _, once = np.unique(again["fingerprint"] + again["block"].astype(np.uint64), return_index=True)
         couples = _couples(windows[later], windows[first[later]])
         sent = np.concatenate([windows[first == np.arange(len(windows))], again[once], couples])
-        yield pack(sent, buckets_of(sent["fingerprint"], buckets))
+        yield route.pack(sent, buckets_of(sent["fingerprint"], route.buckets))
 
 
 def _couples(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
@@ -180,7 +170,7 @@ def _couples(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     return couples
 
 
-def _pair_with_first_holders(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _pair_with_first_holders(windows: np.ndarray, route: Route) -> pa.RecordBatch:
     """At most one meeting per repeated window. Many buckets find the same one, so they are dealt anew by block."""
     windows = windows[np.lexsort((windows["block"], windows["doc_id"]))]
     doc_id, block = windows["doc_id"], windows["block"]
@@ -188,7 +178,7 @@ def _pair_with_first_holders(windows: np.ndarray, buckets: int) -> pa.RecordBatc
     later = np.flatnonzero(doc_id != doc_id[first])
     columns = doc_id[later], block[later], doc_id[first[later]], block[first[later]]
     meetings = as_records(MEETING, *columns)[changes(*columns)]
-    return pack(meetings, buckets_of(row_fingerprints(meetings["doc_id"], meetings["block"]), buckets))
+    return route.pack(meetings, buckets_of(row_fingerprints(meetings["doc_id"], meetings["block"]), route.buckets))
 
 
 def _distinct(meetings: np.ndarray) -> pa.RecordBatch:

@@ -19,22 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worktally.llm.batches import (
-    BLOCK_SIZE,
-    PARCELS,
-    Batches,
-    as_records,
-    bucket_count,
-    changes,
-    expand,
-    map_rows,
-    pack,
-    per_bucket,
-    unpack,
-    whole_groups,
-)
+from worktally.llm.batches import BLOCK_SIZE, Batches, changes, expand, map_rows, whole_groups
 from worktally.llm.corpus import SPANS, between_spans, merge_spans, settle, total_bytes, utf8_texts, with_spans
 from worktally.llm.hashing import buckets_of, gram_fingerprints, least_per_key, machine_words
+from worktally.llm.parcels import PARCELS, Route, as_records, bucket_count
 from worktally.llm.winnowing import PIECE_BYTES, suspect_regions
 from worktally.operators.keyed import lookup
 
@@ -126,26 +114,28 @@ def _number_positions(regions: DataFrame) -> DataFrame:
 
 def _first_ranks(regions: DataFrame, width: int) -> DataFrame:
     """Runs for the first width. Each bucket of regions asks about each of its distinct prefixes once."""
-    buckets = bucket_count(regions.sparkSession, total_bytes(regions) / FIRST_RANKING_PARTS)
+    spark, size = regions.sparkSession, total_bytes(regions)
+    outward = Route(PREFIX, bucket_count(spark, size / FIRST_RANKING_PARTS))
+    homeward = Route(EARLIER, bucket_count(spark, size))
 
     def questions(part: int) -> DataFrame:
         def ask(table: pa.Table) -> pa.Table:
-            _, positions, fingerprints = _prefixes(table, width)
+            _, positions, fingerprints = _prefixes(table.sort_by("position"), width)
             chosen = np.flatnonzero(fingerprints.astype(np.uint8) % FIRST_RANKING_PARTS == part)
             positions, fingerprints = positions[chosen], fingerprints[chosen]
             first = positions == least_per_key(fingerprints, positions)
             prefixes = as_records(PREFIX, fingerprints[first], positions[first])
-            return pa.table(pack(prefixes, buckets_of(prefixes["fingerprint"], buckets)))
+            return pa.table(outward.pack(prefixes, buckets_of(prefixes["fingerprint"], outward.buckets)))
 
         return regions.select("bucket", "position", "data").groupBy("bucket").applyInArrow(ask, PARCELS)
 
     def answer(prefixes: np.ndarray) -> pa.RecordBatch:
         distances = prefixes["position"] - least_per_key(prefixes["fingerprint"], prefixes["position"])
         earlier = as_records(EARLIER, prefixes["position"][distances > 0], distances[distances > 0])
-        return pack(earlier, earlier["position"] // BLOCK_SIZE)
+        return homeward.pack(earlier, earlier["position"] // BLOCK_SIZE)
 
     def rank(table: pa.Table, answers: pa.Table) -> pa.Table:
-        table, earlier = table.sort_by("position"), unpack(answers.to_batches(), EARLIER)
+        table, earlier = table.sort_by("position"), homeward.unpack(answers["parcel"].to_pylist())
         region, positions, fingerprints = _prefixes(table, width)
         distances = np.zeros(BLOCK_SIZE, np.int64)
         distances[earlier["position"] % BLOCK_SIZE] = earlier["distance"]
@@ -155,8 +145,8 @@ def _first_ranks(regions: DataFrame, width: int) -> DataFrame:
         lengths = np.diff(heads, append=len(positions))
         return pa.table(owners | {"position": positions[heads], "length": lengths, "rank": ranks[heads]})
 
-    parts = (per_bucket(questions(part), buckets, PREFIX, answer, PARCELS) for part in range(FIRST_RANKING_PARTS))
-    answers = reduce(DataFrame.union, map(settle, parts))
+    parts = (outward.per_bucket(questions(part), answer, PARCELS) for part in range(FIRST_RANKING_PARTS))
+    answers = homeward.forward(reduce(DataFrame.union, map(settle, parts)))
     return regions.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(rank, RUNS)
 
 

@@ -5,6 +5,7 @@ Every string of the wanted length holds an anchor: a shorter string at a place t
 so does every string that chose it. The screen may let unique text through, but it never loses a repeat.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -12,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worktally.llm.batches import PARCELS, Batches, as_records, bucket_count, in_blocks, pack, per_bucket, rows_of
-from worktally.llm.corpus import beside_texts, merge_spans, settle, total_bytes
+from worktally.llm.batches import Batches, in_blocks, map_rows, rows_of
+from worktally.llm.corpus import beside_texts, in_fixed_order, merge_spans, settle, total_bytes
 from worktally.llm.hashing import GOLDEN, buckets_of, gram_fingerprints, leading_bytes, least_per_key, machine_words
+from worktally.llm.parcels import PARCELS, Route, as_records, bucket_count
 
 # A longer text or region is worked on in overlapping pieces, each holding this many of its string starts.
 PIECE_BYTES = 1 << 17
@@ -30,28 +32,26 @@ def suspect_regions(texts: DataFrame, width: int) -> DataFrame:
     """
     gram = max(1, 2 * width // 3)
     texts = texts.where(F.length("data") >= width)
-    buckets = bucket_count(texts.sparkSession, total_bytes(texts) * 2 / (width - gram + 2))
-    anchors = texts.mapInArrow(partial(_deal_anchors, width=width, gram=gram, buckets=buckets), PARCELS)
-    hits = per_bucket(anchors, buckets, ANCHOR, _repeated_anchors, "doc_id long, start int, end int")
-    spans = beside_texts(texts, settle(merge_spans(hits))).select("doc_id", "data", F.inline("spans"))
-    piece_starts = F.sequence("start", F.greatest("start", F.col("end") - width), F.lit(PIECE_BYTES))
-    pieces = F.transform(
-        piece_starts,
-        lambda start: F.struct(
-            start.alias("start"),
-            F.substring("data", start + 1, F.least(F.col("end") - start, F.lit(PIECE_BYTES + width - 1))).alias("data"),
-        ),
-    )
-    return spans.select("doc_id", F.inline(pieces)).where(F.length("data") >= width)
-
-
-def _deal_anchors(batches: Batches, width: int, gram: int, buckets: int) -> Batches:
+    route = Route(ANCHOR, bucket_count(texts.sparkSession, total_bytes(texts) * 2 / (width - gram + 2)))
+    anchors = in_fixed_order(texts).mapInArrow(partial(_deal_anchors, width=width, gram=gram, route=route), PARCELS)
+    hits = route.per_bucket(anchors, _repeated_anchors, "doc_id long, start int, end int")
+
+    def cut_out(rows):
+        for doc_id, data, spans in rows:
+            yield from ((doc_id, *piece) for span in spans for piece in _pieces(data, width, **span))
+
+    return map_rows(beside_texts(texts, settle(merge_spans(hits))), cut_out, "doc_id long, start long, data binary")
+
+
+def _pieces(data: bytes, width: int, start: int, end: int) -> Iterator[tuple[int, bytes]]:
+    """The offset and the bytes of each piece of a span. Every ``width`` bytes of it lie whole in exactly one."""
+    for offset in range(start, end - width + 1, PIECE_BYTES):
+        yield offset, data[offset : min(offset + PIECE_BYTES + width - 1, end)]
+
+
+def _deal_anchors(batches: Batches, width: int, gram: int, route: Route) -> Batches:
     """Send each distinct anchor of a block once, so that a common one does not crowd its bucket."""
-    pieces = (
-        (doc_id, start, data[start : start + PIECE_BYTES + width - 1])
-        for doc_id, data in rows_of(batches)
-        for start in range(0, len(data) - width + 1, PIECE_BYTES)
-    )
+    pieces = ((doc_id, *piece) for doc_id, data in rows_of(batches) for piece in _pieces(data, width, 0, len(data)))
     for block in in_blocks(pieces, lambda piece: len(piece[2])):
         doc_ids, offsets, texts = zip(*block)
         bounds = np.cumsum([0, *map(len, texts)])
@@ -75,7 +75,7 @@ def _deal_anchors(batches: Batches, width: int, gram: int, buckets: int) -> Batc
         sent |= opens
 
         anchors = as_records(ANCHOR, fingerprints, doc_ids[piece], low - origins[piece], high - low, repeats)
-        yield pack(anchors[sent], buckets_of(fingerprints[sent], buckets))
+        yield route.pack(anchors[sent], buckets_of(fingerprints[sent], route.buckets))
 
 
 def _repeated_anchors(anchors: np.ndarray) -> pa.RecordBatch:
