@@ -1,12 +1,15 @@
 """Formatted conversations read back exactly, whatever their texts hold. All turns here are made up for the tests."""
 
 import hashlib
+import os
 import random
 from collections import defaultdict
 
+from tokenizers import Tokenizer
+
 from tests.llm.corpora import by_first_column, prose, read_rows, with_clashing_columns
 from worktally.llm import queries
-from worktally.llm.chat import PART_FIELDS, audit_conversations, format_conversations
+from worktally.llm.chat import PART_FIELDS, audit_conversations, byte_pair_counter, format_conversations
 from worktally.llm.chat_template import CONTROL, TokenCosts, escape, read_turns, unescape
 
 BY_CHARACTER = TokenCosts(count_text=len)
@@ -108,6 +111,13 @@ def test_a_long_conversation_is_cut_between_turns_into_bounded_segments(spark):
     assert audited(segments) == digests((1, *turn) for turn in said)
 
 
+def test_tokens_of_very_long_texts_are_counted(spark):
+    folder, long = os.environ["TOKENIZER_DIR"], "\n\n  it's ".join(prose(seed, 50) for seed in range(200))
+    count = byte_pair_counter(spark, os.path.join(folder, queries.RANK_FILE))
+    assert count(long) == len(Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(long))
+    assert (count("a" * 2_000_000), count(" " * 2_000_000)) == (500_000, 2_000_000)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audited(format_conversations(turns(spark, []), BY_CHARACTER)) == {}
 

@@ -6,6 +6,7 @@ is cut into segments between turns, so one of any length is spread over tasks an
 
 import base64
 import hashlib
+import re
 from collections.abc import Callable
 from itertools import groupby
 from operator import itemgetter
@@ -38,6 +39,10 @@ SEGMENTS = (
 # How byte-level BPE vocabularies of the GPT-2 family split text before merging.
 BYTE_PAIR_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A long text is counted in slices that end where a word does. Only an unbroken run of over 8,192 characters, on which
+# the tokenizer would stall or fail, is cut elsewhere, and may count a token more for each cut.
+SLICE = re.compile(r".{1,8192}(?:(?<=\S)(?=[ \n])|\Z)|.{1,8192}", re.DOTALL)
+
 
 def byte_pair_counter(spark: SparkSession, rank_file: str, split: str = BYTE_PAIR_SPLIT) -> Callable[[str], int]:
     """A token counter from a local file of base-64 tokens and their ranks. The vocabulary is broadcast once."""
@@ -45,7 +50,7 @@ def byte_pair_counter(spark: SparkSession, rank_file: str, split: str = BYTE_PAI
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     encoding = tiktoken.Encoding(Path(rank_file).name, pat_str=split, mergeable_ranks=ranks, special_tokens={})
     shared = spark.sparkContext.broadcast(encoding)
-    return lambda text: len(shared.value.encode_ordinary(text))
+    return lambda text: sum(len(shared.value.encode_ordinary(piece)) for piece in SLICE.findall(text))
 
 
 def text_parts(text: Column) -> Column:
