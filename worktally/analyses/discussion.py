@@ -17,9 +17,6 @@ from worktally.scratch import stage
 ANY_WORD = r"[A-Za-z0-9_-]+"
 HYPHENATED_WORD = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_]*+-[A-Za-z0-9_-]*"
 
-# Comment ids are collected in ranges of this width, which bounds the size of each set.
-IDS_PER_RANGE = 8_192
-
 
 def unlinked_mentions(issues: DataFrame, projects: DataFrame, comments: DataFrame) -> DataFrame:
     """The issues that the comments of a blocked issue of these projects name, as a whole word, without a link."""
@@ -92,22 +89,20 @@ def advance_threads(known: DataFrame, delivered: DataFrame, fresh: DataFrame) ->
     )
 
 
-def daily_tallies(comments: DataFrame) -> DataFrame:
-    """The distinct comments and their latest time per project, ``day`` and ``id_range``. It also works on a stream."""
+def sliding_activity(comments: DataFrame, length: timedelta) -> DataFrame:
+    """Count distinct, readable comments per project in windows of this length, one of which starts every midnight."""
     at = F.col("FECHA_COMENTARIO")
-    id_range = floor_quotient(F.col("comment_id"), IDS_PER_RANGE).alias("id_range")
-    return comments.groupBy("SOLUCION", F.date_trunc("day", at).alias("day"), id_range).agg(
-        F.size(F.collect_set("comment_id")).alias("comment_count"), F.max(at).alias("last_comment_at")
+    days = comments.groupBy("SOLUCION", F.date_trunc("day", at).alias("day")).agg(
+        F.count("*").alias("comment_count"), F.max(at).alias("last_comment_at")
     )
+    windows = days.withColumn("window", F.window("day", f"{length.days} days", "1 day"))
+    return add_activity(windows.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")}))
 
 
-def sliding_activity(tallies: DataFrame, length: timedelta) -> DataFrame:
-    """Add up :func:`daily_tallies` per project over windows of this length, one of which starts every midnight."""
-    return (
-        tallies.groupBy("SOLUCION", F.window("day", f"{length.days} days", "1 day"))
-        .agg(F.sum("comment_count").alias("comment_count"), F.max("last_comment_at").alias("last_comment_at"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
+def add_activity(windows: DataFrame) -> DataFrame:
+    """Add up the rows of :func:`sliding_activity` that are for the same project and window."""
+    return windows.groupBy("SOLUCION", "window_start", "window_end").agg(
+        F.sum("comment_count").alias("comment_count"), F.max("last_comment_at").alias("last_comment_at")
     )
 
 

@@ -29,12 +29,6 @@ PREFERRED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Unlike the default type, this one has statistics that let a scan skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streaming state that is never evicted must not live on the heap, nor be uploaded whole for each batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # What can only be set on a session that this package starts.

@@ -1,7 +1,7 @@
 """Streaming jobs over the comment log.
 
 A comment counts once however often it is delivered. A stream's own ``dropDuplicates`` is not used for that, since
-it sends every copy of a row to the same task. The jobs look ids up in a log, or collect them in an aggregation.
+it sends every copy of a row to the same task. The jobs look ids up in a stored log, and keep no streaming state.
 """
 
 from datetime import timedelta
@@ -93,18 +93,17 @@ def stream_comment_activity(
     """Track each portfolio project's comments in a window as long as the look-back that slides day by day."""
     job = StreamJob("stream_comment_activity", spark, folder, settings, output, pace)
     pin_parameters(job.home, category=settings.category, look_back_days=settings.look_back_days)
-    length, day = timedelta(days=settings.look_back_days), F.col("day")
-    tallies = discussion.daily_tallies(readable(job.comments()))
-    days = job.table("days", tallies.schema, ["SOLUCION", "day", "id_range"])
+    comments = readable(job.comments()).select("comment_id", "SOLUCION", "FECHA_COMENTARIO")
+    counted = job.table("counted_comments", comments.schema)
     windows = job.table("windows", ACTIVITY_SCHEMA, ["SOLUCION", "window_start"])
 
-    def slide(batch: int, changed: DataFrame) -> None:
-        days.commit(batch, job.tracker.in_portfolio(changed))
-        activity = discussion.sliding_activity(not_before(days.read(), "day", changed, day - F.lit(length)), length)
-        windows.commit(batch, not_before(activity, "window_end", changed, day))
+    def slide(batch: int, rows: DataFrame) -> None:
+        fresh = counted.append_new(batch, job.tracker.in_portfolio(rows), "comment_id")
+        added = stage(discussion.sliding_activity(fresh, timedelta(days=settings.look_back_days)))
+        windows.commit(batch, discussion.add_activity(windows.rows_for(added).unionByName(added)))
 
     job.deliver(windows)
-    return job.run(tallies, slide, mode="update")
+    return job.run(comments, slide)
 
 
 def stream_comment_sessions(

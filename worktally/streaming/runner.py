@@ -66,7 +66,7 @@ class StreamJob:
         """Name the table that holds the job's result, so that readers find it."""
         declare_result(self.home, table, columns, unless)
 
-    def run(self, stream: DataFrame, handle: Callable[[int, DataFrame], None], mode: str = "append") -> DataFrame:
+    def run(self, stream: DataFrame, handle: Callable[[int, DataFrame], None]) -> DataFrame:
         """Pass each micro-batch to ``handle`` with its number, counted from 1, and return the result as stored."""
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
@@ -76,7 +76,7 @@ class StreamJob:
                 handle(batch_id + 1, stage(rows, self.spark))
 
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
         query = writer.start(checkpointLocation=f"{self.home.path}/_checkpoint")
         try:
             query.awaitTermination()
