@@ -40,8 +40,7 @@ def minutes(text: str) -> timedelta:
 def vocabulary(path: str) -> Vocabulary:
     """A local JSON file with those of the tracker's names that differ from the defaults."""
     try:
-        names = json.loads(Path(path).read_text("utf-8"))
-        return Vocabulary(**{name: tuple(value) if name == "phases" else value for name, value in names.items()})
+        return Vocabulary(**json.loads(Path(path).read_text("utf-8")))
     except (OSError, TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 

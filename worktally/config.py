@@ -26,6 +26,9 @@ class Vocabulary:
     milestone_subtype: str = "Hito"
     blocking_label: str = "Depende de"
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "phases", tuple(self.phases))
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -1,6 +1,7 @@
 """Projections that work on a table of any schema."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,13 @@ def with_costly_column(table: DataFrame, name: str, value: Column) -> DataFrame:
 def normalize_field_values(table: DataFrame, columns: Collection[str]) -> DataFrame:
     """Reduce these columns to scalars: a struct to its name, value or id, and a list to its joined items."""
     nested = [f for f in table.schema if f.name in columns and isinstance(f.dataType, T.StructType | T.ArrayType)]
-    return table.withColumns({f.name: label_of(named(f.name), f.dataType) for f in nested})
+    return table.withColumns({f.name: _converted(label_of, f) for f in nested})
 
 
 def blanks_to_null(table: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Turn empty text, empty lists and NaN into null, in these columns or in all."""
     fields = [f for f in table.schema if columns is None or f.name in columns]
-    return table.withColumns({f.name: blank_to_null(named(f.name), f.dataType) for f in fields})
+    return table.withColumns({f.name: _converted(blank_to_null, f) for f in fields})
 
 
 def drop_empty_columns(table: DataFrame, keep: Collection[str] = ()) -> DataFrame:
@@ -59,7 +60,7 @@ def conform_schema(table: DataFrame, schema: T.StructType) -> DataFrame:
 
 def format_for_export(table: DataFrame) -> DataFrame:
     """Render every column as text that a spreadsheet accepts, with empty text for missing values."""
-    return table.select(*(cell_text(named(f.name), f.dataType).alias(f.name) for f in table.schema))
+    return table.select(*(_converted(cell_text, f).alias(f.name) for f in table.schema))
 
 
 def unambiguous_names(names: Sequence[str]) -> list[str]:
@@ -78,3 +79,9 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     """A few rows of literals as a table. Unlike ``createDataFrame``, reading it starts no Python workers."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(structs))
+
+
+@lru_cache(maxsize=1024)
+def _converted(convert: Callable[[Column, T.DataType], Column], field: T.StructField) -> Column:
+    """Building an expression takes many calls to the JVM, so jobs in one application share those of a column."""
+    return convert(named(field.name), field.dataType)

@@ -1,6 +1,8 @@
 """From exported issue rows to the cleaned issue table that every report starts from."""
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,34 +47,9 @@ def clean(flat: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     - ``edges``: the links as labelled edges. ``depends_on``: the keys of the blockers, with repeats.
     """
     flat = add_missing_columns(flat, FLAT_FIELDS)
-    description = F.col("DESCRIPCION")
     types = dict(flat.dtypes)
-    seconds = {
-        exact: parse_number(F.col(name), "decimal(28,9)") if types[name] == "string" else F.col(name)
-        for name, exact in SECONDS_COLUMNS.items()
-    }
-    typed = flat.withColumns(
-        {
-            **{name: parse_utc(F.col(name)) for name in TIME_COLUMNS},
-            **seconds,
-            "SOLUCION": issue.project_key(F.col("CLAVE")),
-            "FASE": issue.phase_code(description),
-            "CLAVE_MCMI": issue.work_code(description),
-            "ESTADO_AGRUPADO": issue.group_status(F.col("ESTADO"), vocabulary),
-            "is_task": F.col("TIPO").eqNullSafe(vocabulary.task_type),
-            "edges": links.link_edges(F.col("issuelinks")),
-        }
-    )
-    return typed.withColumns(
-        {
-            **{name: seconds_to_hours(F.col(exact)) for name, exact in SECONDS_COLUMNS.items()},
-            "ICLAVE": issue.site_step_key(F.col("CENTRO"), F.col("CLAVE_MCMI")),
-            "DIAS": duration_days(F.col("INICIO"), F.col("FIN")),
-            "is_milestone": F.col("is_task") & F.col("SUBTIPO").eqNullSafe(vocabulary.milestone_subtype),
-            "phase_no": issue.phase_number(F.col("FASE"), vocabulary.phases),
-            "depends_on": links.targets(F.col("edges"), vocabulary.blocking_label),
-        }
-    ).drop("issuelinks")
+    typed, derived = _cleaning_steps(vocabulary, tuple(name for name in SECONDS_COLUMNS if types[name] == "string"))
+    return flat.withColumns(typed).withColumns(derived).drop("issuelinks")
 
 
 def current_issues(issues: DataFrame) -> DataFrame:
@@ -108,3 +85,32 @@ def issues_in_state(issues: DataFrame, *states: str) -> DataFrame:
 def unclosed(issues: DataFrame) -> DataFrame:
     """The issues that are not closed."""
     return issues.where(~issue.in_state(CLOSED))
+
+
+@lru_cache
+def _cleaning_steps(vocabulary: Vocabulary, effort_as_text: tuple[str, ...]) -> tuple[dict[str, Column], ...]:
+    """The two projections of :func:`clean`. They are slow to build, so the jobs of one application share them."""
+    description = F.col("DESCRIPCION")
+    seconds = {
+        exact: parse_number(F.col(name), "decimal(28,9)") if name in effort_as_text else F.col(name)
+        for name, exact in SECONDS_COLUMNS.items()
+    }
+    typed = {
+        **{name: parse_utc(F.col(name)) for name in TIME_COLUMNS},
+        **seconds,
+        "SOLUCION": issue.project_key(F.col("CLAVE")),
+        "FASE": issue.phase_code(description),
+        "CLAVE_MCMI": issue.work_code(description),
+        "ESTADO_AGRUPADO": issue.group_status(F.col("ESTADO"), vocabulary),
+        "is_task": F.col("TIPO").eqNullSafe(vocabulary.task_type),
+        "edges": links.link_edges(F.col("issuelinks")),
+    }
+    derived = {
+        **{name: seconds_to_hours(F.col(exact)) for name, exact in SECONDS_COLUMNS.items()},
+        "ICLAVE": issue.site_step_key(F.col("CENTRO"), F.col("CLAVE_MCMI")),
+        "DIAS": duration_days(F.col("INICIO"), F.col("FIN")),
+        "is_milestone": F.col("is_task") & F.col("SUBTIPO").eqNullSafe(vocabulary.milestone_subtype),
+        "phase_no": issue.phase_number(F.col("FASE"), vocabulary.phases),
+        "depends_on": links.targets(F.col("edges"), vocabulary.blocking_label),
+    }
+    return typed, derived

@@ -1,7 +1,7 @@
 """The daily job, which builds the five reports from one snapshot and replaces the tabs of the output workbook."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,19 +142,28 @@ def format_for_export(spark: SparkSession, folder: str, settings: Settings = DEF
     return columns.format_for_export(timing)
 
 
-def _report_tabs(tracker: Tracker, issues: DataFrame, comments: DataFrame, on_blocked: DataFrame) -> list[Tab]:
-    """The five tabs, from the comment log and from the cleaned issues of all projects, which are computed once."""
+def _report_tabs(
+    tracker: Tracker, issues: DataFrame, comments: DataFrame, on_blocked: DataFrame
+) -> list[Callable[[], Tab]]:
+    """What makes each of the five tabs from the comment log and the cleaned issues, which are computed once."""
     # The issues have just been shuffled by key, so here the last comments can be joined without moving them again.
     issues = stage_and_warn(register.attach_last_comment(issues, thread_summaries(on_blocked)))
     portfolio, settings = tracker.in_portfolio(issues), tracker.settings
-    on_blockers = blockers.blocker_comments(portfolio, issues, comments, settings.comment_cutoff)
-    blocked = blockers.blocker_report(portfolio, issues, settings.today)
+
+    def blockers_tab() -> Tab:
+        rows = blockers.blocker_report(portfolio, issues, settings.today)
+        return Tab(BLOCKERS_TAB, rows.sortWithinPartitions("CLAVE", "CLAVE_BLOQUEO"))
+
+    def comments_tab() -> Tab:
+        rows = blockers.blocker_comments(portfolio, issues, comments, settings.comment_cutoff)
+        return Tab(COMMENTS_TAB, rows.sortWithinPartitions(*COMMENT_COLUMNS))
+
     return [
-        _register_tab(attach_relations(portfolio)),
-        Tab(PHASES_TAB, phases.phase_matrix(portfolio, settings.vocabulary.phases), effort.SITE),
-        Tab(BLOCKERS_TAB, blocked.sortWithinPartitions("CLAVE", "CLAVE_BLOQUEO")),
-        Tab(EFFORT_TAB, effort.monthly_effort(portfolio, settings.today), effort.SITE_MONTH),
-        Tab(COMMENTS_TAB, on_blockers.sortWithinPartitions(*COMMENT_COLUMNS)),
+        lambda: _register_tab(attach_relations(portfolio)),
+        lambda: Tab(PHASES_TAB, phases.phase_matrix(portfolio, settings.vocabulary.phases), effort.SITE),
+        blockers_tab,
+        lambda: Tab(EFFORT_TAB, effort.monthly_effort(portfolio, settings.today), effort.SITE_MONTH),
+        comments_tab,
     ]
 
 
@@ -162,7 +171,7 @@ def _register_tab(rows: DataFrame) -> Tab:
     return Tab(REGISTER_TAB, rows, ["source_pos"], register.REGISTER_COLUMNS)
 
 
-def _publish(workbook: Workbook, tabs: Sequence[Tab]) -> list[tuple[str, int, int]]:
+def _publish(workbook: Workbook, tabs: Sequence[Callable[[], Tab]]) -> list[tuple[str, int, int]]:
     """Replace the tabs, and return the name, data rows and columns of each as read back."""
 
     def measure(name: str) -> tuple[str, int, int]:
@@ -171,8 +180,7 @@ def _publish(workbook: Workbook, tabs: Sequence[Tab]) -> list[tuple[str, int, in
         logger.info("Tab %s: %d rows written", name, rows)
         return name, rows, len(cells.columns)
 
-    workbook.write(*tabs)
-    return in_parallel(workbook.spark, [partial(measure, tab.name) for tab in tabs])
+    return in_parallel(workbook.spark, [partial(measure, name) for name in workbook.write(*tabs)])
 
 
 def _fetched_issues(tracker: Tracker, quarantine: str, fail_on_missing_pages: bool) -> tuple[DataFrame, int]:

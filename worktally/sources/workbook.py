@@ -1,7 +1,7 @@
 """The output workbook: a folder with one CSV dataset per tab."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -49,13 +49,16 @@ class Workbook:
         self.spark = prepare(spark)
         self.folder = Location(spark, folder)
 
-    def write(self, *tabs: Tab) -> None:
-        """Create or fully replace these tabs, leaving the others alone.
+    def write(self, *tabs: Tab | Callable[[], Tab]) -> list[str]:
+        """Create or fully replace these tabs, leaving the others alone, and return their names.
 
-        No tab is replaced before all are written, so a job that fails leaves the workbook as it was.
+        They are written side by side, so one that takes work to make is best given as a function. No tab is replaced
+        before all are written, so a job that fails leaves the workbook as it was.
         """
-        for draft in in_parallel(self.spark, [partial(self._write_draft, tab) for tab in tabs]):
+        drafts = in_parallel(self.spark, [partial(self._write_draft, tab) for tab in tabs])
+        for draft in drafts:
             draft.publish()
+        return [draft.name for draft in drafts]
 
     def read(self, name: str, header: Sequence[str] = ()) -> DataFrame:
         """A tab as text that is never null. A missing or empty tab gives a warning and no rows.
@@ -71,7 +74,8 @@ class Workbook:
         cells = reader.csv(tab.path, schema=schema if header else None)
         return format_for_export(cells)
 
-    def _write_draft(self, tab: Tab) -> Draft:
+    def _write_draft(self, tab: Tab | Callable[[], Tab]) -> Draft:
+        tab = tab() if callable(tab) else tab
         draft = new_draft(self.spark, self.folder.path, tab.name)
         rows = tab.rows.orderBy(*map(named, tab.order_by)) if tab.order_by else tab.rows
         cells = format_for_export(rows.select(*map(named, tab.header)))
