@@ -12,7 +12,7 @@ from tests.checks import assert_same_rows, defined, rows
 from tests.exports import BLOCKED, CLOSED, OPEN, comment, issue, ranked
 from worktally.models import clusters, estimates, lateness, titles
 from worktally.models.training import DEFAULT_TEST_FROM, load_model
-from worktally.plans import models
+from worktally.plans import models, reports
 from worktally.tracker import Tracker
 
 SPLIT = DEFAULT_TEST_FROM.replace(tzinfo=None)
@@ -121,6 +121,11 @@ def test_a_single_training_row_is_enough(spark, export, job, expected):
     assert_same_rows([row[-1:] for row in rows(job(spark, folder))], [(expected,)])
 
 
+def test_a_model_can_be_fitted_in_a_session_that_has_made_a_report(spark, tiny):
+    reports.issue_register(spark, tiny)
+    assert rows(models.late_finish_model(spark, tiny), "late_probability")
+
+
 def test_every_messy_task_gets_a_usable_prediction(spark, messy):
     hours, probabilities, phases = ([row[-1] for row in rows(job(spark, messy))] for job in PREDICTORS)
     assert all(0 < value < math.inf for value in hours)

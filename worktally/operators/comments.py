@@ -3,7 +3,7 @@
 import logging
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktally.functions.issue import project_key
@@ -50,10 +50,12 @@ def unreadable(comments: DataFrame) -> DataFrame:
 
 
 def stage_and_warn(rows: DataFrame, skipped: Column | str = "skipped") -> DataFrame:
-    """Stage rows, and log how many unreadable comments they stand for. These are counted as the rows are written."""
-    counter = Observation()
-    table = stage(rows.observe(counter, F.sum(skipped).alias("skipped")))
-    if count := counter.get["skipped"]:
+    """Stage rows, and log how many unreadable comments they stand for, without reading the log again.
+
+    An ``Observation`` would save this count, but a session that has used one can no longer ship some Spark ML models.
+    """
+    table = stage(rows)
+    if count := table.agg(F.sum(skipped)).first()[0]:
         logger.warning("Skipping %d comment rows whose time is unreadable", count)
     return table
 
