@@ -57,6 +57,12 @@ def test_no_queries_or_no_other_candidates_give_no_rows(spark):
         assert top_inner_products(asked, candidates, 5, skip_own=True).collect() == []
 
 
+def test_the_job_floors_components_and_takes_any_finite_one(spark, output):
+    rows = [(0, [1 / 256, -0.001]), (1, [1e30, 0.0]), (2, [0.5, 0.25]), (3, [math.inf, 0.0]), (50, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{output}/embeddings.parquet")
+    assert sorted(queries.nearest_vectors(spark, output).collect()) == [(0, 1, 1, 2**63 - 1), (0, 2, 2, 128 - 64)]
+
+
 def test_the_job_matches_its_sql_on_the_sample(spark, sample):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW embeddings AS SELECT * FROM '{sample}/embeddings.parquet'")
