@@ -80,6 +80,26 @@ def test_the_seed_decides_the_draw_and_the_partitioning_does_not(spark):
     assert sum(row.size for row in first) == pytest.approx(4000, abs=5)
 
 
+def test_corrections_bring_sources_closer_and_keep_repeats_even(spark):
+    rng, wanted = random.Random(0), {str(source): 600 + 150 * source for source in range(12)}
+    sizes = [rng.randint(400, 900) if doc_id % 10 == 0 else rng.randint(1, 150) for doc_id in range(240)]
+    corpus = measured(spark, [(doc_id, "w " * size, [str(doc_id // 20)]) for doc_id, size in enumerate(sizes)])
+
+    def misses(draws: list) -> list[int]:
+        taken = totals((row.source, row.size) for row in draws)
+        return [abs(taken[source] - target) for source, target in wanted.items()]
+
+    plain, corrected = (mix_sources(corpus, targets(spark, wanted), corrections=n).collect() for n in (0, 2))
+    assert all(after <= before for before, after in zip(misses(plain), misses(corrected)))
+    assert sum(misses(corrected)) < sum(misses(plain)) / 3
+    assert max(Counter(row.source for row in set(plain) ^ set(corrected)).values()) <= 2
+    times = Counter(row.doc_id for row in corrected)
+    assert {(row.doc_id, row.epoch) for row in corrected} == {(i, epoch) for i in times for epoch in range(times[i])}
+    for first in range(0, len(sizes), 20):
+        own = [times[doc_id] for doc_id in range(first, first + 20)]
+        assert max(own) - min(own) <= 1
+
+
 def test_odd_rows_have_defined_draws(spark):
     rows = [
         (None, "no id", ["a"]),
@@ -119,3 +139,4 @@ def test_the_job_meets_its_targets_on_the_sample(spark, sample):
         own = [row for row in rows if row.source == source]
         assert {row.source_size for row in own} == {sum(row.size for row in own)}
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1
+        assert sum(row.taken for row in own) == pytest.approx(target, rel=0.02)

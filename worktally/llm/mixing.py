@@ -4,12 +4,13 @@ Documents with the same set of sources form a pool, and only the pools' totals t
 :mod:`worktally.llm.flow`. Sources that share no documents, directly or through others, are solved in separate tasks.
 Each pool's documents are then laid end to end in a seeded order, pass after pass, and its sources take their tokens
 from that line in turn. The running totals are computed in blocks, so one pool may hold any share of the corpus.
+Where the line is cut in a long document, a few better-fitting ones of the last pass make up the difference.
 """
 
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worktally.llm.batches import map_rows
@@ -62,7 +63,9 @@ def capped_targets(sources: DataFrame, budget: float, max_passes: int = 3) -> Da
         per_weight = raised
 
 
-def mix_sources(measured: DataFrame, targets: DataFrame, max_passes: int = 3, seed: int = 0) -> DataFrame:
+def mix_sources(
+    measured: DataFrame, targets: DataFrame, max_passes: int = 3, seed: int = 0, corrections: int = 2
+) -> DataFrame:
     """Draw whole documents until each source has its target, repeating as little as possible.
 
     A document counts toward one source each time that it is drawn, and is drawn at most ``max_passes`` times in all.
@@ -75,12 +78,14 @@ def mix_sources(measured: DataFrame, targets: DataFrame, max_passes: int = 3, se
         targets: One row of ``source`` and ``target`` per source.
         max_passes: How often a document may be drawn.
         seed: Decides which documents a partial pass takes. The partitioning of the input does not.
+        corrections: How many documents of each pool's last pass may be added or left out to come closer to the
+            target. Each costs a pass over the ids.
 
     Returns:
         One row per draw: ``doc_id``, ``size``, the ``source`` that it counts toward and the ``epoch``, from 0.
     """
-    if max_passes < 1:
-        raise ValueError("max_passes must be at least 1")
+    if max_passes < 1 or corrections < 0:
+        raise ValueError("max_passes must be at least 1, and corrections at least 0")
     documents = measured.where(F.col("size") > 0).select("doc_id", "size", F.to_json("sources").alias("pool"))
     pools = settle(documents.groupBy("pool").agg(F.sum("size").alias("pool_size")))
     shares = settle(_route(pools, targets, max_passes))
@@ -89,8 +94,31 @@ def mix_sources(measured: DataFrame, targets: DataFrame, max_passes: int = 3, se
     lined_up = over_earlier_rows(documents, ["pool"], ["lot", "doc_id"], sums={"before": F.col("size")})
     passes = lookup(lined_up, shares, "pool").withColumn("epoch", F.explode(F.lit(list(range(max_passes)))))
     middle = F.col("epoch") * F.col("pool_size") + F.col("before") + F.expr("size DIV 2")
-    drawn = passes.where((F.col("start") <= middle) & (middle < F.col("end")))
-    return drawn.select("doc_id", "size", "source", "epoch")
+    drawn = middle < F.col("end")
+    optional = F.col("is_last") & (F.col("epoch") == F.expr("(`end` - 1) DIV pool_size"))
+    wanted = F.when(F.col("is_last"), F.col("end") - F.col("start"))
+    marks = drawn.alias("drawn"), optional.alias("optional"), wanted.alias("wanted")
+    offers = passes.where((F.col("start") <= middle) & (drawn | optional))
+    offers = settle(offers.select("doc_id", "size", "source", "epoch", "pool", *marks))
+    for _ in range(corrections):
+        offers = settle(_corrected(offers, seed), superseded=offers)
+    return offers.where("drawn").select("doc_id", "size", "source", "epoch")
+
+
+def _corrected(offers: DataFrame, seed: int) -> DataFrame:
+    """In each pool, reverse ``drawn`` for the ``optional`` row that brings its last source closest to ``wanted``.
+
+    Only that source borders on the documents that nobody has drawn, so no two sources can reach for the same one.
+    """
+    size, drawn = F.col("size"), F.col("drawn")
+    lacking = F.max("wanted") - F.sum(F.when(drawn, size).otherwise(0))
+    gaps = settle(offers.dropna(subset="wanted").groupBy("pool").agg(lacking.alias("gap")))
+    gap_after = F.abs(F.col("gap") + F.when(drawn, size).otherwise(-size))
+    helpful = lookup(offers.where("optional"), gaps, "pool").where(gap_after < F.abs("gap"))
+    choice = F.struct(gap_after, F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+    chosen = helpful.groupBy("pool").agg(F.min(choice)["doc_id"].alias("chosen"))
+    is_chosen = F.col("optional") & F.col("doc_id").eqNullSafe(F.col("chosen"))
+    return lookup(offers, settle(chosen), "pool", "left").withColumn("drawn", drawn != is_chosen).drop("chosen")
 
 
 def _route(pools: DataFrame, targets: DataFrame, max_passes: int) -> DataFrame:
@@ -117,4 +145,5 @@ def _route(pools: DataFrame, targets: DataFrame, max_passes: int) -> DataFrame:
 
     arcs = arcs.select(F.coalesce("component", "src").alias("network"), "pool", "pool_size", "source", "quota")
     schema = "pool string, pool_size long, source string, start long, end long"
-    return arcs.groupBy("network").applyInPandas(solve, schema)
+    stretches = arcs.groupBy("network").applyInPandas(solve, schema)
+    return stretches.withColumn("is_last", F.col("end") == F.max("end").over(Window.partitionBy("pool")))
