@@ -1,6 +1,7 @@
 """Archives read back exactly, follow the format, and lose only the records that are damaged."""
 
 import hashlib
+import random
 import struct
 from datetime import UTC, datetime
 
@@ -87,6 +88,23 @@ def test_archives_of_other_writers_are_read_with_or_without_a_dictionary(spark,
     assert by_first_column(found) == {"<urn:x:1>": (b"hello", "one two"), "<urn:x:2>": (bytes(400_000), None)}
 
 
+def test_a_large_archive_is_spread_over_tasks_and_never_cut_inside_a_frame(spark, tmp_path):
+    # Random bytes are stored as they are, so each of these made-up payloads shows a whole frame of its own.
+    rng, inner = random.Random(0), zstandard.compress(record(-1))
+    blocks = [rng.randbytes(20_000) + inner + rng.randbytes(100) for _ in range(40)]
+    dictionary = zstandard.train_dictionary(4096, [record(n, prose(n, 30).encode()) for n in range(200)])
+    compress = zstandard.ZstdCompressor(dict_data=dictionary).compress
+    body = b"".join(compress(record(number, block)) for number, block in enumerate(blocks))
+    assert inner in body
+    opening = DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary.as_bytes()
+    (tmp_path / "a.warc.zst").write_bytes(opening + body)
+
+    records = read_archives(spark, str(tmp_path), split_bytes=70_000)
+    rows = sorted(records.select("offset", "payload", F.spark_partition_id().alias("task")).collect())
+    assert [row.payload for row in rows] == blocks
+    assert len({row.task for row in rows}) >= 8
+
+
 def test_each_kind_of_damage_costs_one_record(spark, tmp_path):
     # All of these are corrupted on purpose.
     compress = zstandard.ZstdCompressor(write_checksum=True).compress
@@ -110,6 +128,8 @@ def test_each_kind_of_damage_costs_one_record(spark, tmp_path):
     assert [row.record_id for row in rows if not row.error] == [f"<urn:x:{n}>" for n in range(len(damaged))]
     reasons = [*damaged, "ends inside a frame", "unreadable dictionary"]
     assert all(reason in error for reason, error in zip(reasons, (row.error for row in rows if row.error), strict=True))
+    in_parts = read_archives(spark, str(tmp_path), strict=False, max_record_bytes=1000, split_bytes=200)
+    assert sorted(in_parts.collect()) == rows
     with pytest.raises(PythonException, match="warc.zst at byte 0"):
         read_archives(spark, str(tmp_path)).collect()
 

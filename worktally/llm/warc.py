@@ -1,17 +1,19 @@
 """Reading and writing Zstandard-compressed web archives.
 
-Spark lists the archives and deals them out by size, and each task streams its files record by record. Writing finds
-equal payloads by their digests alone, and then makes one archive per partition. Tasks reach the files through
-PyArrow, so the folder may be shared storage, HDFS, S3, GCS or Azure.
+Spark lists the archives and cuts the large ones between frames, and each task streams its parts record by record.
+Writing finds equal payloads by their digests alone, and then makes one archive per partition. Tasks reach the files
+through PyArrow, so the folder may be shared storage, HDFS, S3, GCS or Azure.
 """
 
 import hashlib
 import io
+import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, pairwise
+from typing import BinaryIO
 from urllib.parse import quote
 
 import zstandard
@@ -35,7 +37,9 @@ RECORDS = (
 )
 
 
-def read_archives(spark: SparkSession, folder: str, strict: bool = True, max_record_bytes: int = 1 << 28) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, strict: bool = True, max_record_bytes: int = 1 << 28, split_bytes: int = 1 << 26
+) -> DataFrame:
     """Every record of the ``*.warc.zst`` files in a folder, after checking its framing, header, length and digests.
 
     Args:
@@ -44,6 +48,8 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True, max_rec
         strict: Whether a damaged record fails the job. If not, it is a row with only ``archive``, ``offset`` and
             ``error``, and the records after it are still read.
         max_record_bytes: A record that is larger when decompressed counts as damaged.
+        split_bytes: A larger archive is decoded by several tasks, in parts of about this size. One task first walks
+            its block headers to find where frames begin.
 
     Returns:
         The ``archive`` and the ``offset`` of the record's frame, ``record_id``, ``record_type``, ``target_uri``,
@@ -51,13 +57,22 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True, max_rec
         header. ``payload_bytes`` and ``payload_digest`` (SHA-1 in hex) describe the full payload, which a revisit
         does not hold; there they are what its headers say, or null.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be at least 1")
     files = prepare_for_text(spark).read.load(folder, "binaryFile", pathGlobFilter="*.warc.zst")
 
+    def split(rows):
+        for archive, length in rows:
+            cuts = []
+            if length > split_bytes:
+                with _open(archive) as stream:
+                    cuts.extend(warc_format.split_points(stream, split_bytes, max_record_bytes))
+            yield from ((archive, start, end) for start, end in pairwise([0, *cuts, length]))
+
     def read(rows):
-        for (archive,) in rows:
-            file_system, path = _locate(archive)
-            with io.BufferedReader(file_system.open_input_file(path), BLOCK_SIZE) as stream:
-                for offset, content in warc_format.frames(stream, max_record_bytes):
+        for archive, start, end in rows:
+            with _open(archive) as stream:
+                for offset, content in warc_format.frames(stream, max_record_bytes, start, end):
                     try:
                         yield archive, offset, *_describe(content), None
                     except ArchiveError as error:
@@ -65,7 +80,10 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True, max_rec
                             raise ArchiveError(f"{archive} at byte {offset}: {error}") from None
                         yield archive, offset, *[None] * 8, str(error)
 
-    return map_rows(files.select("path"), read, RECORDS)
+    size = files.select(F.sum("length")).first()[0] or 0
+    tasks = max(math.ceil(size / split_bytes), spark.sparkContext.defaultParallelism)
+    parts = map_rows(files.select("path", "length"), split, "archive string, start long, end long")
+    return map_rows(parts.repartition(tasks), read, RECORDS)
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 1000) -> DataFrame:
@@ -189,6 +207,11 @@ def _describe(content: bytes | ArchiveError) -> Iterator:
     return chain(named, body, [list(fields.items())])
 
 
+def _open(archive: str) -> BinaryIO:
+    file_system, path = _locate(archive)
+    return io.BufferedReader(file_system.open_input_file(path), BLOCK_SIZE)
+
+
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     """The PyArrow file system and path for a location as Hadoop prints it."""
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(location, safe=":/@")))

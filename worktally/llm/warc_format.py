@@ -6,6 +6,7 @@ exactly one record, so that a record can be read, or lost to damage, on its own.
 
 import base64
 import hashlib
+import math
 import struct
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
@@ -97,31 +98,55 @@ def dictionary_frame(dictionary: bytes) -> bytes:
     return DICTIONARY_FRAME_MAGIC + struct.pack("<I", len(content)) + content
 
 
-def frames(stream: BinaryIO, max_bytes: int) -> Iterator[tuple[int, bytes | ArchiveError]]:
-    """The offset and the content of each frame of a seekable stream, or why it cannot be decoded.
+def split_points(stream: BinaryIO, split_bytes: int, max_bytes: int) -> Iterator[int]:
+    """Offsets of frames at least ``split_bytes`` apart, found from the block headers without decoding anything.
+
+    Searching for the frame magic would not do, since a payload that is itself compressed may hold it.
+    """
+    last = 0
+    while magic := stream.read(len(FRAME_MAGIC)):
+        offset = stream.tell() - len(magic)
+        try:
+            if _next_frame(stream, magic, max(max_bytes, MAX_DICTIONARY_BYTES)) and offset >= last + split_bytes:
+                yield (last := offset)
+        except (ArchiveError, zstandard.ZstdError):
+            _seek_frame(stream, offset + 1)
+
+
+def frames(
+    stream: BinaryIO, max_bytes: int, start: int = 0, end: float = math.inf
+) -> Iterator[tuple[int, bytes | ArchiveError]]:
+    """The offset and the content of each frame that begins from ``start`` to ``end``, or why it cannot be decoded.
 
     After damage, reading resumes at the next frame magic. No more than about ``max_bytes`` are held at once.
     """
     try:
         decompressor = zstandard.ZstdDecompressor(dict_data=_read_dictionary(stream))
     except (ArchiveError, zstandard.ZstdError) as error:
-        yield 0, ArchiveError(f"unreadable dictionary: {error}")
+        if start == 0:
+            yield 0, ArchiveError(f"unreadable dictionary: {error}")
         return
-    while magic := stream.read(len(FRAME_MAGIC)):
-        offset = stream.tell() - len(magic)
+    stream.seek(max(start, stream.tell()))
+    while (offset := stream.tell()) < end and (magic := stream.read(len(FRAME_MAGIC))):
         try:
-            if magic[1:] == DICTIONARY_FRAME_MAGIC[1:] and magic[0] >> 4 == 5:
-                _skippable_content(stream, max_bytes)
-            elif magic == FRAME_MAGIC:
-                stream.seek(offset)
-                yield offset, _decode(decompressor, _read_frame(stream, max_bytes), max_bytes)
-            else:
-                raise ArchiveError("no Zstandard frame starts here")
+            if frame := _next_frame(stream, magic, max_bytes):
+                yield offset, _decode(decompressor, frame, max_bytes)
         except (ArchiveError, zstandard.ZstdError) as error:
             yield offset, ArchiveError(str(error))
             _seek_frame(stream, offset + 1)
 
 
+def _next_frame(stream: BinaryIO, magic: bytes, max_bytes: int) -> bytearray | None:
+    """The frame whose magic has just been read, or None for a skippable one."""
+    if magic[1:] == DICTIONARY_FRAME_MAGIC[1:] and magic[0] >> 4 == 5:
+        _skippable_content(stream, max_bytes)
+        return None
+    if magic != FRAME_MAGIC:
+        raise ArchiveError("no Zstandard frame starts here")
+    stream.seek(stream.tell() - len(magic))
+    return _read_frame(stream, max_bytes)
+
+
 def _read_dictionary(stream: BinaryIO) -> zstandard.ZstdCompressionDict | None:
     if stream.read(len(DICTIONARY_FRAME_MAGIC)) != DICTIONARY_FRAME_MAGIC:
         stream.seek(0)
