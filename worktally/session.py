@@ -37,6 +37,8 @@ OWN_SESSION_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Each graph pass and micro-batch repeats the plans of the one before, and together they outgrow the default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs run unattended, so they serve no web page unless the caller asks for one.
+    "spark.ui.enabled": "false",
 }
 
 MAX_PARALLEL_ACTIONS = 8
