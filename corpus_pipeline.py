@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worktally.llm.corpus import beside_texts, one_per_id, read_table, settle
-from worktally.llm.decontamination import find_benchmark_items
-from worktally.llm.line_dedup import remove_repeated_lines
-from worktally.llm.queries import mix_by_turns, score_without_held_out
+from worktally.llm.decontamination import drop_contaminated
+from worktally.llm.line_dedup import find_repeated_lines, remaining_lines
+from worktally.llm.quality import drop_rejected
+from worktally.llm.queries import fit_without_held_out, mix_by_turns
 from worktally.llm.simhash import near_duplicate_groups
+from worktally.operators.columns import with_costly_column
 from worktally.scratch import scratch_folder, staging_scope
 from worktally.session import build_session
 
@@ -28,14 +30,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without any usable label it rejects none."""
-    scores = score_without_held_out(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, scores.where(F.col("predicted") == 0))
+    return drop_rejected(_documents(docs), fit_without_held_out(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the chunks of lines that occur earlier, and drop the documents that this leaves blank."""
-    cut = remove_repeated_lines(docs).where(F.col("n_removed") > 0).select("doc_id", F.col("text").alias("rest"))
-    docs = beside_texts(_documents(docs), settle(cut), "left")
+    docs = beside_texts(_documents(docs), find_repeated_lines(docs), "left")
+    docs = with_costly_column(docs, "rest", remaining_lines("text", "spans"))
     docs = docs.where(F.col("rest").isNull() | F.col("rest").rlike(r"\S"))
     changes = {"text": F.coalesce("rest", "text"), "n_chars": F.coalesce(F.length("rest"), "n_chars")}
     return docs.withColumns(changes).select(COLUMNS)
@@ -44,12 +45,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group whose SimHashes are linked by 2 or fewer bits."""
     groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return beside_texts(_documents(docs), settle(later), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    return _without(docs, find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(_documents(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,10 +85,6 @@ def _documents(docs: DataFrame) -> DataFrame:
     return one_per_id(docs, "doc_id", ["text", "source", "lang", "n_chars"]).select(COLUMNS)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return beside_texts(_documents(docs), settle(dropped.select("doc_id").distinct()), "left_anti")
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")

@@ -66,7 +66,8 @@ def test_held_out_documents_of_the_sample_are_classified_well(spark, sample):
 def test_held_out_labels_are_not_learned(spark):
     held_out = [doc_id for doc_id in range(30) if zlib.crc32(str(doc_id).encode()) % 3 == 1]
     corpus = documents(spark, [(doc_id, prose(doc_id, 20)) for doc_id in range(30)])
-    scores = queries.score_without_held_out(corpus, labels(spark, [(doc_id, 0) for doc_id in held_out]))
+    network = queries.fit_without_held_out(corpus, labels(spark, [(doc_id, 0) for doc_id in held_out]))
+    scores = score_quality(corpus, network)
     assert set(by_first_column(scores).values()) == {(0.5, 1)}
 
 

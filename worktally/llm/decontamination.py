@@ -13,11 +13,13 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import ahocorasick
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktally.llm.batches import map_rows
-from worktally.llm.corpus import settle, utf8, utf8_texts
+from worktally.llm.corpus import prepare_for_text, settle, utf8, utf8_texts
 from worktally.operators.ordered import over_earlier_rows
 
 WORD = re.compile(r"\w+")
@@ -41,18 +43,31 @@ def find_benchmark_items(
         block_bytes: No more than this much benchmark text, and one item, is broadcast at once. A larger benchmark
             takes one pass over the documents for each such block, with the same result.
     """
-    if not 0 <= max_error_rate < 1 or block_bytes < 1:
-        raise ValueError("max_error_rate must be at least 0 and below 1, and block_bytes at least 1")
+    _check_settings(max_error_rate, block_bytes)
     texts = utf8_texts(documents)
-    items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("data")).dropna().distinct()
-    items = over_earlier_rows(items, [], ["item_id", "data"], sums={"before": F.length("data")})
-    items = settle(items.select("item_id", "data", F.floor(F.col("before") / block_bytes).alias("block")))
     found = [documents.sparkSession.createDataFrame([], MATCHES)]
-    for (block,) in sorted(items.select("block").distinct().collect()):
-        found.append(_search(texts, items.where(F.col("block") == block).drop("block"), max_error_rate))
+    found += [_search(texts, block, max_error_rate) for block in _item_blocks(benchmark, block_bytes)]
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
 
+def drop_contaminated(
+    rows: DataFrame, benchmark: DataFrame, max_error_rate: float = 0.2, block_bytes: int = 4 << 20
+) -> DataFrame:
+    """The rows in whose ``text`` :func:`find_benchmark_items` would find nothing, with all their columns, unshuffled.
+
+    Each row is judged on its own text, whatever its id. A null text is clean, a benchmark without items drops nothing,
+    and no rows give no rows. Between two blocks of the benchmark the remaining rows are written to the shared folder.
+    """
+    _check_settings(max_error_rate, block_bytes)
+    prepare_for_text(rows.sparkSession)
+    stored = None
+    for number, block in enumerate(_item_blocks(benchmark, block_bytes)):
+        if number:
+            rows = stored = settle(rows, superseded=stored)
+        rows = rows.where(_is_clean(utf8("text"), block, max_error_rate))
+    return rows
+
+
 def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
     """Per document ``doc_id``, ``contaminated``, ``n_items``, and the ``closest_item`` with its ``distance``.
 
@@ -70,9 +85,32 @@ def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _search(texts: DataFrame, items: DataFrame, max_error_rate: float) -> DataFrame:
-    block = texts.sparkSession.sparkContext.broadcast([tuple(item) for item in items.collect()])
+def _check_settings(max_error_rate: float, block_bytes: int) -> None:
+    if not 0 <= max_error_rate < 1 or block_bytes < 1:
+        raise ValueError("max_error_rate must be at least 0 and below 1, and block_bytes at least 1")
+
+
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    """The ids and texts of the items, broadcast at most ``block_bytes`` and one item at a time."""
+    items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("data")).dropna().distinct()
+    items = over_earlier_rows(items, [], ["item_id", "data"], sums={"before": F.length("data")})
+    items = settle(items.select("item_id", "data", F.floor(F.col("before") / block_bytes).alias("block")))
+    for (number,) in sorted(items.select("block").distinct().collect()):
+        block = items.where(F.col("block") == number).drop("block")
+        yield benchmark.sparkSession.sparkContext.broadcast([tuple(item) for item in block.collect()])
+
+
+def _is_clean(data: Column, block: Broadcast, max_error_rate: float) -> Column:
+    @F.arrow_udf("boolean")
+    def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = PieceIndex(block.value, max_error_rate)
+        for texts in batches:
+            yield pa.array([not any(index.matches(words_of(text))) for text in texts.to_pylist()], pa.bool_())
+
+    return is_clean(data)
+
 
+def _search(texts: DataFrame, block: Broadcast, max_error_rate: float) -> DataFrame:
     def search(rows):
         index = PieceIndex(block.value, max_error_rate)
         return ((doc_id, *match) for doc_id, data in rows for match in index.matches(words_of(data)))

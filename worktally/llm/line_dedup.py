@@ -6,15 +6,16 @@ alike wherever it occurs. Only the chunks' hashes are counted over the corpus. T
 compared byte by byte before any is removed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktally.llm.batches import map_rows
-from worktally.llm.corpus import SPANS, beside_texts, between_spans, merge_spans, settle, utf8_texts, with_spans
+from worktally.llm.corpus import SPANS, beside_texts, between_spans, merge_spans, settle, utf8, utf8_texts, with_spans
 from worktally.llm.hashing import rolling_fingerprints
 from worktally.operators.keyed import lookup
 
@@ -40,6 +41,26 @@ def remove_repeated_lines(
         Per document ``doc_id``, ``n_lines`` and ``n_removed`` (lines, blank ones too), the removed byte ``spans`` and
         the remaining ``text``.
     """
+    repeats = find_repeated_lines(documents, min_lines, window_lines, hash_bits)
+
+    def cut(rows):
+        for doc_id, data, removed in rows:
+            kept, lines = _kept_lines(data, removed), data.count(b"\n") + 1
+            spans = [span | {"end": min(span["end"], len(data))} for span in removed]
+            yield doc_id, lines if data else 0, lines - kept.count(b"\n"), spans, kept[:-1]
+
+    marked = with_spans(utf8_texts(documents), repeats)
+    result = map_rows(marked, cut, f"doc_id long, n_lines long, n_removed long, spans {SPANS}, text binary")
+    return result.withColumn("text", F.col("text").cast("string"))
+
+
+def find_repeated_lines(
+    documents: DataFrame, min_lines: int = 2, window_lines: int = 2, hash_bits: int = 63
+) -> DataFrame:
+    """A stored table of ``doc_id`` and the byte ``spans`` that :func:`remove_repeated_lines` removes, if there are any.
+
+    Each span includes the line feed after its last line, even where the text ends without one.
+    """
     if min_lines < 2 or window_lines < 1 or not 1 <= hash_bits <= 63:
         raise ValueError("min_lines must be at least 2, window_lines at least 1, and hash_bits from 1 to 63")
     texts = utf8_texts(documents)
@@ -49,19 +70,20 @@ def remove_repeated_lines(
             for start, end in line_chunks(data, min_lines, window_lines):
                 yield xxhash.xxh3_64_intdigest(data[start:end]) >> (64 - hash_bits), doc_id, start, end
 
-    def cut(rows):
-        for doc_id, data, removed in rows:
-            # Each span takes the line feed after it, so the text is given one for its last line.
-            kept = b"".join(between_spans(data + b"\n", removed))
-            lines = data.count(b"\n") + 1
-            spans = [span | {"end": min(span["end"], len(data))} for span in removed]
-            yield doc_id, lines if data else 0, lines - kept.count(b"\n"), spans, kept[:-1]
-
     chunks = settle(map_rows(texts, hash_chunks, "hash long, doc_id long, start long, end long"))
     repeats = _later_copies(settle(_read_again(texts, chunks)))
-    marked = with_spans(texts, settle(merge_spans(repeats.withColumn("end", F.col("end") + 1))))
-    result = map_rows(marked, cut, f"doc_id long, n_lines long, n_removed long, spans {SPANS}, text binary")
-    return result.withColumn("text", F.col("text").cast("string"))
+    return settle(merge_spans(repeats.withColumn("end", F.col("end") + 1)))
+
+
+def remaining_lines(text: str, spans: str) -> Column:
+    """A text without its spans from :func:`find_repeated_lines`. Null spans give null, and send Python no text."""
+
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, removals: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), removals.to_pylist())
+        return pa.array([data and _kept_lines(data, removed)[:-1] for data, removed in rows], pa.binary())
+
+    return cut(F.when(F.col(spans).isNotNull(), utf8(text)), spans).cast("string")
 
 
 def line_chunks(data: bytes, min_lines: int, window_lines: int) -> Iterator[tuple[int, int]]:
@@ -82,6 +104,11 @@ def line_chunks(data: bytes, min_lines: int, window_lines: int) -> Iterator[tupl
         yield filled[first][0], start + len(line)
 
 
+def _kept_lines(data: bytes, removed: Sequence[dict]) -> bytes:
+    """The lines outside the spans, each with a line feed, the last too."""
+    return b"".join(between_spans(data + b"\n", removed))
+
+
 def _read_again(texts: DataFrame, chunks: DataFrame) -> DataFrame:
     """The chunks whose hash recurs, with their ``content``."""
     recurring = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")

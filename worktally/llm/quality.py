@@ -8,12 +8,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worktally.llm.batches import in_blocks, map_rows
 from worktally.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of
-from worktally.llm.corpus import settle, utf8_texts
+from worktally.llm.corpus import prepare_for_text, settle, utf8, utf8_texts
+
+# The score from which a text counts as good.
+PASS_MARK = 0.5
 
 
 @dataclass(frozen=True)
@@ -78,7 +82,22 @@ def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
             yield from zip((doc_id for doc_id, _ in block), scores.tolist())
 
     scores = map_rows(utf8_texts(documents), score, "doc_id long, score double")
-    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return scores.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
+
+
+def drop_rejected(rows: DataFrame, network: ByteNetwork) -> DataFrame:
+    """The rows whose ``text`` :func:`score_quality` would predict 1 for, with all their columns and without a shuffle.
+
+    Each row is judged on its own text, whatever its id. A null text is judged as an empty one; no rows give no rows.
+    """
+    prepare_for_text(rows.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def passes(texts: pa.Array) -> pa.Array:
+        blocks = in_blocks(map(chunks_of, texts.to_pylist()), np.size)
+        return pa.array([score >= PASS_MARK for block in blocks for score in network.probabilities(block)], pa.bool_())
+
+    return rows.where(passes(utf8("text")))
 
 
 def _descend(texts: Sequence[np.ndarray], labels: np.ndarray, training: Training) -> ByteNetwork:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worktally.llm import chat, mixing, warc
+from worktally.llm.byte_network import ByteNetwork
 from worktally.llm.chat_template import TokenCosts
 from worktally.llm.corpus import covered, read_table
 from worktally.llm.decontamination import find_benchmark_items, flag_contaminated
@@ -80,7 +81,8 @@ def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, from a network that has not seen the labels of the held-out third."""
-    scores = score_without_held_out(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    documents = read_table(spark, folder, "documents")
+    scores = score_quality(documents, fit_without_held_out(documents, read_table(spark, folder, "labels")))
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -142,9 +144,9 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
-def score_without_held_out(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fit the quality network on the labels that are not held out, and score all documents."""
-    return score_quality(documents, fit_quality(documents, labels.where(~is_held_out())))
+def fit_without_held_out(documents: DataFrame, labels: DataFrame) -> ByteNetwork:
+    """Fit the quality network on the labels that are not held out."""
+    return fit_quality(documents, labels.where(~is_held_out()))
 
 
 def format_text_turns(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
