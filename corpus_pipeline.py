@@ -34,7 +34,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the chunks of lines that occur earlier, and drop the documents that this leaves blank."""
+    """Cut out the passages of lines that occur earlier, and drop the documents that this leaves blank."""
     docs = beside_texts(_documents(docs), find_repeated_lines(docs), "left")
     docs = with_costly_column(docs, "rest", remaining_lines("text", "spans"))
     docs = docs.where(F.col("rest").isNull() | F.col("rest").rlike(r"\S"))

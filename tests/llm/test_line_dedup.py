@@ -1,4 +1,4 @@
-"""Chunk boundaries resist shifts, and only chunks with equal bytes are removed."""
+"""Chunk boundaries resist shifts, and exactly the passages whose bytes occur earlier are removed."""
 
 import pytest
 
@@ -12,15 +12,14 @@ def chunk_texts(text_lines: list[str], min_lines: int = 2) -> list[bytes]:
     return [data[start:end] for start, end in line_chunks(data, min_lines, 2)]
 
 
-def brute_force(rows) -> dict:
-    seen, result = set(), {}
+def brute_force(rows, min_lines: int = 2) -> dict:
+    first_ends, result = {}, {}
     for doc_id, data in as_documents(rows).items():
-        removed = set()
-        for start, end in line_chunks(data, 2, 2):
-            if data[start:end] in seen:
-                removed.update(range(data.count(b"\n", 0, start), data.count(b"\n", 0, end) + 1))
-            seen.add(data[start:end])
-        own = data.split(b"\n") if data else []
+        own, removed = data.split(b"\n") if data else [], set()
+        filled = [number for number, line in enumerate(own) if line.strip()]
+        for first, last in zip(filled, filled[min_lines - 1 :]):
+            if first_ends.setdefault(tuple(own[first : last + 1]), (doc_id, last)) < (doc_id, first):
+                removed.update(range(first, last + 1))
         kept = b"\n".join(line for number, line in enumerate(own) if number not in removed)
         result[doc_id] = len(own), len(removed), kept.decode()
     return result
@@ -60,10 +59,24 @@ def test_a_shifted_passage_goes_and_own_lines_stay_even_if_hashes_collide(spark)
     rows = [(doc_id, "\n".join([*text[1:], *passage, text[0]])) for doc_id, text in own.items()]
     result = by_first_column(remove_repeated_lines(documents(spark, rows), hash_bits=2).drop("spans"))
     assert result == brute_force(rows)
-    assert result[0][1] == 0 and all(result[doc_id][1] >= 28 for doc_id in range(1, 60))
+    assert result[0][1] == 0 and all(result[doc_id][1] == 40 for doc_id in range(1, 60))
     assert all(set(own[doc_id]) <= set(text.split("\n")) for doc_id, (_, _, text) in result.items())
 
 
+@pytest.mark.parametrize(("min_lines", "window_lines"), [(2, 2), (3, 1)])
+def test_short_passages_amid_other_text_go_whole(spark, min_lines, window_lines):
+    passages = [lines(seed, 2 + seed % 7) for seed in range(70)]
+    rows, expected = [], {}
+    for doc_id, passage in enumerate(passages * 2):
+        before, after = lines(100 + doc_id, doc_id % 4), lines(300 + doc_id, 1 + doc_id % 3)
+        text = [*before, *passage, *after]
+        kept = [*before, *after] if doc_id >= len(passages) and len(passage) >= min_lines else text
+        rows.append((doc_id, "\n".join(text)))
+        expected[doc_id] = len(text), len(text) - len(kept), "\n".join(kept)
+    result = by_first_column(remove_repeated_lines(documents(spark, rows), min_lines, window_lines).drop("spans"))
+    assert result == expected == brute_force(rows, min_lines)
+
+
 @pytest.mark.parametrize(
     "rows", [odd_rows(), [], [(1, "\n".join(lines(1, 3000) * 2)), (2, "x\n" * 5000)]], ids=["odd", "none", "long"]
 )

@@ -46,7 +46,7 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     ("stage", "dropped"),
     [
         ("quality", set()),
-        ("line_dedup", {10}),
+        ("line_dedup", {9, 10}),
         ("near_dedup", {2, 3, 10, 11}),
         ("decontamination", set()),
         ("mixing", {1, 2, 3}),

@@ -1,13 +1,18 @@
 """Removing repeated runs of lines by content-defined chunking.
 
 A rolling hash runs over the hashes of a document's lines, and a chunk ends at each line where it has a local minimum.
-A boundary so depends on a few lines around it alone: text inserted elsewhere does not move it, and a passage is cut
-alike wherever it occurs. Only the chunks' hashes are counted over the corpus. Those that recur are read again and
-compared byte by byte before any is removed.
+A boundary so depends on a few lines around it alone: text inserted elsewhere does not move it, and the inside of a long
+passage is cut alike wherever it occurs. Short passages and the ends of long ones share their chunks with other text,
+so every window of consecutive lines that is not inside a repeated chunk is looked for as well.
+
+Only the hashes of chunks and windows are counted over the corpus. Those that recur are read again and compared byte by
+byte before any is removed.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
@@ -19,23 +24,25 @@ from worktally.llm.corpus import SPANS, beside_texts, between_spans, merge_spans
 from worktally.llm.hashing import rolling_fingerprints
 from worktally.operators.keyed import lookup
 
+PASSAGES = "hash long, doc_id long, start long, end long, is_chunk boolean, chunk_start long"
+
 
 def remove_repeated_lines(
     documents: DataFrame, min_lines: int = 2, window_lines: int = 2, hash_bits: int = 63
 ) -> DataFrame:
-    """Remove every chunk of lines whose bytes equal those of an earlier chunk, so that the first of each stays.
+    """Remove every line that lies in ``min_lines`` consecutive lines whose bytes also occur earlier.
 
-    Earlier means in a document with a smaller ``doc_id``, or sooner in the same one. Lines end at a line feed. Blank
-    ones are not counted, and go only with a chunk that surrounds them. A line that repeats on its own stays, and so
-    do the lines at the ends of a repeated passage that share a chunk with other text. Null texts, null and repeated
-    ids and extra columns are treated as :mod:`worktally.llm.corpus` says; a text of fewer than ``min_lines`` lines
-    stays whole, and no rows give no rows.
+    Earlier means in a document with a smaller ``doc_id``, or wholly before them in the same one, and all passages are
+    judged on the input. Lines end at a line feed. Blank ones are not counted, and go only with a passage that surrounds
+    them. A line that repeats on its own stays. Null texts, null and repeated ids and extra columns are treated as
+    :mod:`worktally.llm.corpus` says; a text of fewer than ``min_lines`` lines stays whole, and no rows give no rows.
 
     Args:
         documents: ``doc_id`` and ``text``.
-        min_lines: The least number of lines in a chunk. On average it has ``2 * min_lines - 1``.
-        window_lines: How many lines the rolling hash covers.
-        hash_bits: The size of the chunks' hashes. Fewer bits make more chunks be compared and change no result.
+        min_lines: The least number of lines in a repeated passage, and in a chunk, which has ``2 * min_lines - 1`` on
+            average.
+        window_lines: How many lines the rolling hash covers. It moves the chunks' boundaries and changes no result.
+        hash_bits: The size of the counted hashes. Fewer bits make more passages be compared and change no result.
 
     Returns:
         Per document ``doc_id``, ``n_lines`` and ``n_removed`` (lines, blank ones too), the removed byte ``spans`` and
@@ -65,13 +72,21 @@ def find_repeated_lines(
         raise ValueError("min_lines must be at least 2, window_lines at least 1, and hash_bits from 1 to 63")
     texts = utf8_texts(documents)
 
-    def hash_chunks(rows):
+    def hash_passages(rows):
         for doc_id, data in rows:
-            for start, end in line_chunks(data, min_lines, window_lines):
-                yield xxhash.xxh3_64_intdigest(data[start:end]) >> (64 - hash_bits), doc_id, start, end
-
-    chunks = settle(map_rows(texts, hash_chunks, "hash long, doc_id long, start long, end long"))
-    repeats = _later_copies(settle(_read_again(texts, chunks)))
+            for start, end, *kind in _passages(data, min_lines, window_lines):
+                yield xxhash.xxh3_64_intdigest(data[start:end]) >> (64 - hash_bits), doc_id, start, end, *kind
+
+    def later_copies(candidates):
+        suspects = settle(_read_again(texts, candidates))
+        return settle(_later_copies(suspects), suspects)
+
+    passages = settle(map_rows(texts, hash_passages, PASSAGES))
+    chunks = later_copies(passages.where("is_chunk"))
+    # A window inside a repeated chunk goes with it, and is not the first of its kind, as the earlier chunk has it too.
+    gone = chunks.select("doc_id", F.col("start").alias("chunk_start"))
+    windows = settle(passages.where(~F.col("is_chunk")).join(gone, gone.columns, "left_anti"), passages)
+    repeats = chunks.union(later_copies(windows))
     return settle(merge_spans(repeats.withColumn("end", F.col("end") + 1)))
 
 
@@ -88,9 +103,7 @@ def remaining_lines(text: str, spans: str) -> Column:
 
 def line_chunks(data: bytes, min_lines: int, window_lines: int) -> Iterator[tuple[int, int]]:
     """The byte span of each chunk, from the start of its first line that is not blank to the end of its last."""
-    lines = data.split(b"\n")
-    starts = accumulate((len(line) + 1 for line in lines), initial=0)
-    filled = [(start, line) for start, line in zip(starts, lines) if line.strip()]
+    filled = _filled_lines(data)
     if len(filled) < min_lines:
         return
     boundaries = []
@@ -104,16 +117,34 @@ def line_chunks(data: bytes, min_lines: int, window_lines: int) -> Iterator[tupl
         yield filled[first][0], start + len(line)
 
 
+def _filled_lines(data: bytes) -> list[tuple[int, bytes]]:
+    """The offset and the bytes of each line that is not blank."""
+    lines = data.split(b"\n")
+    starts = accumulate((len(line) + 1 for line in lines), initial=0)
+    return [(start, line) for start, line in zip(starts, lines) if line.strip()]
+
+
+def _passages(data: bytes, min_lines: int, window_lines: int) -> Iterator[tuple[int, int, bool, int | None]]:
+    """Each chunk and window of ``min_lines`` lines: its span, which it is, and the start of any chunk that holds it."""
+    chunks = list(line_chunks(data, min_lines, window_lines))
+    yield from ((start, end, True, start) for start, end in chunks)
+    filled = _filled_lines(data)
+    for (start, _), (last_start, last) in zip(filled, filled[min_lines - 1 :]):
+        end = last_start + len(last)
+        chunk_start, chunk_end = chunks[bisect_right(chunks, start, key=itemgetter(0)) - 1]
+        yield start, end, False, chunk_start if end <= chunk_end else None
+
+
 def _kept_lines(data: bytes, removed: Sequence[dict]) -> bytes:
     """The lines outside the spans, each with a line feed, the last too."""
     return b"".join(between_spans(data + b"\n", removed))
 
 
-def _read_again(texts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The chunks whose hash recurs, with their ``content``."""
-    recurring = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    suspects = lookup(chunks, recurring, "hash").groupBy("doc_id")
-    suspects = settle(suspects.agg(F.collect_list(F.struct("start", "end")).alias("chunks")))
+def _read_again(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """The passages whose hash recurs, with their ``content``."""
+    recurring = passages.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    suspects = lookup(passages, recurring, "hash").groupBy("doc_id")
+    suspects = settle(suspects.agg(F.collect_list(F.struct("start", "end")).alias("passages")))
 
     def cut_out(rows):
         for doc_id, data, spans in rows:
@@ -123,7 +154,7 @@ def _read_again(texts: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def _later_copies(suspects: DataFrame) -> DataFrame:
-    """The chunks that an earlier one equals. They are grouped and joined by their bytes, not by a hash of them."""
-    place = F.struct("doc_id", "start")
-    firsts = suspects.groupBy("content").agg(F.min(place).alias("first"))
-    return lookup(suspects, firsts, "content").where(place != F.col("first")).select("doc_id", "start", "end")
+    """The passages that begin after an equal one ends. They are grouped and joined by their bytes, not by a hash."""
+    firsts = suspects.groupBy("content").agg(F.min(F.struct("doc_id", F.col("end").alias("offset"))).alias("first_end"))
+    is_later = F.struct("doc_id", F.col("start").alias("offset")) > F.col("first_end")
+    return lookup(suspects, firsts, "content").where(is_later).select("doc_id", "start", "end")

@@ -87,7 +87,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the chunks of lines that occur earlier in the corpus."""
+    """Every document without the passages of lines that occur earlier in the corpus."""
     return remove_repeated_lines(read_table(spark, folder, "documents"))
 
 
