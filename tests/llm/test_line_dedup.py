@@ -40,6 +40,23 @@ def test_lines_inserted_in_front_change_only_the_first_chunks(inserted):
     assert chunk_texts(lines(2, inserted) + lines(1, 60))[2 - len(original) :] == original[2:]
 
 
+@pytest.mark.parametrize("min_lines", [2, 3, 5])
+def test_a_run_of_one_line_is_cut_into_short_chunks(min_lines):
+    chunks = chunk_texts(["x"] * 181, min_lines)
+    sizes = [chunk.count(b"\n") + 1 for chunk in chunks]
+    assert sum(sizes) == 181 and min_lines <= min(sizes) and max(sizes) < 2 * min_lines
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_run_of_one_line_shrinks_to_its_first_lines(spark, min_lines):
+    rows = [(1, "x\n" * 5000), (2, "head\n" + "y\n" * 181 + "tail"), (3, "z\n" * (2 * min_lines - 1))]
+    assert by_first_column(remove_repeated_lines(documents(spark, rows), min_lines).select("doc_id", "text")) == {
+        1: ("x\n" * min_lines,),
+        2: ("head\n" + "y\n" * min_lines + "tail",),
+        3: ("z\n" * (2 * min_lines - 1),),
+    }
+
+
 def test_the_first_copy_stays_and_a_single_repeated_line_is_no_chunk(spark):
     rows = [(3, "a\nb"), (1, "a\nb\n"), (2, "\na\nb\n \n"), (4, "a\nc"), (5, "a"), (6, "a"), (7, "a\nB")]
     assert by_first_column(remove_repeated_lines(documents(spark, rows))) == {

@@ -102,17 +102,21 @@ def remaining_lines(text: str, spans: str) -> Column:
 
 
 def line_chunks(data: bytes, min_lines: int, window_lines: int) -> Iterator[tuple[int, int]]:
-    """The byte span of each chunk, from the start of its first line that is not blank to the end of its last."""
+    """The byte span of each chunk, from the start of its first line that is not blank to the end of its last.
+
+    Where hashes tie for the minimum, as in a run of one line, a chunk ends at the first that gives it ``min_lines``.
+    """
     filled = _filled_lines(data)
     if len(filled) < min_lines:
         return
-    boundaries = []
+    boundaries = [0]
     if len(filled) >= 2 * min_lines:
         rolling = rolling_fingerprints([b""] * (window_lines - 1) + [line for _, line in filled], window_lines).tolist()
         for last in range(min_lines - 1, len(filled) - min_lines):
-            if rolling[last] < min(rolling[last - min_lines + 1 : last] + rolling[last + 1 : last + min_lines]):
+            is_least = rolling[last] == min(rolling[last - min_lines + 1 : last + min_lines])
+            if is_least and last + 1 - boundaries[-1] >= min_lines:
                 boundaries.append(last + 1)
-    for first, after in pairwise([0, *boundaries, len(filled)]):
+    for first, after in pairwise([*boundaries, len(filled)]):
         start, line = filled[after - 1]
         yield filled[first][0], start + len(line)
 
