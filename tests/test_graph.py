@@ -8,8 +8,9 @@ from unittest.mock import patch
 import pytest
 
 from tests.ahead import run_ahead
-from tests.checks import rows
-from tests.exports import issue, ranked
+from tests.checks import assert_as_defined, plan_of, rows
+from tests.exports import BLOCKED, issue, ranked
+from worktally.catalog import jobs
 from worktally.operators import graph
 from worktally.plans.dependencies import blocker_impact
 from worktally.scratch import restage, stage
@@ -185,3 +186,34 @@ def test_the_impact_of_deep_trees_takes_no_pairs(spark, export, staged_sizes):
     impact = {key: tuple(figures) for key, *figures in rows(blocker_impact(spark, folder))}
     assert (impact["A-0"], impact["A-400"]) == ((2, 200, 1, 200.0, 100), (1, 300, 1, 200.0, 200))
     assert max(staged_sizes) == 401
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "blocker_impact",
+        "transitive_blockers",
+        "dependency_components",
+        "dependency_cycles",
+        "critical_path",
+        "delay_propagation",
+    ],
+)
+def test_issues_and_links_are_not_broadcast_however_small_their_files(spark, export, monkeypatch, name):
+    """A-1 waits on a diamond that ends in A-5, and so does a cycle of two."""
+    waits = {1: [2], 2: [3, 4], 3: [5], 4: [5], 5: [], 6: [5, 7], 7: [6]}
+    fields = {"status": BLOCKED, "start": "2024-02-08", "end": "2024-02-13", "remaining": 3600}
+    issues = [issue(f"A-{n}", waits_on=[f"A-{m}" for m in others], **fields) for n, others in waits.items()]
+    folder, plans = export(issues=ranked(*issues)), []
+
+    def planned_stage(table):
+        plans.append(plan_of(table))
+        return stage(table)
+
+    for module in ("scratch", "operators.graph", "analyses.chains"):
+        monkeypatch.setattr(f"worktally.{module}.stage", planned_stage)
+    assert_as_defined(name, planned_stage(jobs()[name](spark, folder)), folder)
+
+    # The project catalog, whose size is checked, is the one table that may go through the driver.
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and "[SOLUCION#" not in line]
+    assert joins and [join for join in joins if "Broadcast" in join] == []

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.checks import assert_as_defined, configured, plan_of, rows
 from worktally.catalog import jobs
-from worktally.operators.keyed import latest, lookup, screen_by_keys
+from worktally.operators.keyed import latest, lookup, screen_by_keys, shuffled_lookup
 from worktally.operators.ordered import over_earlier_rows
 
 # Settings under which a few thousand rows are planned like a large table.
@@ -35,6 +35,16 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, skewed, how)
         assert rows(split) == rows(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_shuffled_lookup_splits_a_hot_key_and_broadcasts_neither_side(spark, skewed, how):
+    newest = latest(skewed, ["key"], ["id"]).withColumnRenamed("id", "newest")
+    with configured(spark, SPLIT_EAGERLY):
+        joined = shuffled_lookup(skewed, newest, "key", how)
+        plan = plan_of(joined, run=True)
+        assert "skew=true" in plan and "Broadcast" not in plan
+        assert rows(joined) == rows(skewed.join(newest, "key", how))
+
+
 @pytest.mark.parametrize(("words", "most"), [(1 << 21, 1_001), (4, 10_000)])
 def test_a_key_filter_loses_no_row_however_full_it_is(spark, monkeypatch, words, most):
     monkeypatch.setattr("worktally.operators.keyed.FILTER_WORDS", words)

@@ -15,7 +15,7 @@ from worktally.functions.measures import calendar_days, or_zero, seconds_to_hour
 from worktally.operators import graph
 from worktally.operators.blockers import dependencies
 from worktally.operators.issues import issues_in_projects, issues_in_state, unclosed
-from worktally.operators.keyed import distinct_keys, lookup, top_per_key
+from worktally.operators.keyed import distinct_keys, shuffled, shuffled_lookup, top_per_key
 from worktally.scratch import stage
 
 
@@ -23,7 +23,8 @@ def dependency_graph(issues: DataFrame, *columns: str) -> tuple[DataFrame, DataF
     """The issues cut down to these columns and staged, and the distinct ``src``, ``dst`` dependencies among them."""
     nodes = stage(issues.select("CLAVE", "depends_on", *columns))
     links = dependencies(nodes).select(F.col("CLAVE").alias("src"), F.col("CLAVE_BLOQUEO").alias("dst"))
-    return nodes.drop("depends_on"), lookup(links, nodes.select(F.col("CLAVE").alias("dst")), "dst", "left_semi")
+    edges = shuffled_lookup(links, nodes.select(F.col("CLAVE").alias("dst")), "dst", "left_semi")
+    return nodes.drop("depends_on"), edges
 
 
 def transitive_blockers(issues: DataFrame, projects: DataFrame) -> DataFrame:
@@ -32,12 +33,12 @@ def transitive_blockers(issues: DataFrame, projects: DataFrame) -> DataFrame:
     blocked = issues_in_projects(issues_in_state(nodes, BLOCKED), projects)
     paths = graph.shortest_paths(edges, blocked.select(F.col("CLAVE").alias("src")))
     waiting = distinct_keys(edges.where(F.col("src") != F.col("dst")), "src").withColumn("waits", F.lit(True))
-    blockers = nodes.join(waiting, "CLAVE", "left").select(
+    blockers = nodes.join(shuffled(waiting), "CLAVE", "left").select(
         F.col("CLAVE").alias("dst"),
         F.col("ESTADO_AGRUPADO").alias("blocker_state"),
         F.col("waits").isNull().alias("is_root"),
     )
-    return lookup(paths, blockers, "dst").select(
+    return shuffled_lookup(paths, blockers, "dst").select(
         F.col("src").alias("CLAVE"), F.col("dst").alias("CLAVE_BLOQUEO"), "hops", "blocker_state", "is_root"
     )
 
@@ -47,15 +48,15 @@ def blocker_impact(issues: DataFrame) -> DataFrame:
     nodes, edges = dependency_graph(unclosed(issues), "SOLUCION", "remaining_seconds")
     edges = stage(edges.where(F.col("src") != F.col("dst")))
     own = nodes.select(F.col("CLAVE").alias("node"), "SOLUCION", or_zero("remaining_seconds").alias("seconds"))
-    linked = own.join(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), "node")
+    linked = own.join(shuffled(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()), "node")
     totals = graph.upstream_totals(edges, linked.withColumn("issues", F.lit(1)), "SOLUCION", ["issues", "seconds"])
 
     # The totals include the issue itself, which is taken out again.
     awaited = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("direct_issues"))
-    awaited = awaited.join(own.toDF("node", "own_project", "own_seconds"), "node")
+    awaited = awaited.join(shuffled(own.toDF("node", "own_project", "own_seconds")), "node")
     others = F.col("issues") - (F.col("SOLUCION") == F.col("own_project")).cast("int")
     return (
-        totals.join(awaited, "node")
+        totals.join(shuffled(awaited), "node")
         .groupBy(F.col("node").alias("CLAVE"), "direct_issues")
         .agg(
             F.sum(others).alias("waiting_issues"),
@@ -71,7 +72,7 @@ def dependency_components(issues: DataFrame) -> DataFrame:
     nodes, edges = dependency_graph(issues, "SOLUCION", "ESTADO_AGRUPADO")
     members = graph.connected_components(edges).withColumnsRenamed({"node": "CLAVE", "component": "component_key"})
     components = (
-        members.join(nodes, "CLAVE")
+        members.join(shuffled(nodes), "CLAVE")
         .groupBy("component_key")
         .agg(
             F.count("*").alias("component_size"),
@@ -79,7 +80,7 @@ def dependency_components(issues: DataFrame) -> DataFrame:
             F.count_if(in_state(BLOCKED)).alias("blocked_issues"),
         )
     )
-    return lookup(members, components, "component_key").select("CLAVE", *components.columns)
+    return shuffled_lookup(members, components, "component_key").select("CLAVE", *components.columns)
 
 
 def dependency_cycles(issues: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def dependency_cycles(issues: DataFrame) -> DataFrame:
     nodes, edges = dependency_graph(unclosed(issues), "SOLUCION", "ESTADO_AGRUPADO")
     members = stage(graph.cyclic_groups(edges).withColumnRenamed("node", "CLAVE"))
     groups = members.groupBy("group").agg(F.min("CLAVE").alias("cycle_key"), F.count("*").alias("cycle_size"))
-    return lookup(nodes.join(members, "CLAVE"), groups, "group").drop("group")
+    return shuffled_lookup(nodes.join(shuffled(members), "CLAVE"), groups, "group").drop("group")
 
 
 def critical_path(issues: DataFrame) -> DataFrame:
@@ -103,12 +104,12 @@ def critical_path(issues: DataFrame) -> DataFrame:
         or_zero("remaining_seconds").alias("chain_seconds"),
     )
     chains = graph.longest_chains(rules, ["wave", "chain_seconds"])
-    weighed = lookup(edges, chains.withColumnRenamed("node", "dst"), "dst")
+    weighed = shuffled_lookup(edges, chains.withColumnRenamed("node", "dst"), "dst")
     heaviest = top_per_key(weighed, ["src"], [F.desc("chain_seconds"), F.asc("dst")], 1, "place").select(
         F.col("src").alias("node"), F.col("dst").alias("critical_blocker")
     )
-    solved = chains.join(heaviest, "node", "left").withColumnRenamed("node", "CLAVE")
-    return nodes.join(solved, "CLAVE", "left").select(
+    solved = chains.join(shuffled(heaviest), "node", "left").withColumnRenamed("node", "CLAVE")
+    return nodes.join(shuffled(solved), "CLAVE", "left").select(
         "CLAVE",
         F.col("wave").isNull().alias("deadlocked"),
         "wave",
@@ -132,7 +133,7 @@ def delay_propagation(issues: DataFrame, today: date) -> DataFrame:
     ends = graph.longest_chains(hindered.unionByName(unhindered, allowMissingColumns=True), ["end_day"])
 
     end_day = F.col("end_day")
-    return nodes.join(ends.withColumnRenamed("node", "CLAVE"), "CLAVE", "left").select(
+    return nodes.join(shuffled(ends.withColumnRenamed("node", "CLAVE")), "CLAVE", "left").select(
         "CLAVE",
         end_day.isNull().alias("deadlocked"),
         F.date_from_unix_date((end_day - days_left).cast("int")).alias("forecast_start"),
@@ -143,4 +144,4 @@ def delay_propagation(issues: DataFrame, today: date) -> DataFrame:
 
 def _with_each_blocker(nodes: DataFrame, edges: DataFrame, how: str) -> DataFrame:
     blockers = edges.select(F.col("src").alias("node"), F.col("dst").alias("blocker"))
-    return nodes.withColumnRenamed("CLAVE", "node").join(blockers, "node", how)
+    return nodes.withColumnRenamed("CLAVE", "node").join(shuffled(blockers), "node", how)

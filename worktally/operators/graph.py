@@ -2,7 +2,7 @@
 
 Each runs until it is done, with no limit on depth. Every pass is staged in the shared folder, so a lost executor
 costs part of one pass. All of them lengthen their stride as they go, so that a long chain takes a number of passes
-that is about logarithmic in its length.
+that is about logarithmic in its length. Every table here grows with the graph, so none is broadcast.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worktally.operators.keyed import lookup
+from worktally.operators.keyed import shuffled, shuffled_lookup
 from worktally.scratch import restage, stage
 
 # A node takes over the rules of its blockers only if it and they have at most this many, or they have just one.
@@ -26,7 +26,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame | None = None) -> DataFr
     jump, whose length doubles from pass to pass. A jump may be a detour, which a later pass corrects.
     """
     edges = stage(_without_loops(edges))
-    starts = edges if sources is None else lookup(edges, sources, "src", "left_semi")
+    starts = edges if sources is None else shuffled_lookup(edges, sources, "src", "left_semi")
     paths = stage(starts.withColumns({"hops": F.lit(1), "improved": F.lit(True)}))
     jumps = _jumps(edges)
     while not paths.where("improved").isEmpty():
@@ -54,7 +54,7 @@ def upstream_totals(edges: DataFrame, values: DataFrame, kind: str, measures: Se
         return rows.groupBy(*keys, kind).agg(*(F.sum(m).alias(m) for m in measures), F.max("hops").alias("hops"))
 
     def passed_on(totals: DataFrame, senders: DataFrame, paths: DataFrame) -> DataFrame:
-        sent = lookup(paths.toDF("node", "dst", "length"), senders, "node")
+        sent = shuffled_lookup(paths.toDF("node", "dst", "length"), senders, "node")
         hops = (F.col("hops") + F.col("length")).alias("hops")
         arrived = sent.select(F.col("dst").alias("node"), kind, *measures, hops)
         return restage(totals, combined(totals.unionByName(arrived), "node"))
@@ -68,17 +68,17 @@ def upstream_totals(edges: DataFrame, values: DataFrame, kind: str, measures: Se
 
     edges = stage(_without_loops(edges))
     inflow = _tree_edges(edges)
-    rest = stage(edges.join(inflow.select("src"), "src", "left_anti"))
+    rest = stage(edges.join(shuffled(inflow.select("src")), "src", "left_anti"))
     outflow = _reversed(_tree_edges(_reversed(rest)))
-    core = stage(lookup(rest, outflow.select("dst"), "dst", "left_anti"))
+    core = stage(shuffled_lookup(rest, outflow.select("dst"), "dst", "left_anti"))
     totals = through_forest(stage(values.select("node", kind, *measures, F.lit(0).alias("hops"))), inflow)
 
     # A node's successors fit in one row: they are the links of one issue.
     leaving = core.groupBy(F.col("src").alias("node")).agg(F.sort_array(F.collect_list("dst")).alias("successors"))
     entered = core.select(F.col("dst").alias("node"), "dst").distinct()
     stand_in = F.coalesce("dst", F.sha2(F.to_json("successors"), 256))
-    senders = leaving.join(entered, "node", "left").join(totals, "node").withColumn("node", stand_in)
-    senders = stage(combined(senders, "node", "successors"))
+    senders = leaving.join(shuffled(entered), "node", "left").join(shuffled(totals), "node")
+    senders = stage(combined(senders.withColumn("node", stand_in), "node", "successors"))
     paths = shortest_paths(senders.select(F.col("node").alias("src"), F.explode("successors").alias("dst")).distinct())
     return through_forest(passed_on(totals, senders, paths), outflow)
 
@@ -118,7 +118,8 @@ def cyclic_groups(edges: DataFrame) -> DataFrame:
     # A group of one is a cycle only if its node has an edge to itself.
     followers = groups.where(F.col("node") != F.col("group"))
     loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"))
-    leaders = followers.select(F.col("group").alias("node")).unionByName(loops.join(followers, "node", "left_anti"))
+    own_loops = loops.join(shuffled(followers), "node", "left_anti")
+    leaders = followers.select(F.col("group").alias("node")).unionByName(own_loops)
     return followers.unionByName(leaders.distinct().withColumn("group", F.col("node")))
 
 
@@ -152,7 +153,7 @@ def _reversed(edges: DataFrame) -> DataFrame:
 
 def _followed_by(paths: DataFrame, steps: DataFrame, length: int) -> DataFrame:
     """Each path continued by each of the steps, which are ``length`` hops long, from its end."""
-    joined = lookup(paths.withColumnRenamed("dst", "via"), steps.withColumnRenamed("src", "via"), "via")
+    joined = shuffled_lookup(paths.withColumnRenamed("dst", "via"), steps.withColumnRenamed("src", "via"), "via")
     return joined.select("src", "dst", (F.col("hops") + length).alias("hops"))
 
 
@@ -165,7 +166,7 @@ def _jumps(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
 
     Dead ends are not followed. Once no path can be that long, the lengths start again from 2.
     """
-    onward = lookup(edges, edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+    onward = shuffled_lookup(edges, edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
     first_steps = stage(onward.groupBy("src").agg(F.min("dst").alias("dst")))
     nodes, jumps, length = first_steps.count(), stage(_doubled(first_steps)), 2
     while True:
@@ -186,17 +187,17 @@ def _tree_edges(edges: DataFrame) -> DataFrame:
     def told(nodes: DataFrame, heard: DataFrame) -> DataFrame:
         news = heard.toDF("src").distinct().withColumn("news", F.lit(True))
         forked = (F.col("forked") | F.col("news").isNotNull()).alias("forked")
-        return nodes.join(news, "src", "left").select("src", "dst", "far", forked)
+        return nodes.join(shuffled(news), "src", "left").select("src", "dst", "far", forked)
 
-    after_forks = lookup(edges, single.select("src"), "src", "left_anti").select("dst")
+    after_forks = shuffled_lookup(edges, single.select("src"), "src", "left_anti").select("dst")
     nodes = stage(told(single.withColumns({"far": F.col("dst"), "forked": F.lit(False)}), after_forks))
     before = None
     while (size := tuple(nodes.agg(F.count("far"), F.count_distinct("far")).first())) not in (before, (0, 0)):
         onward = nodes.select(F.col("src").alias("via"), "far")
-        moved = lookup(nodes.withColumnRenamed("far", "via"), onward, "via", "left")
+        moved = shuffled_lookup(nodes.withColumnRenamed("far", "via"), onward, "via", "left")
         nodes, before = restage(nodes, told(moved, nodes.where("forked").select("far"))), size
     trees = nodes.where(~F.col("forked")).select("src", "dst")
-    return stage(trees.join(nodes.select(F.col("far").alias("src")).distinct(), "src", "left_anti"))
+    return stage(trees.join(shuffled(nodes.select(F.col("far").alias("src")).distinct()), "src", "left_anti"))
 
 
 def _least_neighbours(ties: DataFrame) -> DataFrame:
@@ -206,7 +207,7 @@ def _least_neighbours(ties: DataFrame) -> DataFrame:
 def _large_star(ties: DataFrame) -> DataFrame:
     """Tie every node's greater neighbours to its least one."""
     least = F.col("least")
-    return lookup(ties, _least_neighbours(ties).withColumnRenamed("high", "low"), "low", "left").select(
+    return shuffled_lookup(ties, _least_neighbours(ties).withColumnRenamed("high", "low"), "low", "left").select(
         "high", F.coalesce(least, "low").alias("low"), least.isNotNull().alias("moved")
     )
 
@@ -215,7 +216,7 @@ def _small_star(ties: DataFrame) -> DataFrame:
     """Tie every node and its lesser neighbours to the least of them."""
     moves = F.col("low") != F.col("least")
     return (
-        lookup(ties, _least_neighbours(ties), "high")
+        shuffled_lookup(ties, _least_neighbours(ties), "high")
         .select(
             F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("least").alias("low"),
@@ -231,8 +232,9 @@ def _trim(edges: DataFrame) -> DataFrame:
     edges = stage(edges)
     size = edges.count()
     while size:
-        entered = lookup(edges, edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-        edges = restage(edges, lookup(entered, edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"))
+        entered = shuffled_lookup(edges, edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+        onward = shuffled_lookup(entered, edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+        edges = restage(edges, onward)
         size, size_before = edges.count(), size
         if 2 * size > size_before:
             break
@@ -246,7 +248,7 @@ def _toward_cycles(edges: DataFrame) -> DataFrame:
     waits = edges.select(F.col("src").alias("node"), F.col("dst").alias("blocker"), F.lit(1).alias("steps"))
     ends = edges.select(F.col("dst").alias("node"), F.lit(0).alias("steps"))
     acyclic = longest_chains(waits.unionByName(ends.distinct(), allowMissingColumns=True), ["steps"])
-    return stage(lookup(edges, acyclic.select(F.col("node").alias("dst")), "dst", "left_anti"))
+    return stage(shuffled_lookup(edges, acyclic.select(F.col("node").alias("dst")), "dst", "left_anti"))
 
 
 def _first_in_both_directions(edges: DataFrame) -> DataFrame:
@@ -267,7 +269,7 @@ def _first_in_both_directions(edges: DataFrame) -> DataFrame:
         shortcuts = labels.select("forward", "node", F.posexplode(F.array("first.node", "far")).alias("is_far", "next"))
         asked = arcs.unionByName(shortcuts, allowMissingColumns=True)
         answers = labels.select("forward", F.col("node").alias("next"), "first", "far")
-        heard = lookup(asked, answers, ["forward", "next"])
+        heard = shuffled_lookup(asked, answers, ["forward", "next"])
         own = labels.select("forward", "node", "first", F.col("first").alias("before"))
         labels = restage(
             labels,
@@ -288,7 +290,7 @@ def _first_in_both_directions(edges: DataFrame) -> DataFrame:
 def _edges_within(edges: DataFrame, nodes: DataFrame, part: Column) -> DataFrame:
     """The edges whose ends are both among ``nodes`` and in the same ``part``."""
     for end in ("src", "dst"):
-        edges = lookup(edges, nodes.select(F.col("node").alias(end), part.alias(f"{end}_part")), end)
+        edges = shuffled_lookup(edges, nodes.select(F.col("node").alias(end), part.alias(f"{end}_part")), end)
     return edges.where(F.col("src_part") == F.col("dst_part")).select("src", "dst")
 
 
@@ -313,6 +315,6 @@ def _substitute(waiting: DataFrame, known: DataFrame, measures: Sequence[str]) -
     )
     stays_small = (F.col("their_blockers") <= 1) | (F.col("blockers") <= MAX_INLINED_RULES)
     replacement = F.coalesce(F.when(stays_small, inherited), F.array(F.struct("blocker", *measures)))
-    relative = lookup(rules.where(F.col("blocker").isNotNull()), theirs, "blocker", "left")
+    relative = shuffled_lookup(rules.where(F.col("blocker").isNotNull()), theirs, "blocker", "left")
     absolute = rules.where(F.col("blocker").isNull()).drop("blockers")
     return relative.select("node", F.inline(replacement)).unionByName(absolute)
